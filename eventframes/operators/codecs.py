@@ -130,6 +130,21 @@ def avro_key_text(df: DataFrame, key, out: str) -> DataFrame:
 # ------------------------------------------------------------- both formats
 
 
+def observe_decoded(df: DataFrame, event: str, label: str) -> DataFrame:
+    """Count messages and undecodable payloads as observed metrics.
+
+    Besides reporting progress per batch, the metrics step marks the end of
+    decoding for the optimizer: filters written on decoded fields stay above
+    it instead of being rewritten into copies of the whole decode
+    expression, which is evaluated once per message."""
+    first = event + "." + df.select(f"{event}.*").columns[0]
+    return df.observe(
+        f"{label}_{next(_counter)}",
+        F.count(F.lit(1)).alias("messages"),
+        F.count(F.col(first)).alias("decoded"),
+    )
+
+
 def decode_messages(df: DataFrame, formats: dict[str, str], event_type: EventType, out: str = "event") -> DataFrame:
     """Decode the value of every message under the rules of its topic's
     format, in one pass over the log.
@@ -155,7 +170,7 @@ def decode_messages(df: DataFrame, formats: dict[str, str], event_type: EventTyp
         if json_topics:
             c = F.when(F.col("topic").isin(json_topics), json_struct[f.name]).otherwise(c)
         fields.append(c.alias(f.name))
-    return staged.select(*cols, F.struct(*fields).alias(out))
+    return observe_decoded(staged.select(*cols, F.struct(*fields).alias(out)), out, "decode")
 
 
 def message_key_text(df: DataFrame, formats: dict[str, str], out: str = "key_text") -> DataFrame:

@@ -1,0 +1,5 @@
+"""DuckDB statements of what some queries return, over the input tables
+registered as views under their own names.  Tests compare each query with
+its statement."""
+
+ORACLES: dict[str, str] = {}

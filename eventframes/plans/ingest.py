@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from eventframes.functions.frames import frame_schema_id, is_framed, payload_text, strip_frame
 from eventframes.model import AVRO_TOPIC, JSON_TOPIC, SENSOR_READING, VALUE_SCHEMA_ID, EventType
-from eventframes.operators.codecs import avro_typed, check_format, decode_messages, json_typed, message_key_text
+from eventframes.operators.codecs import avro_typed, check_format, decode_messages, json_typed, message_key_text, observe_decoded
 
 READING_FORMATS = {JSON_TOPIC: "json", AVRO_TOPIC: "avro"}
 
@@ -39,7 +39,7 @@ def ingest(envelope: DataFrame, fmt: str, event_type: EventType = SENSOR_READING
         decoded = base.select(*keep, json_typed(payload_text(payload), event_type).alias("_event"))
     else:
         decoded = avro_typed(base, payload, event_type, "_event").drop("value")
-    return flatten(decoded, "_event")
+    return flatten(observe_decoded(decoded, "_event", f"ingest_{fmt}"), "_event")
 
 
 def _expected_id(formats: dict[str, str], schema_ids: dict[str, int]) -> Column:
@@ -100,14 +100,15 @@ def exactly_once(log: DataFrame, send_log: DataFrame, event_type: EventType = SE
     reduced on the map side before the shuffle.  The sender's reading id
     comes from ``send_log`` aggregated to one row per (topic, key); both
     sides are then hash-partitioned on the same keys, so the join adds no
-    further exchange."""
+    further exchange.  ``message_timestamp`` is the kept copy's create time."""
     names = event_type.field_names
     good = (
         decode_all(log, event_type, formats, with_key=True)
         .filter(F.col("reason").isNull() & F.col("key_text").isNotNull())
-        .select("topic", "key_text", F.struct("partition", "offset", *[F.col(f"event.{n}").alias(n) for n in names]).alias("m"))
+        .select("topic", "key_text", F.struct("partition", "offset", "timestamp", *[F.col(f"event.{n}").alias(n) for n in names]).alias("m"))
     )
     first = good.groupBy("topic", F.col("key_text").alias("key")).agg(F.min("m").alias("m"))
     sent = send_log.groupBy("topic", "key").agg(F.min("reading_id").alias("reading_id"))
     joined = first.join(sent, ["topic", "key"], "left")
-    return joined.select("topic", "key", "reading_id", "m.partition", "m.offset", *[f"m.{n}" for n in names])
+    return joined.select("topic", "key", "reading_id", "m.partition", "m.offset", *[f"m.{n}" for n in names],
+                         F.col("m.timestamp").alias("message_timestamp"))
