@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from eventframes.functions.avro import decode_avro
 from eventframes.functions.frames import payload_text, strip_frame
 from eventframes.functions.keys import stable_key
-from eventframes.functions.text import normalize_type
+from eventframes.functions.text import TYPE_NORMALIZE_SQL, normalize_type
 from eventframes.functions.time import is_finite
 from eventframes.jobs.common import prepare, read_log, table
 from eventframes.model import (
@@ -188,3 +188,38 @@ def rekey_by_sensor(spark: SparkSession, data_dir: str, source_topic: str = JSON
     return read_written_topic(spark, f"{run}/topics").select(
         F.col("key").cast("string").cast("int").alias("sensor_id"), "topic", "key", "value", "partition"
     )
+
+
+# Reference statements in DuckDB SQL over the input tables.
+AVRO_CONTRACT_SQL = """
+SELECT reading_id, len(v) = 0 AS valid, v AS violations FROM (
+  SELECT reading_id, list_sort(list_filter([
+    CASE WHEN event_timestamp IS NULL THEN 'event_timestamp:required' END,
+    CASE WHEN sensor_id IS NULL THEN 'sensor_id:required' END,
+    CASE WHEN sensor_id NOT BETWEEN -2147483648 AND 2147483647 THEN 'sensor_id:range' END,
+    CASE WHEN sensor_reading IS NULL THEN 'sensor_reading:required' END,
+    CASE WHEN isfinite(sensor_reading) AND abs(sensor_reading) > 3.4028234663852886e38 THEN 'sensor_reading:range' END,
+    CASE WHEN sensor_type IS NULL THEN 'sensor_type:required' END], lambda x: x IS NOT NULL)) AS v
+  FROM sensor_readings)
+"""
+
+STABLE_KEY_SQL = """
+SELECT reading_id, substr(h, 1, 8) || '-' || substr(h, 9, 4) || '-' || substr(h, 13, 4) || '-' || substr(h, 17, 4) || '-' || substr(h, 21, 12) AS key
+FROM (SELECT reading_id, md5(reading_id::VARCHAR) AS h FROM sensor_readings)
+"""
+
+AVRO_KEY_SQL = """
+SELECT key, attempt, unhex('0000000002' || lpad(upper(printf('%x', 2 * octet_length(encode(key)))), 2, '0') || hex(encode(key))) AS encoded
+FROM send_log WHERE topic = 'readings_avro'
+"""
+
+NARROWING_SQL = f"""
+WITH r AS (SELECT DISTINCT * FROM sensor_readings
+           WHERE isfinite(sensor_reading) AND abs(sensor_reading) <= 3.4028234663852886e38)
+SELECT {TYPE_NORMALIZE_SQL} AS type,
+  count(*) AS readings,
+  count(*) FILTER (WHERE sensor_reading::FLOAT::DOUBLE <> sensor_reading) AS changed,
+  max(abs(sensor_reading::FLOAT::DOUBLE - sensor_reading)) AS max_abs_error,
+  max(abs(sensor_reading::FLOAT::DOUBLE - sensor_reading) / abs(sensor_reading)) FILTER (WHERE sensor_reading <> 0) AS max_rel_error
+FROM r GROUP BY 1
+"""

@@ -94,3 +94,105 @@ def message_schema_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     stream = read_log(spark, data_dir, stream=True)
     tagged = log_reports.tag_schema(stream, table(spark, data_dir, "registry_schemas"))
     return stream_to_parquet(spark, tagged, "schema_lookup")
+
+
+# Reference statements in DuckDB SQL over the input tables, used by the
+# tests to check the jobs above.
+FRAME_HEADER_SQL = """
+SELECT topic, "partition", "offset",
+  CASE WHEN value IS NULL OR octet_length(value) = 0 THEN NULL
+       ELSE ('0x' || substr(hex(value), 1, 2))::INTEGER END AS magic,
+  CASE WHEN value IS NULL THEN NULL
+       ELSE octet_length(value) >= 5 AND substr(hex(value), 1, 2) = '00' END AS framed,
+  CASE WHEN octet_length(value) >= 5 AND substr(hex(value), 1, 2) = '00'
+       THEN ('0x' || substr(hex(value), 3, 8))::BIGINT END AS schema_id,
+  CASE WHEN value IS NULL THEN NULL ELSE unhex(substr(hex(value), 11)) END AS payload
+FROM topic_messages
+"""
+
+SCHEMA_USAGE_SQL = """
+WITH m AS (SELECT DISTINCT topic, "partition", "offset", value FROM topic_messages),
+s AS (
+  SELECT topic,
+    CASE WHEN value IS NULL THEN 'tombstone'
+         WHEN octet_length(value) < 5 OR substr(hex(value), 1, 2) <> '00' THEN 'bad_frame' END AS fs,
+    CASE WHEN value IS NOT NULL AND octet_length(value) >= 5 AND substr(hex(value), 1, 2) = '00'
+         THEN ('0x' || substr(hex(value), 3, 8))::BIGINT END AS schema_id
+  FROM m)
+SELECT s.topic, s.schema_id,
+  CASE WHEN fs IS NOT NULL THEN fs WHEN r.schema_id IS NULL THEN 'unknown'
+       WHEN r.deleted THEN 'deleted' ELSE 'registered' END AS status,
+  CASE WHEN fs IS NULL THEN r.subject END AS subject,
+  count(*) AS messages
+FROM s LEFT JOIN registry_schemas r ON s.schema_id = r.schema_id
+GROUP BY ALL
+"""
+
+REGISTRY_SUBJECTS_SQL = """
+SELECT subject, arg_max(version, (version, schema_id)) AS version,
+       arg_max(schema_id, (version, schema_id)) AS schema_id,
+       arg_max(schema_type, (version, schema_id)) AS schema_type
+FROM registry_schemas WHERE NOT deleted GROUP BY subject
+"""
+
+PARTITION_LOAD_SQL = """
+WITH m AS (SELECT DISTINCT ON (topic, "partition", "offset") * FROM topic_messages),
+p AS (
+  SELECT topic, "partition", count(*) AS messages,
+    coalesce(sum(octet_length(key)), 0) AS key_bytes, coalesce(sum(octet_length(value)), 0) AS value_bytes,
+    count(*) FILTER (WHERE key IS NULL) AS null_keys,
+    min("timestamp") AS first_timestamp, max("timestamp") AS last_timestamp
+  FROM m GROUP BY ALL)
+SELECT *, messages / sum(messages) OVER (PARTITION BY topic) AS share,
+       messages / avg(messages) OVER (PARTITION BY topic) AS skew
+FROM p
+"""
+
+OFFSET_GAP_SQL = """
+WITH d AS (SELECT topic, "partition", "offset", count(*) AS n, min("timestamp") AS ts
+           FROM topic_messages GROUP BY ALL),
+l AS (SELECT *, lag(ts) OVER (PARTITION BY topic, "partition" ORDER BY "offset") AS prev FROM d)
+SELECT topic, "partition", min("offset") AS min_offset, max("offset") AS max_offset, count(*) AS messages,
+  max("offset") - min("offset") + 1 - count(*) AS missing, sum(n) - count(*) AS repeated_rows,
+  count(*) FILTER (WHERE ts < prev) AS out_of_order
+FROM l GROUP BY ALL
+"""
+
+REDELIVERY_SQL = """
+WITH m AS (SELECT DISTINCT ON (topic, "partition", "offset") * FROM topic_messages WHERE key IS NOT NULL)
+SELECT topic, hex(key) AS key_hex, count(*) AS copies,
+  count(DISTINCT value) + max(CASE WHEN value IS NULL THEN 1 ELSE 0 END) AS distinct_values,
+  min("offset") AS first_offset, max("offset") AS last_offset,
+  epoch_ms(max("timestamp")) - epoch_ms(min("timestamp")) AS spread_ms
+FROM m GROUP BY topic, key HAVING count(*) > 1
+"""
+
+COMPACTED_SQL = """
+SELECT key, value, topic, "partition", "offset", "timestamp", "timestampType"
+FROM (SELECT *, row_number() OVER (PARTITION BY topic, "partition", key ORDER BY "offset" DESC) AS rn
+      FROM topic_messages WHERE key IS NOT NULL)
+WHERE rn = 1 AND value IS NOT NULL
+"""
+
+MESSAGE_DEDUP_SQL = """
+WITH m AS (SELECT DISTINCT ON (topic, "partition", "offset") * FROM topic_messages)
+SELECT key, value, topic, "partition", "offset", "timestamp", "timestampType"
+FROM (SELECT *, row_number() OVER (PARTITION BY topic, key, value ORDER BY "partition", "offset") AS rn
+      FROM m WHERE key IS NOT NULL) WHERE rn = 1
+UNION ALL
+SELECT key, value, topic, "partition", "offset", "timestamp", "timestampType" FROM m WHERE key IS NULL
+"""
+
+OFFSET_RANGE_SQL = """
+SELECT * FROM topic_messages WHERE topic = 'readings_json' AND "offset" >= 100 AND "offset" < 300
+"""
+
+TIME_RANGE_SQL = """
+WITH b AS (
+  SELECT "partition",
+    min("offset") FILTER (WHERE "timestamp" >= TIMESTAMPTZ '2024-03-05 00:00:00+00') AS s,
+    min("offset") FILTER (WHERE "timestamp" >= TIMESTAMPTZ '2024-03-08 00:00:00+00') AS e
+  FROM topic_messages WHERE topic = 'readings_json' GROUP BY ALL)
+SELECT m.* FROM topic_messages m JOIN b USING ("partition")
+WHERE m.topic = 'readings_json' AND b.s IS NOT NULL AND m."offset" >= b.s AND (b.e IS NULL OR m."offset" < b.e)
+"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventframes.functions.text import TYPE_NORMALIZE_SQL
 from eventframes.jobs.common import prepare, read_log, table
 from eventframes.jobs.ingest_jobs import readings
 from eventframes.model import SENSOR_READING
@@ -121,3 +122,55 @@ def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery.latency_quantiles(readings(spark, data_dir))
+
+
+# Reference statements in DuckDB SQL over the input tables.
+_NORM = TYPE_NORMALIZE_SQL
+
+VOCABULARY_SQL = f"""
+SELECT sensor_type, {_NORM} AS normalized, count(*) AS rows, count(DISTINCT sensor_id) AS sensors,
+       length(sensor_type) AS chars
+FROM sensor_readings GROUP BY sensor_type
+"""
+
+TYPE_CONFLICT_SQL = f"""
+WITH t AS (SELECT sensor_id, {_NORM} AS type, count(*) AS n FROM sensor_readings
+           WHERE sensor_id IS NOT NULL AND sensor_type IS NOT NULL GROUP BY ALL)
+SELECT sensor_id, list_sort(list(type)) AS types, sum(n) AS rows, arg_min(type, (-n, type)) AS dominant
+FROM t GROUP BY sensor_id HAVING count(*) >= 2
+"""
+
+TIME_COLLISIONS_SQL = """
+SELECT sensor_id, event_timestamp, count(DISTINCT reading_id) AS readings,
+       count(DISTINCT CASE WHEN isnan(sensor_reading) THEN 'NaN'::DOUBLE ELSE sensor_reading END) AS distinct_values
+FROM sensor_readings WHERE sensor_id IS NOT NULL AND event_timestamp IS NOT NULL
+GROUP BY ALL HAVING count(DISTINCT reading_id) > 1
+"""
+
+PAYLOAD_DEDUP_SQL = """
+SELECT arg_min(payload_id, (received_at, payload_id)) AS payload_id, min(received_at) AS received_at,
+       arg_min(source, (received_at, payload_id, source IS NULL, source)) AS source, count(*) AS receipts, max(received_at) AS last_received_at
+FROM raw_payloads WHERE body IS NOT NULL GROUP BY body
+UNION ALL
+SELECT payload_id, received_at, source, 1, received_at FROM raw_payloads WHERE body IS NULL
+"""
+
+DELIVERY_REPORT_SQL = """
+WITH m AS (SELECT DISTINCT ON (topic, "partition", "offset") topic, "partition", "offset", key FROM topic_messages),
+k AS (
+  SELECT topic, "partition", "offset",
+    CASE WHEN topic = 'readings_json' THEN try(decode(key))
+         WHEN topic = 'readings_avro' AND octet_length(key) >= 6 AND substr(hex(key), 1, 2) = '00'
+              AND ('0x' || substr(hex(key), 11, 2))::INTEGER < 128
+              AND ('0x' || substr(hex(key), 11, 2))::INTEGER % 2 = 0
+              AND octet_length(key) >= 6 + ('0x' || substr(hex(key), 11, 2))::INTEGER // 2
+         THEN try(decode(unhex(substr(hex(key), 13, ('0x' || substr(hex(key), 11, 2))::INTEGER))))
+    END AS key_text
+  FROM m),
+c AS (SELECT topic, key_text AS key, count(*) AS copies, min(("partition", "offset")) AS first
+      FROM k WHERE key_text IS NOT NULL GROUP BY ALL),
+s AS (SELECT topic, key, count(*) AS attempts FROM send_log GROUP BY ALL)
+SELECT s.topic, s.key, attempts, coalesce(copies, 0) > 0 AS delivered, coalesce(copies, 0) AS copies,
+       first[1]::INTEGER AS "partition", first[2]::BIGINT AS "offset"
+FROM s LEFT JOIN c USING (topic, key)
+"""

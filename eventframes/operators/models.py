@@ -7,13 +7,14 @@ from __future__ import annotations
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import GaussianMixture, KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventframes.functions.text import normalize_type
 from eventframes.functions.time import is_finite
 
-X = F.col("sensor_reading")
+def reading() -> Column:
+    return F.col("sensor_reading")
 LABELS = ("temperature", "vibration")
 
 
@@ -21,11 +22,11 @@ def sensor_features(records: DataFrame, min_readings: int = 5) -> DataFrame:
     """Per sensor: count, median, mean and spread of finite readings, and
     its most frequent usable label (ties to the smaller text)."""
     r = records.filter(F.col("sensor_id").isNotNull())
-    feats = r.filter(is_finite(X)).groupBy("sensor_id").agg(
+    feats = r.filter(is_finite(reading())).groupBy("sensor_id").agg(
         F.count(F.lit(1)).alias("n"),
-        F.percentile_approx(X, 0.5, 1000).alias("median"),
-        F.avg(X).alias("mean"),
-        F.coalesce(F.stddev_pop(X), F.lit(0.0)).alias("sd"),
+        F.percentile_approx(reading(), 0.5, 1000).alias("median"),
+        F.avg(reading()).alias("mean"),
+        F.coalesce(F.stddev_pop(reading()), F.lit(0.0)).alias("sd"),
     ).filter(F.col("n") >= min_readings)
     lab = r.select("sensor_id", normalize_type("sensor_type").alias("label")).filter(F.col("label").isin(*LABELS))
     counts = lab.groupBy("sensor_id", "label").agg(F.count(F.lit(1)).alias("c"))
@@ -64,12 +65,12 @@ def infer_sensor_types(records: DataFrame, folds: int = 5, seed: int = 7) -> Dat
 def mixture_fit(spark: SparkSession, readings: DataFrame, seed: int = 11) -> DataFrame:
     """A two-component Gaussian mixture over all finite readings: weight,
     mean and standard deviation of each component, lower mean first."""
-    data = VectorAssembler(inputCols=["sensor_reading"], outputCol="features").transform(readings.filter(is_finite(X)))
+    data = VectorAssembler(inputCols=["sensor_reading"], outputCol="features").transform(readings.filter(is_finite(reading())))
     model = GaussianMixture(k=2, seed=seed, maxIter=200, tol=1e-6).fit(data)
     # Two components of one dimension: these few numbers are the model.
     rows = [(float(w), float(g.mean[0]), float(g.cov.toArray()[0][0]) ** 0.5) for w, g in zip(model.weights, model.gaussians)]
     rows.sort(key=lambda t: t[1])
-    n = readings.filter(is_finite(X)).count()
+    n = readings.filter(is_finite(reading())).count()
     return spark.createDataFrame(
         [(i, w, m, s, n) for i, (w, m, s) in enumerate(rows)],
         "component int, weight double, mean double, sd double, readings bigint",
@@ -79,10 +80,10 @@ def mixture_fit(spark: SparkSession, readings: DataFrame, seed: int = 11) -> Dat
 def profile_clusters(readings: DataFrame, k: int = 3, seed: int = 5) -> DataFrame:
     """Cluster sensors by level (median), spread (standard deviation) and
     rate (readings per active hour) with k-means on standardized features."""
-    r = readings.filter(F.col("sensor_id").isNotNull() & F.col("event_timestamp").isNotNull() & is_finite(X))
+    r = readings.filter(F.col("sensor_id").isNotNull() & F.col("event_timestamp").isNotNull() & is_finite(reading()))
     prof = r.groupBy("sensor_id").agg(
-        F.percentile_approx(X, 0.5, 1000).alias("level"),
-        F.coalesce(F.stddev_pop(X), F.lit(0.0)).alias("spread"),
+        F.percentile_approx(reading(), 0.5, 1000).alias("level"),
+        F.coalesce(F.stddev_pop(reading()), F.lit(0.0)).alias("spread"),
         F.count(F.lit(1)).alias("readings"),
         F.count_distinct(F.date_trunc("hour", "event_timestamp")).alias("hours"),
     ).withColumn("rate", F.col("readings") / F.col("hours"))
@@ -96,8 +97,8 @@ def hourly_forecast(readings: DataFrame, history: int = 6, alpha: float = 0.5) -
     """Next-hour mean per sensor: an exponentially weighted mean of its last
     ``history`` observed hourly means (weight ``alpha`` on the newest).
     Windows run over one row per sensor and hour."""
-    r = readings.filter(F.col("sensor_id").isNotNull() & F.col("event_timestamp").isNotNull() & is_finite(X))
-    hourly = r.groupBy("sensor_id", F.date_trunc("hour", "event_timestamp").alias("hour")).agg(F.avg(X).alias("mean"))
+    r = readings.filter(F.col("sensor_id").isNotNull() & F.col("event_timestamp").isNotNull() & is_finite(reading()))
+    hourly = r.groupBy("sensor_id", F.date_trunc("hour", "event_timestamp").alias("hour")).agg(F.avg(reading()).alias("mean"))
     w = Window.partitionBy("sensor_id").orderBy(F.desc("hour"))
     recent = hourly.withColumn("age", F.row_number().over(w) - 1).filter(F.col("age") < history)
     weight = F.pow(F.lit(1 - alpha), F.col("age"))

@@ -16,7 +16,8 @@ from eventframes.functions.text import code_points, normalize_type
 from eventframes.functions.time import is_finite
 from eventframes.operators.sequence import day_bucket, previous_in_order
 
-X = F.col("sensor_reading")
+def reading() -> Column:
+    return F.col("sensor_reading")
 
 
 def finite_only(c: Column) -> Column:
@@ -47,10 +48,10 @@ def type_conflicts(records: DataFrame) -> DataFrame:
 
 
 def stats_by_type(readings: DataFrame) -> DataFrame:
-    f = finite_only(X)
+    f = finite_only(reading())
     return readings.groupBy("topic", normalize_type("sensor_type").alias("type")).agg(
         F.count(F.lit(1)).alias("readings"),
-        F.count(F.when(~is_finite(X), 1)).alias("non_finite"),
+        F.count(F.when(~is_finite(reading()), 1)).alias("non_finite"),
         F.avg(f).alias("mean"),
         F.stddev_samp(f).alias("stddev"),
         F.min(f).alias("min_reading"),
@@ -60,8 +61,8 @@ def stats_by_type(readings: DataFrame) -> DataFrame:
 
 
 def histogram(readings: DataFrame, width: float = 5.0) -> DataFrame:
-    r = readings.filter(is_finite(X))
-    bin_start = (F.floor(X / width) * width).cast("double")
+    r = readings.filter(is_finite(reading()))
+    bin_start = (F.floor(reading() / width) * width).cast("double")
     return r.groupBy(normalize_type("sensor_type").alias("type"), bin_start.alias("bin_start")).agg(
         F.count(F.lit(1)).alias("readings")
     )
@@ -105,22 +106,22 @@ def distinct_sensors_hourly(readings: DataFrame, rsd: float = 0.01) -> DataFrame
 
 
 def reading_quantiles(readings: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    r = readings.filter(is_finite(X))
-    q = F.percentile_approx(X, [0.01, 0.5, 0.99], accuracy)
+    r = readings.filter(is_finite(reading()))
+    q = F.percentile_approx(reading(), [0.01, 0.5, 0.99], accuracy)
     return r.groupBy(normalize_type("sensor_type").alias("type")).agg(F.count(F.lit(1)).alias("readings"), q.alias("q")).select(
         "type", "readings", F.col("q")[0].alias("p01"), F.col("q")[1].alias("p50"), F.col("q")[2].alias("p99")
     )
 
 
 def _sensor_time_finite(readings: DataFrame) -> DataFrame:
-    return readings.filter(F.col("sensor_id").isNotNull() & F.col("event_timestamp").isNotNull() & is_finite(X))
+    return readings.filter(F.col("sensor_id").isNotNull() & F.col("event_timestamp").isNotNull() & is_finite(reading()))
 
 
 def daily_drift(readings: DataFrame) -> DataFrame:
     """Daily mean per sensor and its change from the previous reporting day.
     The window runs over one row per sensor and day."""
     d = _sensor_time_finite(readings).groupBy("sensor_id", F.to_date("event_timestamp").alias("day")).agg(
-        F.count(F.lit(1)).alias("readings"), F.avg(X).alias("mean")
+        F.count(F.lit(1)).alias("readings"), F.avg(reading()).alias("mean")
     )
     w = Window.partitionBy("sensor_id").orderBy("day")
     prev = F.lag(F.struct("day", "mean")).over(w)
@@ -134,7 +135,7 @@ def hourly_gapfill(readings: DataFrame) -> DataFrame:
     """Each sensor on an hourly grid from its first to its last reading hour,
     the last observed hourly mean carried across silent hours."""
     hourly = _sensor_time_finite(readings).groupBy("sensor_id", F.date_trunc("hour", "event_timestamp").alias("hour")).agg(
-        F.count(F.lit(1)).alias("readings"), F.avg(X).alias("mean")
+        F.count(F.lit(1)).alias("readings"), F.avg(reading()).alias("mean")
     )
     span = hourly.groupBy("sensor_id").agg(F.min("hour").alias("lo"), F.max("hour").alias("hi"))
     grid = span.select("sensor_id", F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 HOUR"))).alias("hour"))
@@ -163,15 +164,15 @@ def small_table(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
 
 def type_model(readings: DataFrame) -> DataFrame:
     """Mean and population standard deviation of finite readings per type."""
-    r = readings.filter(is_finite(X) & F.col("sensor_type").isNotNull())
-    return r.groupBy(normalize_type("sensor_type").alias("type")).agg(F.avg(X).alias("mean"), F.stddev_pop(X).alias("sd"))
+    r = readings.filter(is_finite(reading()) & F.col("sensor_type").isNotNull())
+    return r.groupBy(normalize_type("sensor_type").alias("type")).agg(F.avg(reading()).alias("mean"), F.stddev_pop(reading()).alias("sd"))
 
 
 def zscore_anomalies(readings: DataFrame, model: DataFrame, k: float = 4.0) -> DataFrame:
-    r = readings.filter(is_finite(X) & F.col("sensor_type").isNotNull()).withColumn("type", normalize_type("sensor_type"))
+    r = readings.filter(is_finite(reading()) & F.col("sensor_type").isNotNull()).withColumn("type", normalize_type("sensor_type"))
     j = r.join(small_table(model), "type")
-    z = (X - F.col("mean")) / F.col("sd")
-    return j.filter((F.col("sd") > 0) & (F.abs(X - F.col("mean")) > k * F.col("sd"))).select(
+    z = (reading() - F.col("mean")) / F.col("sd")
+    return j.filter((F.col("sd") > 0) & (F.abs(reading() - F.col("mean")) > k * F.col("sd"))).select(
         "topic", "key", "sensor_id", "type", "sensor_reading", "mean", "sd", z.alias("z")
     )
 
@@ -183,8 +184,8 @@ def robust_baseline(spark: SparkSession, readings: DataFrame, k: float = 3.0, ma
     Each round is one aggregation over the readings; the kept set is the
     conjunction of every earlier round's test, held as a per-type condition
     built from the few numbers the previous rounds returned."""
-    r = readings.filter(is_finite(X) & F.col("sensor_type").isNotNull()).select(
-        normalize_type("sensor_type").alias("type"), X.alias("x")
+    r = readings.filter(is_finite(reading()) & F.col("sensor_type").isNotNull()).select(
+        normalize_type("sensor_type").alias("type"), reading().alias("x")
     ).persist()
     # Each round re-reads the same rows; a lost cached block is recomputed
     # from the plan.
@@ -259,19 +260,20 @@ def rolling_anomalies(readings: DataFrame, n: int = 20, k: float = 4.0, block: i
     both = own.unionByName(ctx)
     w = Window.partitionBy("sensor_id", "_block").orderBy("_pos").rowsBetween(-n, -1)
     stats = both.select(
-        "*", F.count(X).over(w).alias("_cnt"), F.avg(X).over(w).alias("baseline_mean"), F.stddev_samp(X).over(w).alias("baseline_sd")
+        "*", F.count(reading()).over(w).alias("_cnt"), F.avg(reading()).over(w).alias("baseline_mean"), F.stddev_samp(reading()).over(w).alias("baseline_sd")
     ).filter(~F.col("_context"))
     flagged = stats.filter(
-        (F.col("_cnt") == n) & (F.col("baseline_sd") > 0) & (F.abs(X - F.col("baseline_mean")) > k * F.col("baseline_sd"))
+        (F.col("_cnt") == n) & (F.col("baseline_sd") > 0) & (F.abs(reading() - F.col("baseline_mean")) > k * F.col("baseline_sd"))
     )
     return flagged.select("sensor_id", "topic", "partition", "offset", "event_timestamp", "sensor_reading", "baseline_mean", "baseline_sd")
 
 
 def payload_dedup(raw: DataFrame) -> DataFrame:
-    """One row per distinct body (byte-for-byte), from its earliest receipt;
-    null bodies each stay a row of their own."""
+    """One row per distinct body (byte-for-byte), from its earliest receipt
+    (ties to the smaller payload id, then to a row naming its source); null
+    bodies each stay a row of their own."""
     bodies = raw.filter(F.col("body").isNotNull()).groupBy("body").agg(
-        F.min(F.struct("received_at", "payload_id", "source")).alias("first"),
+        F.min(F.struct("received_at", "payload_id", F.col("source").isNull().alias("_nosrc"), "source")).alias("first"),
         F.count(F.lit(1)).alias("receipts"),
         F.max("received_at").alias("last_received_at"),
     ).select("first.payload_id", "first.received_at", "first.source", "receipts", "last_received_at")
