@@ -149,7 +149,7 @@ GROUP BY ALL HAVING count(DISTINCT reading_id) > 1
 
 PAYLOAD_DEDUP_SQL = """
 SELECT arg_min(payload_id, (received_at, payload_id)) AS payload_id, min(received_at) AS received_at,
-       arg_min(source, (received_at, payload_id, source IS NULL, source)) AS source, count(*) AS receipts, max(received_at) AS last_received_at
+       arg_min([source], (received_at, payload_id, source IS NULL, source))[1] AS source, count(*) AS receipts, max(received_at) AS last_received_at
 FROM raw_payloads WHERE body IS NOT NULL GROUP BY body
 UNION ALL
 SELECT payload_id, received_at, source, 1, received_at FROM raw_payloads WHERE body IS NULL
