@@ -87,7 +87,7 @@ def codec_roundtrip_check(spark: SparkSession, data_dir: str) -> DataFrame:
     both = check_avro(j, SENSOR_READING.avro_value_schema, "av").filter(F.col("jok") & F.col("valid"))
     both = both.select(*RECORD_FIELDS)
     jenc = both.select("*", encode_json_value([F.col(c) for c in RECORD_FIELDS], JSON_VALUE_SCHEMA_ID).alias("value"))
-    jdec = jenc.select("*", json_typed(payload_text(strip_frame("value")), SENSOR_READING).alias("d"))
+    jdec = json_typed(jenc, payload_text(strip_frame("value")), SENSOR_READING, "d")
     aenc = encode_avro_value(both, SENSOR_READING, AVRO_VALUE_SCHEMA_ID, "value")
     adec = avro_typed(aenc, strip_frame("value"), SENSOR_READING, "d")
 

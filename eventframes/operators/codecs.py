@@ -56,13 +56,12 @@ def json_text_fields(text, schema: T.StructType) -> Column:
     return decode_json(text, schema)
 
 
-def json_typed(text, event_type: EventType) -> Column:
-    """A JSON payload as a typed record of ``event_type``.
+def json_fields_typed(obj: Column, event_type: EventType) -> Column:
+    """Type the fields of a parsed JSON object (see :func:`json_reader_schema`).
 
     int: an integer literal (number or string) within range; string: the
     field's text; double: a number or numeric string, NaN and infinities
     included; timestamp: an integer number of epoch milliseconds, as UTC."""
-    obj = parse_single_object(text, json_reader_schema(event_type))
     out = []
     for f in event_type.schema.fields:
         raw = obj[f.name]
@@ -81,6 +80,18 @@ def json_typed(text, event_type: EventType) -> Column:
     return F.struct(*out)
 
 
+def json_typed(df: DataFrame, text, event_type: EventType, out: str) -> DataFrame:
+    """Add struct ``out``: a JSON payload as a typed record of ``event_type``.
+
+    The text is parsed once into its own column and typed in a second
+    projection that only reads fields of it, so the parser runs once per
+    row however often the typing rules look at a field."""
+    tmp = f"_jt{next(_counter)}"
+    keep = [F.col(f"`{c}`") for c in df.columns]
+    parsed = df.select(*keep, parse_single_object(text, json_reader_schema(event_type)).alias(tmp))
+    return parsed.select(*keep, json_fields_typed(F.col(tmp), event_type).alias(out))
+
+
 def encode_json_value(record_cols: list[Column], schema_id: int) -> Column:
     """A framed JSON message value from the record's columns."""
     return add_frame(encode_json(F.struct(*record_cols)), schema_id)
@@ -160,15 +171,16 @@ def decode_messages(df: DataFrame, formats: dict[str, str], event_type: EventTyp
     staged = df
     if avro_topics:
         staged = avro_typed(staged, F.when(F.col("topic").isin(avro_topics), payload), event_type, f"{tmp}a")
+    if json_topics:
+        staged = json_typed(staged, F.when(F.col("topic").isin(json_topics), payload_text(payload)), event_type, f"{tmp}j")
     cols = [F.col(f"`{c}`") for c in df.columns]
     fields = []
-    json_struct = json_typed(F.when(F.col("topic").isin(json_topics), payload_text(payload)), event_type) if json_topics else None
     for f in event_type.schema.fields:
         c = F.lit(None).cast(f.dataType)
         if avro_topics:
             c = F.when(F.col("topic").isin(avro_topics), F.col(f"{tmp}a.{f.name}")).otherwise(c)
         if json_topics:
-            c = F.when(F.col("topic").isin(json_topics), json_struct[f.name]).otherwise(c)
+            c = F.when(F.col("topic").isin(json_topics), F.col(f"{tmp}j.{f.name}")).otherwise(c)
         fields.append(c.alias(f.name))
     return observe_decoded(staged.select(*cols, F.struct(*fields).alias(out)), out, "decode")
 

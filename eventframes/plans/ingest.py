@@ -36,7 +36,7 @@ def ingest(envelope: DataFrame, fmt: str, event_type: EventType = SENSOR_READING
     payload = strip_frame("value")
     base = envelope.select(*keep, "value")
     if fmt == "json":
-        decoded = base.select(*keep, json_typed(payload_text(payload), event_type).alias("_event"))
+        decoded = json_typed(base, payload_text(payload), event_type, "_event").drop("value")
     else:
         decoded = avro_typed(base, payload, event_type, "_event").drop("value")
     return flatten(observe_decoded(decoded, "_event", f"ingest_{fmt}"), "_event")
