@@ -118,3 +118,75 @@ def same(a, b):
     if isinstance(a, float) and isinstance(b, float):
         return (math.isnan(a) and math.isnan(b)) or a == b
     return a == b
+
+
+def _no_dupes(pairs):
+    keys = [k for k, _ in pairs]
+    if len(keys) != len(set(keys)):
+        raise ValueError("repeated name")
+    return dict(pairs)
+
+
+def _no_constants(name):
+    raise ValueError(f"non-standard token {name}")
+
+
+def contract_labels(body):
+    """Sorted violation labels of a device body under the reading contract."""
+    if body is None:
+        return ["$:malformed"]
+    try:
+        doc = json.loads(body, object_pairs_hook=_no_dupes, parse_constant=_no_constants)
+    except ValueError:
+        return ["$:malformed"]
+    if not isinstance(doc, dict):
+        return ["$:type"]
+    labels = []
+
+    def is_num(v):
+        return isinstance(v, (int, float)) and not isinstance(v, bool)
+
+    for name, kind, required in (("sensor_id", "number", True), ("sensor_type", "string", True),
+                                 ("sensor_reading", "number", True), ("event_timestamp", "number", False)):
+        if name not in doc:
+            if required:
+                labels.append(f"{name}:required")
+            continue
+        v = doc[name]
+        ok = is_num(v) if kind == "number" else isinstance(v, str)
+        if not ok:
+            labels.append(f"{name}:type")
+        elif name == "sensor_id" and v <= 0:
+            labels.append("sensor_id:exclusiveMinimum")
+    return sorted(labels)
+
+
+def json_text_fields(value):
+    """(sensor_id, sensor_type, sensor_reading) as the text reader sees them:
+    None for unreadable payloads, else the Python value of each field."""
+    if value is None or len(value) <= 5:
+        return None
+    text = bytes(value[5:]).decode("utf-8", errors="replace")
+    try:
+        obj = json.loads(text)
+    except ValueError:
+        return None
+    if not isinstance(obj, dict):
+        return None
+    return tuple(obj.get(k) for k in ("sensor_id", "sensor_type", "sensor_reading"))
+
+
+def quarantine_reason(topic, value):
+    if value is None:
+        return "tombstone"
+    if len(value) < 5 or value[0] != 0:
+        return "bad_frame"
+    sid = int.from_bytes(bytes(value[1:5]), "big")
+    if sid != {"readings_json": 3, "readings_avro": 1}.get(topic):
+        return "wrong_schema"
+    rec = json_record(value) if topic == "readings_json" else avro_record(value)
+    if all(v is None for v in rec):
+        return "undecodable"
+    if any(v is None for v in rec[:3]):
+        return "incomplete"
+    return None
