@@ -67,3 +67,37 @@ def test_ingest_quarantine(spark, data_root, folder_name):
            for k, v in [((r.topic, r.partition, r.offset), msgs[(r.topic, r.partition, r.offset)])]
            if r.reason != quarantine_reason(k[0], v)]
     assert not bad, bad[:5]
+
+
+@pytest.mark.parametrize("folder_name", FOLDERS)
+def test_readings_exactly_once(spark, data_root, folder_name):
+    from tests.rules import avro_record, json_record
+
+    folder = os.path.join(data_root, folder_name)
+    sent = {}
+    for r in tables.load(spark, folder, "send_log").collect():
+        sent.setdefault((r.topic, r.key), r.reading_id)
+    best = {}
+    for r in tables.load(spark, folder, "topic_messages").collect():
+        if quarantine_reason(r.topic, r.value) is not None or r.key is None:
+            continue
+        if r.topic == "readings_json":
+            key = bytes(r.key).decode("utf-8", errors="replace")
+        else:
+            k = bytes(r.key)
+            n = k[5] // 2 if len(k) > 5 and k[5] < 128 and k[5] % 2 == 0 else None
+            if n is None or len(k) < 6 + n:
+                continue
+            key = k[6:6 + n].decode("utf-8", errors="replace")
+        pos = (r.partition, r.offset)
+        cur = best.get((r.topic, key))
+        if cur is None or pos < cur[0]:
+            rec = json_record(r.value) if r.topic == "readings_json" else avro_record(r.value)
+            best[(r.topic, key)] = (pos, rec)
+    out = ingest_jobs.readings_exactly_once(spark, folder).collect()
+    assert len(out) == len(best)
+    for r in out:
+        pos, rec = best[(r.topic, r.key)]
+        assert (r.partition, r.offset) == pos
+        assert r.reading_id == sent.get((r.topic, r.key))
+        assert (r.sensor_id, r.sensor_type, r.event_timestamp) == (rec[0], rec[1], rec[3])
