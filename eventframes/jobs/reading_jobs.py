@@ -99,7 +99,9 @@ def gateway_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def contract_violation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.violation_summary(_checked_payloads(spark, data_dir))
+    # Counting the stored table reads Parquet footers only.
+    total = table(spark, data_dir, "raw_payloads").count()
+    return ops.violation_summary(_checked_payloads(spark, data_dir), total)
 
 
 def delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:

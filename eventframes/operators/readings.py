@@ -70,15 +70,20 @@ def histogram(readings: DataFrame, width: float = 5.0) -> DataFrame:
 
 def top_sensors(readings: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` sensors with most readings.  Spark takes the top rows of
-    each partition and merges them, so no task sees all sensors."""
-    r = readings.filter(F.col("sensor_id").isNotNull())
-    total = r.count()
-    counts = r.groupBy("sensor_id").agg(F.count(F.lit(1)).alias("readings"))
+    each partition and merges them, so no task sees all sensors.  The
+    per-sensor counts are kept so the total comes from them rather than
+    from a second pass over the readings."""
+    counts = (
+        readings.filter(F.col("sensor_id").isNotNull())
+        .groupBy("sensor_id").agg(F.count(F.lit(1)).alias("readings"))
+        .persist()
+    )
+    total = counts.agg(F.sum("readings")).first()[0]
     top = counts.orderBy(F.desc("readings"), F.asc("sensor_id")).limit(n)
     w = Window.orderBy(F.desc("readings"), F.asc("sensor_id"))
     # The window runs over the n rows left after the limit.
     return top.select(F.row_number().over(w).alias("rank"), "sensor_id", "readings",
-                      (F.col("readings") / F.lit(total if total else None)).alias("share"))
+                      (F.col("readings") / F.lit(total)).alias("share"))
 
 
 def heavy_sensors(sensor_ids: DataFrame, min_share: float = 0.01) -> DataFrame:
@@ -86,10 +91,14 @@ def heavy_sensors(sensor_ids: DataFrame, min_share: float = 0.01) -> DataFrame:
 
     The counts come from a hash aggregate with map-side combining, whose
     memory per task is bounded by the sensors in that task and which spills
-    when it must; the counts are exact, which meets any error bound."""
-    s = sensor_ids.filter(F.col("sensor_id").isNotNull())
-    n = s.count()
-    counts = s.groupBy("sensor_id").agg(F.count(F.lit(1)).alias("estimate"))
+    when it must; the counts are exact, which meets any error bound.  The
+    total is summed from the kept counts."""
+    counts = (
+        sensor_ids.filter(F.col("sensor_id").isNotNull())
+        .groupBy("sensor_id").agg(F.count(F.lit(1)).alias("estimate"))
+        .persist()
+    )
+    n = counts.agg(F.sum("estimate")).first()[0] or 0
     return counts.filter(F.col("estimate") >= F.lit(min_share * n)).select(
         "sensor_id", "estimate", (F.col("estimate") / F.lit(n if n else None)).alias("share")
     )
@@ -299,8 +308,8 @@ def gateway_quality(checked: DataFrame) -> DataFrame:
              "first_received", "last_received", "repeated_bodies")
 
 
-def violation_summary(checked: DataFrame) -> DataFrame:
-    total = checked.count()
+def violation_summary(checked: DataFrame, total: int) -> DataFrame:
+    """Bodies per violation label; ``total`` is the number of bodies checked."""
     ex = checked.select("payload_id", F.explode("violations").alias("violation"))
     return ex.groupBy("violation").agg(F.count(F.lit(1)).alias("payloads"), F.min("payload_id").alias("example_id")).select(
         "violation", "payloads", (F.col("payloads") / F.lit(total if total else None)).alias("share"), "example_id"
