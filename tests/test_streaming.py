@@ -15,6 +15,10 @@ from eventframes.streaming import windows
 from tests.compare import assert_same
 
 
+# Small files so that streamed jobs run over several micro-batches.
+SMALL_BATCHES = {"records_per_file": 1500, "files_per_trigger": 1}
+
+
 @pytest.fixture(scope="module")
 def folder(data_root):
     return os.path.join(data_root, "sf0.01")
@@ -48,7 +52,7 @@ def test_readings_archive_partitions_round_trip(spark, folder):
     (stream_jobs.type_sliding_stats, windows.type_sliding_stats),
 ])
 def test_streamed_windows_equal_batch(spark, folder, job, batch):
-    got = job(spark, folder)
+    got = job(spark, folder, **SMALL_BATCHES)
     want = batch(ingest_jobs.readings(spark, folder))
     assert_same(got.collect(), want.select(*got.columns).collect())
 
@@ -62,13 +66,13 @@ def test_sessions_split_on_gaps_over_thirty_minutes(spark):
 
 def test_merged_tables_equal_one_aggregate(spark, folder):
     r = ingest_jobs.readings(spark, folder)
-    latest = stream_jobs.latest_reading_per_sensor(spark, folder)
+    latest = stream_jobs.latest_reading_per_sensor(spark, folder, **SMALL_BATCHES)
     want = stream_jobs._latest(spark.createDataFrame([], stream_jobs.LATEST_SCHEMA), r)
     assert_same(latest.collect(), want.collect())
-    rollup = stream_jobs.hourly_rollup_merge(spark, folder)
+    rollup = stream_jobs.hourly_rollup_merge(spark, folder, **SMALL_BATCHES)
     want = stream_jobs._rollup(spark.createDataFrame([], stream_jobs.ROLLUP_SCHEMA), r)
     assert_same(rollup.collect(), want.collect())
-    catalog = stream_jobs.sensor_catalog_upsert(spark, folder)
+    catalog = stream_jobs.sensor_catalog_upsert(spark, folder, **SMALL_BATCHES)
     want = stream_jobs._catalog(spark.createDataFrame([], stream_jobs.CATALOG_SCHEMA), r)
     assert_same(catalog.collect(), want.collect())
 
