@@ -190,3 +190,28 @@ def quarantine_reason(topic, value):
     if any(v is None for v in rec[:3]):
         return "incomplete"
     return None
+
+
+def zigzag_varint(n):
+    z = (n << 1) ^ (n >> 63)
+    z &= (1 << 64) - 1
+    out = bytearray()
+    while True:
+        b = z & 0x7F
+        z >>= 7
+        if z:
+            out.append(b | 0x80)
+        else:
+            out.append(b)
+            return bytes(out)
+
+
+def avro_value(sid, stype, reading, ts, schema_id=1):
+    """Framed Avro value of a record, None when Avro cannot hold it."""
+    if None in (sid, stype, reading, ts) or not (-(2**31) <= sid <= 2**31 - 1):
+        return None
+    if not math.isnan(reading) and not math.isinf(reading) and abs(reading) > 3.4028234663852886e38:
+        return None
+    text = stype.encode("utf-8")
+    body = zigzag_varint(sid) + zigzag_varint(len(text)) + text + struct.pack("<f", reading) + zigzag_varint(ts)
+    return b"\x00" + schema_id.to_bytes(4, "big") + body

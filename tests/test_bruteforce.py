@@ -101,3 +101,48 @@ def test_readings_exactly_once(spark, data_root, folder_name):
         assert (r.partition, r.offset) == pos
         assert r.reading_id == sent.get((r.topic, r.key))
         assert (r.sensor_id, r.sensor_type, r.event_timestamp) == (rec[0], rec[1], rec[3])
+
+
+@pytest.mark.parametrize("folder_name", FOLDERS)
+def test_avro_encode(spark, data_root, folder_name):
+    from tests.rules import avro_value
+
+    folder = os.path.join(data_root, folder_name)
+    recs = {r.reading_id: r for r in tables.load(spark, folder, "sensor_readings").collect()}
+    bad = []
+    for r in codec_jobs.avro_encode(spark, folder).collect():
+        s = recs[r.reading_id]
+        want = avro_value(s.sensor_id, s.sensor_type, s.sensor_reading, s.event_timestamp)
+        got = None if r.value is None else bytes(r.value)
+        if want is not None and s.sensor_reading != s.sensor_reading:
+            ok = got is not None and got[:-len(want)] == b"" and len(got) == len(want)
+        else:
+            ok = got == want
+        if not ok:
+            bad.append((r.reading_id, got, want))
+    assert not bad, bad[:3]
+
+
+@pytest.mark.parametrize("folder_name", FOLDERS)
+def test_json_encode(spark, data_root, folder_name):
+    import json
+
+    folder = os.path.join(data_root, folder_name)
+    recs = {r.reading_id: r for r in tables.load(spark, folder, "sensor_readings").collect()}
+    bad = []
+    for r in codec_jobs.json_encode(spark, folder).collect():
+        s = recs[r.reading_id]
+        v = bytes(r.value)
+        assert v[:5] == b"\x00\x00\x00\x00\x03"
+        doc = json.loads(v[5:].decode("utf-8"))
+        for f in ("sensor_id", "sensor_type", "sensor_reading", "event_timestamp"):
+            src, got = getattr(s, f), doc.get(f)
+            if f == "sensor_reading" and isinstance(got, str):
+                got = float(got)
+            if isinstance(src, float) and src != src:
+                ok = isinstance(got, float) and got != got
+            else:
+                ok = got == src
+            if not ok:
+                bad.append((r.reading_id, f, src, got))
+    assert not bad, bad[:3]
