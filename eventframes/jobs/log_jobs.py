@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from eventframes.functions.frames import frame_magic, frame_schema_id, is_framed, strip_frame
 from eventframes.jobs.common import prepare, read_log, stream_to_parquet, table

@@ -146,3 +146,35 @@ def test_json_encode(spark, data_root, folder_name):
             if not ok:
                 bad.append((r.reading_id, f, src, got))
     assert not bad, bad[:3]
+
+
+@pytest.mark.parametrize("folder_name", FOLDERS)
+def test_delivery_and_dead_letter_summaries(spark, data_root, folder_name):
+    from collections import Counter, defaultdict
+
+    from eventframes.jobs import reading_jobs
+
+    folder = os.path.join(data_root, folder_name)
+    msgs = {}
+    for r in tables.load(spark, folder, "topic_messages").collect():
+        msgs[(r.topic, r.partition, r.offset)] = r
+    # dead letters: per (topic, reason) counts and shares of distinct messages
+    per_topic = Counter(t for t, _, _ in msgs)
+    dead = Counter((k[0], quarantine_reason(k[0], m.value)) for k, m in msgs.items())
+    got = {(r.topic, r.reason): (r.messages, r.share) for r in ingest_jobs.dead_letter_summary(spark, folder).collect()}
+    want = {k: (n, n / per_topic[k[0]]) for k, n in dead.items() if k[1] is not None}
+    assert got.keys() == want.keys()
+    for k in want:
+        assert got[k][0] == want[k][0] and abs(got[k][1] - want[k][1]) < 1e-12
+    # delivery summary from the delivery report rows
+    rep = reading_jobs.delivery_report(spark, folder).collect()
+    summary = {r.topic: r for r in reading_jobs.delivery_summary(spark, folder).collect()}
+    by_topic = defaultdict(list)
+    for r in rep:
+        by_topic[r.topic].append(r)
+    for topic, rows in by_topic.items():
+        s = summary[topic]
+        assert s.keys == len(rows)
+        assert s.retried == sum(r.attempts > 1 for r in rows)
+        assert s.lost == sum(not r.delivered for r in rows)
+        assert s.duplicated == sum(r.copies > 1 for r in rows)
