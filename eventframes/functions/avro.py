@@ -45,23 +45,33 @@ def zigzag(v: str) -> str:
 
 
 def varint_hex(z: str) -> str:
-    """SQL giving the hex text of an unsigned varint of bigint expression ``z``."""
-    n = f"(1 + size(filter(sequence(1, 9), i -> shiftrightunsigned({z}, 7 * i) != 0)))"
-    return (
-        f"array_join(transform(sequence(0, {n} - 1), "
-        f"i -> lpad(hex((shiftrightunsigned({z}, 7 * i) & 127) | if(i < {n} - 1, 128, 0)), 2, '0')), '')"
-    )
-
+    """SQL giving the hex text of an unsigned varint of bigint expression ``z``.
+
+    Unrolled over the ten possible bytes: byte ``i`` is written when it or a
+    later group is non-zero, with the high bit set when a later group is."""
+    parts = []
+    for i in range(10):
+        group = f"(shiftrightunsigned({z}, {7 * i}) & 127)"
+        more = f"(shiftrightunsigned({z}, {7 * (i + 1)}) != 0)" if i < 9 else "false"
+        byte = f"lpad(hex({group} | if({more}, 128, 0)), 2, '0')"
+        parts.append(byte if i == 0 else f"if(shiftrightunsigned({z}, {7 * i}) != 0, {byte}, '')")
+    return f"concat({', '.join(parts)})"
+
+
+def float_exponent(d: str) -> str:
+    """SQL for the binary exponent of a finite non-zero double ``d``: the
+    log2 estimate, corrected by one step either way."""
+    a = f"abs({d})"
+    e0 = f"cast(floor(log2({a})) as int)"
+    return f"({e0} - if(pow(2D, {e0}) > {a}, 1, 0) + if(pow(2D, {e0} + 1) <= {a}, 1, 0))"
 
-def float_bits(x: str) -> str:
-    """SQL giving the IEEE 754 bits (as bigint) of ``x`` rounded to a 32-bit float.
 
-    Exponent and mantissa come from exact power-of-two arithmetic; the
-    log2 estimate is corrected by one step either way."""
-    d = f"cast(try_cast({x} as float) as double)"
+def float_bits_of(d: str, e: str) -> str:
+    """SQL giving the IEEE 754 single-precision bits (as bigint) of ``d``, a
+    double that already holds a 32-bit float value, with ``e`` its exponent
+    from :func:`float_exponent`.  Exponent and mantissa come from exact
+    power-of-two arithmetic."""
     a = f"abs({d})"
-    e0 = f"cast(floor(log2({a})) as int)"
-    e = f"({e0} - if(pow(2D, {e0}) > {a}, 1, 0) + if(pow(2D, {e0} + 1) <= {a}, 1, 0))"
     normal = f"(shiftleft(cast({e} + 127 as bigint), 23) | cast(({a} * pow(2D, -{e}) - 1D) * 8388608D as bigint))"
     denormal = f"cast({a} * pow(2D, 149) as bigint)"
     sign = f"if({d} < 0 or ({d} = 0 and cast({d} as string) like '-%'), 2147483648L, 0L)"
@@ -76,6 +86,13 @@ def float_bits(x: str) -> str:
     )
 
 
+def float_bits(x: str) -> str:
+    """SQL giving the IEEE 754 bits (as bigint) of ``x`` rounded to a 32-bit
+    float, as one expression (see :func:`encode_record` for the staged form)."""
+    d = f"cast(try_cast({x} as float) as double)"
+    return float_bits_of(d, float_exponent(d))
+
+
 def le32_hex(bits: str) -> str:
     """SQL for the little-endian hex of the low 32 bits of ``bits``."""
     h = f"lpad(hex({bits}), 8, '0')"
@@ -97,7 +114,7 @@ def _encode_field(f: AvroField, name: str) -> Column:
     if f.avro_type in ("int", "long"):
         return F.unhex(F.expr(varint_hex(zigzag(f"`{name}`"))))
     if f.avro_type == "float":
-        return F.unhex(F.expr(le32_hex(float_bits(f"`{name}`"))))
+        return F.unhex(F.expr(le32_hex(f"`{name}_bits`")))
     # string: byte count, then UTF-8 bytes
     return F.concat(
         F.unhex(F.expr(varint_hex(zigzag(f"octet_length(`{name}`)")))),
@@ -110,16 +127,24 @@ def encode_record(df: DataFrame, fields: list[AvroField], out: str, sources: dic
 
     ``sources`` maps a field name to the column holding it (by default the
     column of the same name).  A row with a null or out-of-range field gets a
-    null record, since Avro cannot hold it."""
+    null record, since Avro cannot hold it.  Float fields are rounded,
+    given their exponent and turned into bits in projections of their own,
+    so each step is computed once per row."""
     sources = sources or {}
     tmp = _fresh("_enc")
     names = {f.name: f"{tmp}{i}" for i, f in enumerate(fields)}
-    staged = df.select("*", *[sources.get(f.name, F.col(f.name)).alias(names[f.name]) for f in fields])
+    keep = [F.col(f"`{c}`") for c in df.columns]
+    staged = df.select(*keep, *[sources.get(f.name, F.col(f.name)).alias(names[f.name]) for f in fields])
+    floats = [names[f.name] for f in fields if f.avro_type == "float"]
+    for n in floats:
+        staged = staged.withColumn(f"{n}_f", F.expr(f"cast(try_cast(`{n}` as float) as double)"))
+        staged = staged.withColumn(f"{n}_e", F.expr(f"CASE WHEN {n}_f != 0 AND NOT isnan({n}_f) AND abs({n}_f) != double('Infinity') THEN {float_exponent(f'{n}_f')} END"))
+        staged = staged.withColumn(f"{n}_bits", F.expr(float_bits_of(f"{n}_f", f"{n}_e")))
     fits = F.lit(True)
     for f in fields:
         fits = fits & field_fits(f, F.col(names[f.name]))
     record = F.when(fits, F.concat(*[_encode_field(f, names[f.name]) for f in fields]))
-    return staged.select(*[F.col(f"`{c}`") for c in df.columns], record.alias(out))
+    return staged.select(*keep, record.alias(out))
 
 
 # ---------------------------------------------------------------- decoding
