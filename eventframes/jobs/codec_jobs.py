@@ -190,7 +190,8 @@ def rekey_by_sensor(spark: SparkSession, data_dir: str, source_topic: str = JSON
     )
 
 
-# Reference statements in DuckDB SQL over the input tables.
+# What some of the jobs above return, stated in DuckDB SQL over the input
+# tables; the tests compare each job with its statement.
 AVRO_CONTRACT_SQL = """
 SELECT reading_id, len(v) = 0 AS valid, v AS violations FROM (
   SELECT reading_id, list_sort(list_filter([

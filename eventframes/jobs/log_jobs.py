@@ -95,8 +95,8 @@ def message_schema_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_to_parquet(spark, tagged, "schema_lookup")
 
 
-# Reference statements in DuckDB SQL over the input tables, used by the
-# tests to check the jobs above.
+# What some of the jobs above return, stated in DuckDB SQL over the input
+# tables; the tests compare each job with its statement.
 FRAME_HEADER_SQL = """
 SELECT topic, "partition", "offset",
   CASE WHEN value IS NULL OR octet_length(value) = 0 THEN NULL

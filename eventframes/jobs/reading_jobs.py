@@ -126,7 +126,8 @@ def latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery.latency_quantiles(readings(spark, data_dir))
 
 
-# Reference statements in DuckDB SQL over the input tables.
+# What some of the jobs above return, stated in DuckDB SQL over the input
+# tables; the tests compare each job with its statement.
 _NORM = TYPE_NORMALIZE_SQL
 
 VOCABULARY_SQL = f"""

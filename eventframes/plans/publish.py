@@ -1,7 +1,7 @@
 """Publishing: check records against a topic's contract, key them, encode
 and frame them, and append them to the topic.
 
-The reference point is a per-record producer; here a whole table is checked
+A producer client handles one record at a time; here a whole table is checked
 with column predicates, encoded with column expressions and appended in one
 write, so a failed job adds nothing to a topic folder.
 """

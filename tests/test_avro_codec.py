@@ -38,6 +38,7 @@ def test_decode_matches_golden_bytes(spark):
 
 
 def test_decode_bad_payloads_give_nulls(spark):
+    # Corrupt payloads made up for the test.
     good = GOLDEN[0][4]
     cases = [None, "", good[:-4], "FF" * 11, "0001", "00" + "01"]  # null, empty, truncated, long varint, short
     cases += [good + "FFFF"]  # trailing bytes are ignored
@@ -49,6 +50,7 @@ def test_decode_bad_payloads_give_nulls(spark):
 
 
 def test_negative_string_length_is_null(spark):
+    # A corrupt payload made up for the test.
     # sensor_id 1, then a string length of -1 (zigzag 01)
     df = spark.createDataFrame([(bytes.fromhex("0201"),)], "p binary")
     r = avro_fn.decode_avro(df, "p", SCHEMA, "e").select("e.*").first()

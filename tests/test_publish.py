@@ -32,6 +32,7 @@ def test_unknown_format_is_refused_before_work():
 
 
 def test_violations_without_reject_sink_fail(spark):
+    # A record made up for the test; its id breaks the JSON contract.
     recs = spark.createDataFrame([(0, "vibration", 1.0, 5)], "sensor_id bigint, sensor_type string, sensor_reading double, event_timestamp bigint")
     with pytest.raises(pub.ContractViolation):
         pub.publish(spark, recs, "json", "readings_json", work_dir(spark, "t_pub"))

@@ -58,6 +58,7 @@ def test_streamed_windows_equal_batch(spark, folder, job, batch):
 
 
 def test_sessions_split_on_gaps_over_thirty_minutes(spark):
+    # Readings made up for the test: gaps of exactly 30 minutes and of 30 minutes and 1 ms.
     rows = [(1, "2024-03-01 00:00:00"), (1, "2024-03-01 00:30:00"), (1, "2024-03-01 01:00:00.001"), (2, "2024-03-01 00:00:00")]
     df = spark.createDataFrame(rows, "sensor_id int, t string").select("sensor_id", F.col("t").cast("timestamp").alias("event_timestamp"))
     out = sorted((r.sensor_id, str(r.session_start), r.readings) for r in windows.sensor_sessions(df).collect())
