@@ -16,18 +16,30 @@ from eventframes.functions.time import is_finite
 def reading() -> Column:
     return F.col("sensor_reading")
 LABELS = ("temperature", "vibration")
+# Readings as large as the double range square to infinity; features use
+# quantiles instead of moments, and spreads are clipped to this bound.
+SPREAD_CAP = 1e9
+
+
+def _spread(q: Column) -> Column:
+    """Interquartile range from a [p25, p75] quantile pair, clipped."""
+    return F.least(F.greatest(q[1] - q[0], F.lit(0.0)), F.lit(SPREAD_CAP))
+
+
+def _signed_log(c: Column) -> Column:
+    return F.signum(c) * F.log1p(F.least(F.abs(c), F.lit(1e300)))
 
 
 def sensor_features(records: DataFrame, min_readings: int = 5) -> DataFrame:
-    """Per sensor: count, median, mean and spread of finite readings, and
-    its most frequent usable label (ties to the smaller text)."""
+    """Per sensor: count, median and interquartile range of finite readings,
+    and its most frequent usable label (ties to the smaller text)."""
     r = records.filter(F.col("sensor_id").isNotNull())
     feats = r.filter(is_finite(reading())).groupBy("sensor_id").agg(
         F.count(F.lit(1)).alias("n"),
-        F.percentile_approx(reading(), 0.5, 1000).alias("median"),
-        F.avg(reading()).alias("mean"),
-        F.coalesce(F.stddev_pop(reading()), F.lit(0.0)).alias("sd"),
-    ).filter(F.col("n") >= min_readings)
+        F.percentile_approx(reading(), [0.25, 0.5, 0.75], 1000).alias("q"),
+    ).filter(F.col("n") >= min_readings).select(
+        "sensor_id", "n", F.col("q")[1].alias("median"), _spread(F.array(F.col("q")[0], F.col("q")[2])).alias("iqr")
+    )
     lab = r.select("sensor_id", normalize_type("sensor_type").alias("label")).filter(F.col("label").isin(*LABELS))
     counts = lab.groupBy("sensor_id", "label").agg(F.count(F.lit(1)).alias("c"))
     top = counts.groupBy("sensor_id").agg(F.min(F.struct((-F.col("c")).alias("nc"), "label")).alias("t"))
@@ -44,7 +56,7 @@ def infer_sensor_types(records: DataFrame, folds: int = 5, seed: int = 7) -> Dat
     f = f.withColumn("y", F.when(F.col("labelled") == LABELS[1], 1.0).when(F.col("labelled") == LABELS[0], 0.0))
     # Log of the level keeps spikes from dominating; the spread helps split
     # sensors whose level sits between the two populations.
-    f = f.withColumn("level", F.signum("median") * F.log1p(F.abs("median"))).withColumn("spread", F.log1p("sd"))
+    f = f.withColumn("level", _signed_log(F.col("median"))).withColumn("spread", F.log1p("iqr"))
     vec = VectorAssembler(inputCols=["level", "spread"], outputCol="features")
     data = vec.transform(f)
     parts = []
@@ -62,31 +74,43 @@ def infer_sensor_types(records: DataFrame, folds: int = 5, seed: int = 7) -> Dat
     )
 
 
-def mixture_fit(spark: SparkSession, readings: DataFrame, seed: int = 11) -> DataFrame:
-    """A two-component Gaussian mixture over all finite readings: weight,
-    mean and standard deviation of each component, lower mean first."""
-    data = VectorAssembler(inputCols=["sensor_reading"], outputCol="features").transform(readings.filter(is_finite(reading())))
+def mixture_fit(spark: SparkSession, readings: DataFrame, seed: int = 11, trim: float = 0.005) -> DataFrame:
+    """A two-component Gaussian mixture over the finite readings: weight,
+    mean and standard deviation of each component, lower mean first.
+
+    Rare spikes would otherwise take a component of their own, so the fit
+    uses the readings between the ``trim`` and ``1 - trim`` quantiles;
+    ``readings`` reports how many were used and ``trimmed`` how many were
+    left out."""
+    finite = readings.filter(is_finite(reading())).select("sensor_reading")
+    lo, hi = finite.agg(F.percentile_approx("sensor_reading", [trim, 1 - trim], 10_000)).first()[0]
+    inside = finite.filter(reading().between(lo, hi))
+    data = VectorAssembler(inputCols=["sensor_reading"], outputCol="features").transform(inside)
     model = GaussianMixture(k=2, seed=seed, maxIter=200, tol=1e-6).fit(data)
     # Two components of one dimension: these few numbers are the model.
     rows = [(float(w), float(g.mean[0]), float(g.cov.toArray()[0][0]) ** 0.5) for w, g in zip(model.weights, model.gaussians)]
     rows.sort(key=lambda t: t[1])
-    n = readings.filter(is_finite(reading())).count()
+    counts = finite.agg(F.count(F.lit(1)).alias("all"), F.count(F.when(reading().between(lo, hi), 1)).alias("used")).first()
     return spark.createDataFrame(
-        [(i, w, m, s, n) for i, (w, m, s) in enumerate(rows)],
-        "component int, weight double, mean double, sd double, readings bigint",
+        [(i, w, m, sd, counts["used"], counts["all"] - counts["used"]) for i, (w, m, sd) in enumerate(rows)],
+        "component int, weight double, mean double, sd double, readings bigint, trimmed bigint",
     )
 
 
 def profile_clusters(readings: DataFrame, k: int = 3, seed: int = 5) -> DataFrame:
-    """Cluster sensors by level (median), spread (standard deviation) and
-    rate (readings per active hour) with k-means on standardized features."""
+    """Cluster sensors by level (log of the median), spread (log of the
+    interquartile range) and rate (readings per active hour) with k-means on
+    standardized features."""
     r = readings.filter(F.col("sensor_id").isNotNull() & F.col("event_timestamp").isNotNull() & is_finite(reading()))
     prof = r.groupBy("sensor_id").agg(
-        F.percentile_approx(reading(), 0.5, 1000).alias("level"),
-        F.coalesce(F.stddev_pop(reading()), F.lit(0.0)).alias("spread"),
+        F.percentile_approx(reading(), [0.25, 0.5, 0.75], 1000).alias("q"),
         F.count(F.lit(1)).alias("readings"),
         F.count_distinct(F.date_trunc("hour", "event_timestamp")).alias("hours"),
-    ).withColumn("rate", F.col("readings") / F.col("hours"))
+    ).select(
+        "sensor_id", _signed_log(F.col("q")[1]).alias("level"),
+        F.log1p(_spread(F.array(F.col("q")[0], F.col("q")[2]))).alias("spread"),
+        "readings", (F.col("readings") / F.col("hours")).alias("rate"),
+    )
     vec = VectorAssembler(inputCols=["level", "spread", "rate"], outputCol="raw").transform(prof)
     scaled = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True).fit(vec).transform(vec)
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(scaled)
