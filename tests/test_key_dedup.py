@@ -27,3 +27,34 @@ def test_state_drops_copies_within_horizon_only(spark):
     later = _rows(spark, [("a", 1, 1, 9), ("b", 1, 2, 11)])
     kept, _ = dedup_batch(later, state, 600_000)
     assert [r.key.decode() for r in kept.collect()] == ["b"]
+
+
+def test_job_over_the_log(spark, data_root):
+    import os
+    from collections import defaultdict
+
+    from eventframes.jobs import stream_jobs
+    from eventframes.sources import tables
+
+    folder = os.path.join(data_root, "odd")
+    log = {(r.topic, r.partition, r.offset): r for r in tables.load(spark, folder, "topic_messages").collect()}
+    kept = stream_jobs.streaming_key_dedup(spark, folder).collect()
+    positions = [(r.topic, r.partition, r.offset) for r in kept]
+    assert len(positions) == len(set(positions))
+    by_key = defaultdict(list)
+    for k, r in log.items():
+        if r.key is not None:
+            by_key[(r.topic, bytes(r.key))].append(r)
+    kept_by_key = defaultdict(list)
+    for r in kept:
+        if r.key is None:
+            continue
+        kept_by_key[(r.topic, bytes(r.key))].append(r)
+    for key, rows in by_key.items():
+        first = min(rows, key=lambda r: (r.partition, r.offset))
+        ks = kept_by_key[key]
+        assert any((r.partition, r.offset) == (first.partition, first.offset) for r in ks), key
+        times = sorted(r.timestamp for r in ks)
+        assert all((b - a).total_seconds() > 600 for a, b in zip(times, times[1:])), key
+    nulls = {k for k, r in log.items() if r.key is None}
+    assert nulls == {(r.topic, r.partition, r.offset) for r in kept if r.key is None}
