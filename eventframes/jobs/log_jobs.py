@@ -195,3 +195,31 @@ WITH b AS (
 SELECT m.* FROM topic_messages m JOIN b USING ("partition")
 WHERE m.topic = 'readings_json' AND b.s IS NOT NULL AND m."offset" >= b.s AND (b.e IS NULL OR m."offset" < b.e)
 """
+
+TOPIC_SCAN_SQL = """
+SELECT key, value, topic, "partition", "offset", "timestamp", "timestampType"
+FROM topic_messages WHERE topic = 'readings_json'
+"""
+
+APPEND_SINK_SQL = """
+SELECT key, value, topic, "partition", "offset", "timestamp", "timestampType" FROM topic_messages
+"""
+
+TOPIC_PUBLISH_SQL = """
+SELECT topic, key, value FROM topic_messages
+"""
+
+SCHEMA_LOOKUP_SQL = """
+WITH s AS (
+  SELECT topic, "partition", "offset",
+    CASE WHEN value IS NULL THEN 'tombstone'
+         WHEN octet_length(value) < 5 OR substr(hex(value), 1, 2) <> '00' THEN 'bad_frame' END AS fs,
+    CASE WHEN value IS NOT NULL AND octet_length(value) >= 5 AND substr(hex(value), 1, 2) = '00'
+         THEN ('0x' || substr(hex(value), 3, 8))::BIGINT END AS schema_id
+  FROM topic_messages)
+SELECT s.topic, s."partition", s."offset", s.schema_id,
+  CASE WHEN fs IS NOT NULL THEN fs WHEN r.schema_id IS NULL THEN 'unknown'
+       WHEN r.deleted THEN 'deleted' ELSE 'registered' END AS status,
+  r.subject, r.schema_type
+FROM s LEFT JOIN registry_schemas r ON s.schema_id = r.schema_id
+"""

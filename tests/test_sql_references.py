@@ -16,6 +16,10 @@ CASES = [
     (log_jobs.message_dedup, log_jobs.MESSAGE_DEDUP_SQL),
     (log_jobs.topic_offset_range_read, log_jobs.OFFSET_RANGE_SQL),
     (log_jobs.topic_time_range_read, log_jobs.TIME_RANGE_SQL),
+    (log_jobs.topic_stream_scan, log_jobs.TOPIC_SCAN_SQL),
+    (log_jobs.stream_append_sink, log_jobs.APPEND_SINK_SQL),
+    (log_jobs.topic_publish, log_jobs.TOPIC_PUBLISH_SQL),
+    (log_jobs.message_schema_lookup, log_jobs.SCHEMA_LOOKUP_SQL),
     (reading_jobs.sensor_type_vocabulary, reading_jobs.VOCABULARY_SQL),
     (reading_jobs.type_conflict_report, reading_jobs.TYPE_CONFLICT_SQL),
     (reading_jobs.event_time_collisions, reading_jobs.TIME_COLLISIONS_SQL),
