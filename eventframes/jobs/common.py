@@ -26,9 +26,26 @@ def log_source(data_dir: str) -> TopicSource:
     return TopicSource.parquet_file(data_dir, f"{LOG_TABLE}.parquet")
 
 
-def read_log(spark: SparkSession, data_dir: str, topics=None, stream: bool = False) -> DataFrame:
+def spread(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Give CPU-heavy work at least one task per core.
+
+    When a batch scan yields fewer partitions than the session's default
+    parallelism (a few large row groups), rows are dealt round-robin to that
+    many partitions, as Kafka's ``minPartitions`` option does for a topic.
+    A large input already has more partitions than cores and is left as it
+    is."""
+    want = spark.sparkContext.defaultParallelism
+    return df.repartition(want) if df.rdd.getNumPartitions() < want else df
+
+
+def read_log(spark: SparkSession, data_dir: str, topics=None, stream: bool = False, decode: bool = False) -> DataFrame:
+    """The message log, optionally only some topics.  ``decode`` marks a
+    batch read whose messages are decoded before any shuffle, which is then
+    spread over the cores (see :func:`spread`); where a deduplication
+    shuffle comes first, it spreads the rows already."""
     prepare(spark)
-    return read_topic(spark, log_source(data_dir), topics, stream=stream)
+    df = read_topic(spark, log_source(data_dir), topics, stream=stream)
+    return spread(spark, df) if decode and not stream else df
 
 
 def stream_to_parquet(spark: SparkSession, df: DataFrame, name: str, partition_by=None) -> DataFrame:

@@ -142,7 +142,7 @@ def dead_letter_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exactly-once readings as a lazy plan, for the reports built on them."""
-    return exactly_once(read_log(spark, data_dir), table(spark, data_dir, "send_log"))
+    return exactly_once(read_log(spark, data_dir, decode=True), table(spark, data_dir, "send_log"))
 
 
 def readings_exactly_once(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,7 +42,7 @@ def top_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_heavy_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sensors with at least 1% of the messages of both topics."""
-    log = read_log(spark, data_dir)
+    log = read_log(spark, data_dir, decode=True)
     decoded = decode_all(log).select("topic", "partition", "offset", F.col("event.sensor_id").alias("sensor_id"))
     return ops.heavy_sensors(distinct_messages(decoded))
 
