@@ -62,7 +62,11 @@ def stats_by_type(readings: DataFrame) -> DataFrame:
 
 def histogram(readings: DataFrame, width: float = 5.0) -> DataFrame:
     r = readings.filter(is_finite(reading()))
-    bin_start = (F.floor(reading() / width) * width).cast("double")
+    q = reading() / width
+    # floor() returns a bigint, which saturates for huge readings; doubles of
+    # magnitude 2^52 or more are whole numbers already.
+    whole = F.when(F.abs(q) >= float(2**52), q).otherwise(F.floor(q).cast("double"))
+    bin_start = whole * width
     return r.groupBy(normalize_type("sensor_type").alias("type"), bin_start.alias("bin_start")).agg(
         F.count(F.lit(1)).alias("readings")
     )
