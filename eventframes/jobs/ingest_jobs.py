@@ -71,7 +71,10 @@ def backfill_then_follow(spark: SparkSession, data_dir: str, topic: str = JSON_T
 
     Both runs write into one sink, each run into its own ``run=`` folder,
     so a replayed micro-batch overwrites its own output rather than adding
-    to it."""
+    to it.  On Kafka the recorded ends become the stream's
+    ``startingOffsets`` (see :func:`sources.topics.starting_offsets`); a
+    topic folder has no offsets index, so the stream filters on the ends
+    instead."""
     prepare(spark)
     fmt = "json" if topic == JSON_TOPIC else "avro"
     run = work_dir(spark, "backfill_follow")

@@ -72,6 +72,21 @@ def read_topic(
     return df
 
 
+def starting_offsets(ends: DataFrame) -> str:
+    """Kafka ``startingOffsets`` JSON that resumes after recorded end offsets.
+
+    ``ends`` holds ``topic, partition, end_offset`` (the last offset already
+    processed), one row per topic partition; it is collected, which is
+    bounded by the partition count.  Partitions missing from ``ends`` start
+    from the earliest offset (-2)."""
+    import json
+
+    spec: dict[str, dict[str, int]] = {}
+    for row in ends.select("topic", "partition", "end_offset").collect():
+        spec.setdefault(row["topic"], {})[str(row["partition"])] = int(row["end_offset"]) + 1
+    return json.dumps(spec, sort_keys=True)
+
+
 def offset_slice(df: DataFrame, start_offset: int, end_offset: int) -> DataFrame:
     """Rows whose offset lies in ``[start_offset, end_offset)`` in every
     partition; a filter on a stored column, so Parquet pushes it down."""

@@ -59,3 +59,12 @@ def test_publish_round_trip(spark, data_root, fmt):
         got = [(r.sensor_id, r.sensor_type, r.sensor_reading) for r in back.collect()]
         want = [(r.sensor_id, r.sensor_type, f32(r.sensor_reading)) for r in passing]
     assert sorted(map(key, got), key=repr) == sorted(map(key, want), key=repr)
+
+
+def test_starting_offsets_resume_after_recorded_ends(spark):
+    import json
+
+    from eventframes.sources.topics import starting_offsets
+
+    ends = spark.createDataFrame([("t", 0, 41), ("t", 3, 7), ("u", 1, 0)], "topic string, partition int, end_offset bigint")
+    assert json.loads(starting_offsets(ends)) == {"t": {"0": 42, "3": 8}, "u": {"1": 1}}
