@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from eventframes.functions.frames import frame_schema_id, is_framed
 from eventframes.model import ENVELOPE_COLUMNS
 from eventframes.operators.sequence import block_bucket, previous_in_order
+from eventframes.sizing import small_side
 
 POSITION = ["topic", "partition", "offset"]
 
@@ -158,8 +159,7 @@ def tag_schema(log: DataFrame, registry: DataFrame, max_registry_rows: int = 100
     reg = registry.select(
         F.col("schema_id").cast("bigint").alias("schema_id"), "subject", "schema_type", F.col("deleted").alias("_deleted")
     )
-    if reg.count() <= max_registry_rows:
-        reg = F.broadcast(reg)
+    reg = small_side(reg, max_registry_rows)
     tagged = log.select("topic", "partition", "offset", frame_status().alias("_fs"), frame_schema_id("value").alias("schema_id"))
     j = tagged.join(reg, "schema_id", "left")
     return j.select(

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from eventframes.functions.text import code_points, normalize_type
 from eventframes.functions.time import is_finite
 from eventframes.operators.sequence import day_bucket, previous_in_order
+from eventframes.sizing import small_side
 
 def reading() -> Column:
     return F.col("sensor_reading")
@@ -169,12 +170,6 @@ def time_collisions(records: DataFrame) -> DataFrame:
     return g.filter(F.col("readings") > 1)
 
 
-def small_table(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
-    """Broadcast ``df`` when its row count is within ``max_rows``; beyond it
-    the join falls back to a shuffle."""
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
 def type_model(readings: DataFrame) -> DataFrame:
     """Mean and population standard deviation of finite readings per type."""
     r = readings.filter(is_finite(reading()) & F.col("sensor_type").isNotNull())
@@ -183,7 +178,7 @@ def type_model(readings: DataFrame) -> DataFrame:
 
 def zscore_anomalies(readings: DataFrame, model: DataFrame, k: float = 4.0) -> DataFrame:
     r = readings.filter(is_finite(reading()) & F.col("sensor_type").isNotNull()).withColumn("type", normalize_type("sensor_type"))
-    j = r.join(small_table(model), "type")
+    j = r.join(small_side(model), "type")
     z = (reading() - F.col("mean")) / F.col("sd")
     return j.filter((F.col("sd") > 0) & (F.abs(reading() - F.col("mean")) > k * F.col("sd"))).select(
         "topic", "key", "sensor_id", "type", "sensor_reading", "mean", "sd", z.alias("z")

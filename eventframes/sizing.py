@@ -1,0 +1,13 @@
+"""Join sizing: broadcast a side only after its size has been checked."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def small_side(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
+    """``df`` marked for broadcast when its row count is within ``max_rows``;
+    beyond it the join falls back to a shuffle (and AQE may still broadcast
+    it from runtime sizes)."""
+    return F.broadcast(df) if df.count() <= max_rows else df

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from eventframes.functions.frames import frame_schema_id, payload_text, strip_frame
 from eventframes.model import ENVELOPE_COLUMNS, ENVELOPE_SCHEMA
+from eventframes.sizing import small_side
 
 
 @dataclass(frozen=True)
@@ -109,9 +110,9 @@ def time_slice(df: DataFrame, t_start, t_end) -> DataFrame:
         F.min(F.when(ts >= start_t, F.col("offset"))).alias("_start"),
         F.min(F.when(ts >= end_t, F.col("offset"))).alias("_end"),
     ).filter(F.col("_start").isNotNull())
-    # One row per topic partition: bounded by the partition count, never by
-    # the number of messages, so broadcasting it is safe.
-    joined = df.join(F.broadcast(bounds), ["topic", "partition"])
+    # One row per topic partition, bounded by the partition count rather
+    # than the number of messages; broadcast after checking that bound.
+    joined = df.join(small_side(bounds), ["topic", "partition"])
     keep = (F.col("offset") >= F.col("_start")) & (F.col("_end").isNull() | (F.col("offset") < F.col("_end")))
     return joined.filter(keep).select(*ENVELOPE_COLUMNS)
 

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventframes.model import ENVELOPE_COLUMNS, ENVELOPE_SCHEMA
-from eventframes.streaming.merge import version_path
 from eventframes.streaming.sinks import run_to_end
 
 STATE_SCHEMA = T.StructType([
@@ -24,6 +23,11 @@ STATE_SCHEMA = T.StructType([
 ])
 
 
+def version_path(root: str, batch_id: int) -> str:
+    """Folder of the key state as it stands after batch ``batch_id``."""
+    return f"{root}/v{batch_id:012d}"
+
+
 def dedup_batch(batch: DataFrame, state: DataFrame, horizon_ms: int) -> tuple[DataFrame, DataFrame]:
     """One micro-batch: ``(kept messages, new key state)``."""
     rows = batch.dropDuplicates(["topic", "partition", "offset"])

@@ -67,14 +67,14 @@ def test_sessions_split_on_gaps_over_thirty_minutes(spark):
 
 def test_merged_tables_equal_one_aggregate(spark, folder):
     r = ingest_jobs.readings(spark, folder)
-    latest = stream_jobs.latest_reading_per_sensor(spark, folder, **SMALL_BATCHES)
-    want = stream_jobs._latest(spark.createDataFrame([], stream_jobs.LATEST_SCHEMA), r)
+    latest = stream_jobs.latest_reading_per_sensor(spark, folder, compact_every=2, **SMALL_BATCHES)
+    want = stream_jobs._latest_prepare(r)
     assert_same(latest.collect(), want.collect())
-    rollup = stream_jobs.hourly_rollup_merge(spark, folder, **SMALL_BATCHES)
-    want = stream_jobs._rollup(spark.createDataFrame([], stream_jobs.ROLLUP_SCHEMA), r)
+    rollup = stream_jobs.hourly_rollup_merge(spark, folder, compact_every=2, **SMALL_BATCHES)
+    want = stream_jobs._rollup_prepare(r)
     assert_same(rollup.collect(), want.collect())
-    catalog = stream_jobs.sensor_catalog_upsert(spark, folder, **SMALL_BATCHES)
-    want = stream_jobs._catalog(spark.createDataFrame([], stream_jobs.CATALOG_SCHEMA), r)
+    catalog = stream_jobs.sensor_catalog_upsert(spark, folder, compact_every=4, **SMALL_BATCHES)
+    want = stream_jobs._catalog_prepare(r)
     assert_same(catalog.collect(), want.collect())
 
 
