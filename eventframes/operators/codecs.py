@@ -37,6 +37,41 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def pack_record(df: DataFrame, event_type: EventType, out: str = "record") -> DataFrame:
+    """Gather the event type's declared fields, in schema order, into one
+    struct column ``out``."""
+    return df.withColumn(out, F.struct(*[F.col(n) for n in event_type.field_names]))
+
+
+def with_stamp(df: DataFrame, field: str = "event_timestamp", clock: str | None = None) -> DataFrame:
+    """Stamp rows with their creation time in whole epoch milliseconds: the
+    query's current time (one value per batch), or the ``clock`` column."""
+    from eventframes.functions.time import stamp
+
+    return df.withColumn(field, stamp(clock))
+
+
+def with_key(df: DataFrame, from_cols: list[str] | None = None, out: str = "key_text") -> DataFrame:
+    """Give each row a UUID-shaped key: fresh per row, or derived from
+    ``from_cols`` so that a resent record keeps its key."""
+    from eventframes.functions.keys import random_key, stable_key
+
+    return df.withColumn(out, stable_key(*from_cols) if from_cols else random_key())
+
+
+def native_avro_available(spark) -> bool:
+    """Whether Spark's own Avro functions can run in this session (they need
+    the spark-avro package on the classpath).  Checked by analyzing a tiny
+    plan, since importing the Python functions succeeds either way."""
+    try:
+        from pyspark.sql.avro.functions import from_avro
+
+        spark.range(1).select(from_avro(F.lit(b"").cast("binary"), '{"type": "string"}')).schema
+        return True
+    except Exception:
+        return False
+
+
 # ------------------------------------------------------------------ JSON
 
 

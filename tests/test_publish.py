@@ -68,3 +68,17 @@ def test_starting_offsets_resume_after_recorded_ends(spark):
 
     ends = spark.createDataFrame([("t", 0, 41), ("t", 3, 7), ("u", 1, 0)], "topic string, partition int, end_offset bigint")
     assert json.loads(starting_offsets(ends)) == {"t": {"0": 42, "3": 8}, "u": {"1": 1}}
+
+
+def test_record_helpers(spark):
+    from eventframes.operators.codecs import native_avro_available, pack_record, with_key, with_stamp
+
+    df = spark.createDataFrame([(1, "vibration", 2.0, 5, 10)], "sensor_id int, sensor_type string, sensor_reading double, event_timestamp bigint, reading_id bigint")
+    packed = pack_record(df, SENSOR_READING)
+    assert packed.select("record.*").columns == SENSOR_READING.field_names
+    k1 = with_key(df, ["reading_id"]).first().key_text
+    k2 = with_key(df, ["reading_id"]).first().key_text
+    assert k1 == k2 and len(k1) == 36
+    stamped = with_stamp(df.drop("event_timestamp")).first().event_timestamp
+    assert stamped > 1_700_000_000_000
+    assert native_avro_available(spark) in (True, False)
