@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -50,13 +50,9 @@ def number_text(c: Column) -> Column:
     )
 
 
-def decode_json(text, schema: T.StructType) -> Column:
-    """Read a JSON object against a declared reader schema (D1).
-
-    String fields receive a field's text whatever its JSON type: a number
-    gives text that reads back to the same number, true and false their
-    words.  Bad text gives null fields; nothing fails the job."""
-    obj = parse_single_object(text, schema)
+def text_fields(obj: Column, schema: T.StructType) -> Column:
+    """The fields of a parsed object, with non-finite numbers read as text
+    given back as ``NaN``, ``Infinity`` and ``-Infinity``."""
     fields = []
     for f in schema.fields:
         c = obj[f.name]
@@ -66,6 +62,19 @@ def decode_json(text, schema: T.StructType) -> Column:
     return F.struct(*fields)
 
 
+def decode_json(df: DataFrame, text, schema: T.StructType, out: str) -> DataFrame:
+    """Add struct ``out``: a JSON object read against a declared reader schema.
+
+    String fields receive a field's text whatever its JSON type: a number
+    gives text that reads back to the same number, true and false their
+    words.  Bad text gives null fields; nothing fails the job.  The text is
+    parsed once, in a projection of its own, before the fields are read."""
+    tmp = f"_jd_{out}"
+    keep = [F.col(f"`{c}`") for c in df.columns]
+    parsed = df.select(*keep, parse_single_object(text, schema).alias(tmp))
+    return parsed.select(*keep, text_fields(F.col(tmp), schema).alias(out))
+
+
 def text_to_int(c: Column) -> Column:
     """An integer literal within int range, else null."""
     return F.when(c.rlike(INTEGER_TEXT), c.try_cast("int"))

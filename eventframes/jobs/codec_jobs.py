@@ -31,9 +31,9 @@ RECORD_FIELDS = ["sensor_id", "sensor_type", "sensor_reading", "event_timestamp"
 
 def json_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """JSON payloads of the JSON topic read as text fields."""
-    log = read_log(spark, data_dir, JSON_TOPIC)
-    e = json_text_fields(payload_text(strip_frame("value")), JSON_TEXT_READER)
-    return log.select("partition", "offset", e.alias("e")).select("partition", "offset", "e.*")
+    log = read_log(spark, data_dir, JSON_TOPIC).select("partition", "offset", "value")
+    d = json_text_fields(log, payload_text(strip_frame("value")), JSON_TEXT_READER, "e")
+    return d.select("partition", "offset", "e.*")
 
 
 def avro_decode(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ and the JSON contract a record must meet before it is sent.
 from __future__ import annotations
 
 import json
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import types as T
 
@@ -75,7 +75,6 @@ class EventType:
     avro_key_schema: str
     json_contract: str
     time_field: str | None = None
-    extra: dict = field(default_factory=dict)
 
     @property
     def field_names(self) -> list[str]:

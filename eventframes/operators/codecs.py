@@ -15,7 +15,8 @@ from pyspark.sql import types as T
 from eventframes.functions import avro as avro_fn
 from eventframes.functions.frames import add_frame, payload_text, strip_frame
 from eventframes.functions.json import decode_json, encode_json, number_text, parse_single_object, text_to_double, text_to_int
-from eventframes.functions.time import event_time
+from eventframes.functions.keys import random_key, stable_key
+from eventframes.functions.time import event_time, stamp
 from eventframes.model import AvroField, EventType
 
 _counter = itertools.count()
@@ -46,16 +47,12 @@ def pack_record(df: DataFrame, event_type: EventType, out: str = "record") -> Da
 def with_stamp(df: DataFrame, field: str = "event_timestamp", clock: str | None = None) -> DataFrame:
     """Stamp rows with their creation time in whole epoch milliseconds: the
     query's current time (one value per batch), or the ``clock`` column."""
-    from eventframes.functions.time import stamp
-
     return df.withColumn(field, stamp(clock))
 
 
 def with_key(df: DataFrame, from_cols: list[str] | None = None, out: str = "key_text") -> DataFrame:
     """Give each row a UUID-shaped key: fresh per row, or derived from
     ``from_cols`` so that a resent record keeps its key."""
-    from eventframes.functions.keys import random_key, stable_key
-
     return df.withColumn(out, stable_key(*from_cols) if from_cols else random_key())
 
 
@@ -86,9 +83,9 @@ def json_reader_schema(event_type: EventType) -> T.StructType:
     return T.StructType(fields)
 
 
-def json_text_fields(text, schema: T.StructType) -> Column:
-    """D1: the struct of a JSON object read under a text reader schema."""
-    return decode_json(text, schema)
+def json_text_fields(df: DataFrame, text, schema: T.StructType, out: str) -> DataFrame:
+    """Add struct ``out``: a JSON object read under a text reader schema."""
+    return decode_json(df, text, schema, out)
 
 
 def json_fields_typed(obj: Column, event_type: EventType) -> Column:

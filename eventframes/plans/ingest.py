@@ -19,7 +19,7 @@ READING_FORMATS = {JSON_TOPIC: "json", AVRO_TOPIC: "avro"}
 
 
 def flatten(df: DataFrame, struct_col: str, keep_struct: bool = False) -> DataFrame:
-    """Lift a struct's fields to top-level columns (P3)."""
+    """Lift a struct's fields to top-level columns, optionally keeping the struct."""
     others = [F.col(f"`{c}`") for c in df.columns if c != struct_col]
     kept = [F.col(struct_col)] if keep_struct else []
     return df.select(*others, *kept, f"{struct_col}.*")
