@@ -9,6 +9,8 @@ task.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -91,21 +93,29 @@ def top_sensors(readings: DataFrame, n: int = 10) -> DataFrame:
                       (F.col("readings") / F.lit(total)).alias("share"))
 
 
-def heavy_sensors(sensor_ids: DataFrame, min_share: float = 0.01) -> DataFrame:
-    """Sensors sending at least ``min_share`` of all messages.
-
-    The counts come from a hash aggregate with map-side combining, whose
-    memory per task is bounded by the sensors in that task and which spills
-    when it must; the counts are exact, which meets any error bound.  The
-    total is summed from the kept counts."""
-    counts = (
-        sensor_ids.filter(F.col("sensor_id").isNotNull())
-        .groupBy("sensor_id").agg(F.count(F.lit(1)).alias("estimate"))
-        .persist()
+def heavy_sensors(sensor_ids: DataFrame, report_share: float = 0.01, ignore_share: float = 0.005,
+                  tracked: int = 10_000) -> DataFrame:
+    """Sensors sending at least ``report_share`` of all messages, with
+    approximate counts, in one aggregation of bounded memory.
+
+    A frequent-items sketch (``approx_top_k``) tracking at most ``tracked``
+    items is built per partition and merged; its count error is about
+    N / (0.75 * tracked), far below the gap between ``ignore_share`` and
+    ``report_share``.  Candidates are the top ``1 / ignore_share`` items,
+    and a sensor is reported when its estimate passes the midpoint of the
+    two shares.  N comes from the same aggregation."""
+    k = int(math.ceil(1 / ignore_share))
+    s = sensor_ids.filter(F.col("sensor_id").isNotNull())
+    agg = s.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.expr(f"approx_top_k(sensor_id, {k}, {tracked})").alias("top"),
+    )
+    items = agg.select("n", F.explode("top").alias("t")).select(
+        F.col("t.item").cast("int").alias("sensor_id"), F.col("t.count").cast("bigint").alias("estimate"), "n"
     )
-    n = counts.agg(F.sum("estimate")).first()[0] or 0
-    return counts.filter(F.col("estimate") >= F.lit(min_share * n)).select(
-        "sensor_id", "estimate", (F.col("estimate") / F.lit(n if n else None)).alias("share")
+    cut = (report_share + ignore_share) / 2
+    return items.filter(F.col("estimate") >= F.col("n") * cut).select(
+        "sensor_id", "estimate", (F.col("estimate") / F.col("n")).alias("share")
     )
 
 
