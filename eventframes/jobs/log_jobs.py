@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventframes.functions.frames import frame_magic, frame_schema_id, is_framed, strip_frame
 from eventframes.jobs.common import prepare, read_log, stream_to_parquet, table
-from eventframes.model import ENVELOPE_COLUMNS, JSON_TOPIC
+from eventframes.model import ENVELOPE_COLUMNS, JSON_TOPIC, SENSOR_READING
 from eventframes.operators import log_reports
 from eventframes.session import work_dir
 from eventframes.sources.topics import dump_topic, offset_slice, read_written_topic, time_slice, write_topic
@@ -88,6 +88,14 @@ def registry_subjects(spark: SparkSession, data_dir: str) -> DataFrame:
     return log_reports.live_subjects(table(spark, data_dir, "registry_schemas"))
 
 
+def payload_field_census(spark: SparkSession, data_dir: str, topic: str = JSON_TOPIC) -> DataFrame:
+    """Field names found in a JSON topic's payloads against the names the
+    reading contract declares, to spot producers adding, renaming or
+    re-casing fields."""
+    declared = list(SENSOR_READING.contract().get("properties", {}))
+    return log_reports.payload_field_census(read_log(spark, data_dir, topic), declared)
+
+
 def message_schema_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tag each message of a stream with the subject its header names."""
     stream = read_log(spark, data_dir, stream=True)

@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventframes.functions.frames import frame_schema_id, is_framed
+from eventframes.functions.frames import frame_schema_id, is_framed, payload_text, strip_frame
+from eventframes.functions.json import LENIENT_OPTIONS
 from eventframes.model import ENVELOPE_COLUMNS
 from eventframes.operators.sequence import block_bucket, previous_in_order
 from eventframes.sizing import small_side
@@ -166,3 +167,27 @@ def tag_schema(log: DataFrame, registry: DataFrame, max_registry_rows: int = 100
         "topic", "partition", "offset", "schema_id", _registry_status(F.col("_deleted")).alias("status"),
         "subject", "schema_type",
     )
+
+
+def payload_field_census(log: DataFrame, declared: list[str]) -> DataFrame:
+    """Top-level field names of JSON payloads, with how many distinct
+    messages carry each, their time span, whether the contract declares the
+    name, and whether it only differs from a declared name by case.
+
+    Payloads are read as one JSON object of any values; unreadable payloads
+    carry no names.  A message counts once per name however often the name
+    repeats in it."""
+    msgs = distinct_messages(log.select("topic", "partition", "offset", "timestamp", "value"))
+    obj = F.from_json(payload_text(strip_frame("value")), "map<string,string>", LENIENT_OPTIONS)
+    names = msgs.select("timestamp", F.array_distinct(F.map_keys(obj)).alias("names"))
+    total = msgs.count()
+    lowered = [d.lower() for d in declared]
+    per = names.select("timestamp", F.explode("names").alias("field")).groupBy("field").agg(
+        F.count(F.lit(1)).alias("messages"), F.min("timestamp").alias("first_timestamp"), F.max("timestamp").alias("last_timestamp")
+    )
+    return per.select(
+        "field", "messages", (F.col("messages") / F.lit(total if total else None)).alias("share"),
+        F.col("field").isin(*declared).alias("declared"),
+        (~F.col("field").isin(*declared) & F.lower("field").isin(*lowered)).alias("case_mismatch"),
+        "first_timestamp", "last_timestamp",
+    )

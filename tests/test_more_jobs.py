@@ -165,3 +165,28 @@ def test_publish_reconciliation(spark, folder):
         assert g.content_match == (match[key] if c else None), key
     never = set(recs) - {r.reading_id for r in sent}
     assert {k[0] for k in got if k[1] is None} == never
+
+
+def test_payload_field_census(spark, folder):
+    import json
+
+    from eventframes.jobs import log_jobs
+
+    msgs = {}
+    for r in tables.load(spark, folder, "topic_messages").filter("topic = 'readings_json'").collect():
+        msgs[(r.partition, r.offset)] = r
+    seen = defaultdict(list)
+    for r in msgs.values():
+        if r.value is None or len(r.value) <= 5:
+            continue
+        try:
+            obj = json.loads(bytes(r.value[5:]).decode("utf-8", errors="replace"), object_pairs_hook=lambda p: p)
+        except ValueError:
+            continue
+        if isinstance(obj, list) and all(isinstance(p, tuple) for p in obj):
+            for name in {k for k, _ in obj}:
+                seen[name].append(r.timestamp)
+    declared = {"sensor_id", "sensor_type", "sensor_reading", "event_timestamp"}
+    want = [(f, len(ts), len(ts) / len(msgs), f in declared, f not in declared and f.lower() in declared, min(ts), max(ts))
+            for f, ts in seen.items()]
+    assert_same(log_jobs.payload_field_census(spark, folder).collect(), want)
