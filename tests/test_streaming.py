@@ -65,6 +65,25 @@ def test_sessions_split_on_gaps_over_thirty_minutes(spark):
     assert out == [(1, "2024-03-01 00:00:00", 2), (1, "2024-03-01 01:00:00.001000", 1), (2, "2024-03-01 00:00:00", 1)]
 
 
+def test_streamed_sessions_equal_session_windows(spark, folder):
+    got = stream_jobs.sensor_sessions(spark, folder, compact_every=2, **SMALL_BATCHES)
+    want = windows.sensor_sessions(ingest_jobs.readings(spark, folder))
+    assert_same(got.collect(), want.select(*got.columns).collect())
+
+
+def test_fragments_merge_in_any_split(spark):
+    # Readings made up for the test: one sensor, split into two batches.
+    times = ["00:00", "00:20", "00:50", "01:21", "01:30", "02:00:00.001"]
+    df = spark.createDataFrame([(1, f"2024-03-01 {t}") for t in times], "sensor_id int, t string").select(
+        "sensor_id", F.col("t").cast("timestamp").alias("event_timestamp"))
+    whole = windows.merge_fragments(windows.session_fragments(df))
+    a = windows.merge_fragments(windows.session_fragments(df.filter(F.minute("event_timestamp") % 20 == 0)))
+    b = windows.merge_fragments(windows.session_fragments(df.filter(F.minute("event_timestamp") % 20 != 0)))
+    split = windows.merge_fragments(a.unionByName(b))
+    assert sorted(map(tuple, whole.collect())) == sorted(map(tuple, split.collect()))
+    assert sorted(r.readings for r in whole.collect()) == [1, 2, 3]
+
+
 def test_merged_tables_equal_one_aggregate(spark, folder):
     r = ingest_jobs.readings(spark, folder)
     latest = stream_jobs.latest_reading_per_sensor(spark, folder, compact_every=2, **SMALL_BATCHES)
