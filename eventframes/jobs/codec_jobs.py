@@ -160,9 +160,12 @@ def json_to_avro_transcode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Good JSON readings copied to the Avro format; the rest rejected."""
     prepare(spark)
     run = work_dir(spark, "json_to_avro")
-    out, rejects = transcode.json_to_avro(read_log(spark, data_dir))
-    rejects.write.parquet(f"{run}/rejects")
-    out.write.parquet(f"{run}/staged")
+    # Accepted and rejected rows come from one decoding; keep it for the two
+    # writes (a lost cached block is recomputed).
+    t = transcode.json_to_avro(read_log(spark, data_dir)).persist()
+    t.filter(F.col("reason").isNotNull()).drop("topic", "key", "value").write.parquet(f"{run}/rejects")
+    t.filter(F.col("reason").isNull()).select("source_partition", "source_offset", "topic", "key", "value").write.parquet(f"{run}/staged")
+    t.unpersist()
     staged = spark.read.parquet(f"{run}/staged")
     write_topic(staged, f"{run}/topics")
     return staged

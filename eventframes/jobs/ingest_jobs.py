@@ -109,12 +109,14 @@ def ingest_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort every distinct message of both topics into typed readings or a
     dead-letter folder with its envelope and the first reason it fails."""
     log = read_log(spark, data_dir).dropDuplicates(["topic", "partition", "offset"])
-    d = decode_all(log)
+    # Both sinks come from one decoding; a lost cached block is recomputed.
+    d = decode_all(log).persist()
     run = work_dir(spark, "quarantine")
     good = d.filter(F.col("reason").isNull()).select("topic", "partition", "offset", "event.*")
     dead = d.filter(F.col("reason").isNotNull()).select(*ENVELOPE_COLUMNS, "reason")
     good.write.parquet(f"{run}/readings")
     dead.write.parquet(f"{run}/dead_letter")
+    d.unpersist()
     readings = spark.read.parquet(f"{run}/readings").select("topic", "partition", "offset", F.lit(None).cast("string").alias("reason"))
     letters = spark.read.parquet(f"{run}/dead_letter").select("topic", "partition", "offset", "reason")
     return readings.unionByName(letters)

@@ -22,12 +22,13 @@ def good_messages(log: DataFrame, topic: str) -> DataFrame:
     return d.filter(F.col("reason").isNull())
 
 
-def json_to_avro(log: DataFrame, value_schema_id: int = AVRO_VALUE_SCHEMA_ID, key_schema_id: int = AVRO_KEY_SCHEMA_ID):
+def json_to_avro(log: DataFrame, value_schema_id: int = AVRO_VALUE_SCHEMA_ID, key_schema_id: int = AVRO_KEY_SCHEMA_ID) -> DataFrame:
     """Good JSON readings re-encoded as Avro key and value.
 
-    Returns ``(messages, rejects)``: a reading without event time or key, or
-    with a finite reading beyond 32-bit float range, is rejected with its
-    reason."""
+    One row per good message with ``reason`` null and the new ``topic,
+    key, value``, or with the reason it is rejected (no event time, no key,
+    or a finite reading beyond the 32-bit float range) and null key and
+    value."""
     g = good_messages(log, JSON_TOPIC).select(
         F.col("partition").alias("source_partition"), F.col("offset").alias("source_offset"), "key_text", "event.*"
     )
@@ -37,13 +38,14 @@ def json_to_avro(log: DataFrame, value_schema_id: int = AVRO_VALUE_SCHEMA_ID, ke
         .when(~field_fits(_FLOAT, F.col("sensor_reading")), F.lit("reading_out_of_range"))
     )
     g = g.withColumn("reason", reason)
-    rejects = g.filter(F.col("reason").isNotNull())
-    ok = g.filter(F.col("reason").isNull())
-    enc = encode_avro_value(ok, SENSOR_READING, value_schema_id, "value",
+    enc = encode_avro_value(g, SENSOR_READING, value_schema_id, "value",
                             sources={"event_timestamp": F.unix_millis("event_timestamp")})
     enc = encode_avro_key(enc, F.col("key_text"), key_schema_id, "key")
-    out = enc.select("source_partition", "source_offset", F.lit(AVRO_TOPIC).alias("topic"), "key", "value")
-    return out, rejects
+    ok = F.col("reason").isNull()
+    return enc.select(
+        "source_partition", "source_offset", "reason", "sensor_id", "sensor_type", "sensor_reading", "event_timestamp",
+        F.when(ok, F.lit(AVRO_TOPIC)).alias("topic"), F.when(ok, F.col("key")).alias("key"), F.when(ok, F.col("value")).alias("value"),
+    )
 
 
 def avro_to_json(log: DataFrame, value_schema_id: int = JSON_VALUE_SCHEMA_ID) -> DataFrame:
