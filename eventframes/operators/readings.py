@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from eventframes.functions.text import code_points, normalize_type
 from eventframes.functions.time import is_finite
 from eventframes.operators.sequence import day_bucket, previous_in_order
+from eventframes.session import checkpoint_root
 from eventframes.sizing import small_side
 
 def reading() -> Column:
@@ -78,12 +79,14 @@ def histogram(readings: DataFrame, width: float = 5.0) -> DataFrame:
 def top_sensors(readings: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` sensors with most readings.  Spark takes the top rows of
     each partition and merges them, so no task sees all sensors.  The
-    per-sensor counts are kept so the total comes from them rather than
-    from a second pass over the readings."""
+    per-sensor counts are checkpointed to the shared checkpoint folder, so
+    the total and the top rows both come from them rather than from two
+    passes over the readings."""
+    checkpoint_root(readings.sparkSession)
     counts = (
         readings.filter(F.col("sensor_id").isNotNull())
         .groupBy("sensor_id").agg(F.count(F.lit(1)).alias("readings"))
-        .persist()
+        .checkpoint()
     )
     total = counts.agg(F.sum("readings")).first()[0]
     top = counts.orderBy(F.desc("readings"), F.asc("sensor_id")).limit(n)
