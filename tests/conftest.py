@@ -1,10 +1,17 @@
 import os
 import tempfile
+import time
 
 import pytest
 from pyspark.sql import SparkSession
 
 
+# Spark hands timestamps to Python in the process's local time; the tests
+# state expected times in UTC.
+os.environ["TZ"] = "UTC"
+time.tzset()
+
+
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="eventframes-tests-")
