@@ -118,6 +118,14 @@ def publish_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def sensor_delivery_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sensor, sent readings (per topic) against those that arrived as a
+    good message, to find sensors whose messages get lost."""
+    return delivery.sensor_delivery_loss(
+        table(spark, data_dir, "sensor_readings"), table(spark, data_dir, "send_log"), readings(spark, data_dir)
+    )
+
+
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery.late_arrivals(readings(spark, data_dir))
 

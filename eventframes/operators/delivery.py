@@ -135,3 +135,22 @@ def latency_quantiles(readings: DataFrame, accuracy: int = 10_000) -> DataFrame:
     return r.groupBy("topic").agg(
         F.count(F.lit(1)).alias("messages"), q.alias("q"), F.max("lag_ms").alias("max_lag_ms")
     ).select("topic", "messages", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p95"), F.col("q")[2].alias("p99"), "max_lag_ms")
+
+
+def sensor_delivery_loss(records: DataFrame, sent: DataFrame, delivered: DataFrame) -> DataFrame:
+    """Per sensor: distinct readings sent, how many arrived as at least one
+    good message, and the share lost.
+
+    ``delivered`` holds exactly-once readings with their source
+    ``reading_id``.  Readings are matched by id per topic, then counted per
+    sensor with map-side partial aggregation, so a sensor holding a large
+    share of the readings is reduced before the shuffle."""
+    sensors = records.groupBy("reading_id").agg(F.first("sensor_id", ignorenulls=True).alias("sensor_id"))
+    sent_ids = sent.select("topic", "reading_id").distinct()
+    arrived = delivered.filter(F.col("reading_id").isNotNull()).select("topic", "reading_id").distinct().withColumn("_ok", F.lit(1))
+    per = sent_ids.join(arrived, ["topic", "reading_id"], "left").join(sensors, "reading_id", "left")
+    g = per.groupBy("sensor_id").agg(
+        F.count(F.lit(1)).alias("sent"), F.count("_ok").alias("delivered")
+    )
+    return g.select("sensor_id", "sent", "delivered", (F.col("sent") - F.col("delivered")).alias("lost"),
+                    ((F.col("sent") - F.col("delivered")) / F.col("sent")).alias("loss_share"))

@@ -219,3 +219,24 @@ def test_robust_baseline(spark, case):
             s, rounds = keep, rounds + 1
         want.append((t, statistics.fmean(s), statistics.pstdev(s), len(s), len(xs) - len(s), rounds))
     assert_same(reading_jobs.robust_sensor_baseline(spark, folder).collect(), want)
+
+
+def test_sensor_delivery_loss(spark, case):
+    from eventframes.sources import tables
+
+    folder, rows = case
+    sensor = {}
+    for r in tables.load(spark, folder, "sensor_readings").collect():
+        if r.sensor_id is not None:
+            sensor.setdefault(r.reading_id, r.sensor_id)
+        else:
+            sensor.setdefault(r.reading_id, None)
+    sent = {(r.topic, r.reading_id) for r in tables.load(spark, folder, "send_log").collect()}
+    arrived = {(r.topic, r.reading_id) for r in rows if r.reading_id is not None}
+    per = defaultdict(lambda: [0, 0])
+    for key in sent:
+        s = sensor.get(key[1])
+        per[s][0] += 1
+        per[s][1] += key in arrived
+    want = [(s, n, d, n - d, (n - d) / n) for s, (n, d) in per.items()]
+    assert_same(reading_jobs.sensor_delivery_loss(spark, folder).collect(), want)
