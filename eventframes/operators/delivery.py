@@ -44,24 +44,25 @@ def delivery_report(sent: DataFrame, log: DataFrame) -> DataFrame:
 
 def delivery_summary(sent: DataFrame, log: DataFrame) -> DataFrame:
     """Per topic: keys sent, retried, lost, duplicated, and foreign messages
-    (no key text, or a key never sent to that topic)."""
-    rep = delivery_report(sent, log).groupBy("topic").agg(
-        F.count(F.lit(1)).alias("keys"),
-        F.count(F.when(F.col("attempts") > 1, 1)).alias("retried"),
-        F.count(F.when(~F.col("delivered"), 1)).alias("lost"),
-        F.count(F.when(F.col("copies") > 1, 1)).alias("duplicated"),
-    )
-    sent_keys = sent.select("topic", F.col("key").alias("key_text")).distinct()
-    foreign = (
-        keyed_messages(log)
-        .join(sent_keys, ["topic", "key_text"], "left_anti")
-        .groupBy("topic")
-        .agg(F.count(F.lit(1)).alias("foreign_messages"))
+    (no key text, or a key never sent to that topic).
+
+    The log is deduplicated and grouped by key text once; a full outer join
+    with the sent keys then carries both the per-key facts and the foreign
+    messages into one aggregation per topic."""
+    attempts = sent.groupBy("topic", "key").agg(F.count(F.lit(1)).alias("attempts"))
+    arrived = keyed_messages(log).groupBy("topic", "key_text").agg(F.count(F.lit(1)).alias("copies"))
+    j = arrived.alias("a").join(
+        attempts.alias("s"), (F.col("a.topic") == F.col("s.topic")) & (F.col("a.key_text") == F.col("s.key")), "full_outer"
     )
-    return rep.join(foreign, "topic", "left").select(
-        "topic", "keys", "retried", "lost", "duplicated",
-        F.coalesce(F.col("foreign_messages"), F.lit(0)).cast("bigint").alias("foreign_messages"),
+    was_sent = F.col("s.attempts").isNotNull()
+    g = j.groupBy(F.coalesce(F.col("s.topic"), F.col("a.topic")).alias("topic")).agg(
+        F.count(F.when(was_sent, 1)).alias("keys"),
+        F.count(F.when(was_sent & (F.col("s.attempts") > 1), 1)).alias("retried"),
+        F.count(F.when(was_sent & F.col("a.copies").isNull(), 1)).alias("lost"),
+        F.count(F.when(was_sent & (F.col("a.copies") > 1), 1)).alias("duplicated"),
+        F.coalesce(F.sum(F.when(~was_sent, F.col("a.copies"))), F.lit(0)).cast("bigint").alias("foreign_messages"),
     )
+    return g.filter(F.col("keys") > 0)
 
 
 def publish_reconciliation(records: DataFrame, sent: DataFrame, log: DataFrame) -> DataFrame:

@@ -178,3 +178,18 @@ def test_delivery_and_dead_letter_summaries(spark, data_root, folder_name):
         assert s.retried == sum(r.attempts > 1 for r in rows)
         assert s.lost == sum(not r.delivered for r in rows)
         assert s.duplicated == sum(r.copies > 1 for r in rows)
+    sent_keys = {(r.topic, r.key) for r in tables.load(spark, folder, "send_log").collect()}
+    foreign = Counter()
+    for (topic, _, _), m in msgs.items():
+        text = None
+        if m.key is not None:
+            k = bytes(m.key)
+            if topic == "readings_json":
+                text = k.decode("utf-8", errors="replace")
+            else:
+                n = k[5] // 2 if len(k) > 5 and k[5] < 128 and k[5] % 2 == 0 else None
+                text = k[6:6 + n].decode("utf-8", errors="replace") if n is not None and len(k) >= 6 + n else None
+        if text is None or (topic, text) not in sent_keys:
+            foreign[topic] += 1
+    for topic, s in summary.items():
+        assert s.foreign_messages == foreign[topic], topic
