@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventframes.jobs.common import prepare, read_log, stream_to_parquet, table
@@ -10,7 +10,7 @@ from eventframes.model import AVRO_TOPIC, ENVELOPE_COLUMNS, JSON_TOPIC
 from eventframes.model import SENSOR_READING
 from eventframes.operators.codecs import decode_messages
 from eventframes.plans.ingest import READING_FORMATS, decode_all, exactly_once, ingest
-from eventframes.session import work_dir
+from eventframes.session import checkpoint_root, work_dir
 from eventframes.sizing import small_side
 from eventframes.sources.topics import TopicSource, read_topic
 from eventframes.streaming.sinks import run_to_end, start_append
@@ -137,12 +137,10 @@ def dead_letter_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min("timestamp").alias("first_timestamp"),
         F.max("timestamp").alias("last_timestamp"),
     )
-    totals = per.groupBy("topic").agg(F.sum("messages").alias("_total"))
-    return (
-        per.filter(F.col("reason").isNotNull())
-        .join(totals, "topic")
-        .select("topic", "reason", "messages", "first_timestamp", "last_timestamp",
-                (F.col("messages") / F.col("_total")).alias("share"))
+    # One row per topic and reason from here on; the window sums them.
+    total = F.sum("messages").over(Window.partitionBy("topic"))
+    return per.select("*", (F.col("messages") / total).alias("share")).filter(F.col("reason").isNotNull()).select(
+        "topic", "reason", "messages", "first_timestamp", "last_timestamp", "share"
     )
 
 
@@ -151,6 +149,13 @@ def readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return exactly_once(read_log(spark, data_dir, decode=True), table(spark, data_dir, "send_log"))
 
 
+def checkpointed_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exactly-once readings computed once and checkpointed to the shared
+    checkpoint folder, for reports that read them more than once."""
+    checkpoint_root(spark)
+    return readings(spark, data_dir).checkpoint()
+
+
 def readings_exactly_once(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed reading per delivered sent message, written as a table
     keyed by topic and key.  The table is rewritten whole from the log, so a

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from eventframes.functions.text import TYPE_NORMALIZE_SQL
 from eventframes.jobs.common import prepare, read_log, table
-from eventframes.jobs.ingest_jobs import readings
+from eventframes.jobs.ingest_jobs import checkpointed_readings, readings
 from eventframes.model import SENSOR_READING
 from eventframes.operators import delivery, readings as ops
 from eventframes.operators.contracts import check_json
@@ -60,21 +60,21 @@ def daily_sensor_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sensor_hourly_gapfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.hourly_gapfill(readings(spark, data_dir))
+    return ops.hourly_gapfill(checkpointed_readings(spark, data_dir))
 
 
 def reading_zscore_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit per-type mean and spread, store the model as a table, and flag
     readings beyond four standard deviations."""
     prepare(spark)
-    r = readings(spark, data_dir)
+    r = checkpointed_readings(spark, data_dir)
     model_path = work_dir(spark, "zscore_model")
     ops.type_model(r).write.parquet(model_path)
     return ops.zscore_anomalies(r, spark.read.parquet(model_path))
 
 
 def rolling_sensor_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.rolling_anomalies(readings(spark, data_dir))
+    return ops.rolling_anomalies(checkpointed_readings(spark, data_dir))
 
 
 def robust_sensor_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +82,7 @@ def robust_sensor_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silent_sensor_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.silent_gaps(readings(spark, data_dir))
+    return ops.silent_gaps(checkpointed_readings(spark, data_dir))
 
 
 def raw_payload_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
