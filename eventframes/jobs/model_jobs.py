@@ -1,11 +1,14 @@
-"""Model jobs: type inference, mixture fit, clustering and forecasting."""
+"""Model jobs: type inference, mixture fit, clustering and forecasting.
+
+Fits that pass over the readings several times start from readings
+checkpointed once."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from eventframes.jobs.common import table
-from eventframes.jobs.ingest_jobs import readings
+from eventframes.jobs.ingest_jobs import checkpointed_readings, readings
 from eventframes.operators import models
 
 
@@ -16,12 +19,12 @@ def sensor_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reading_mixture_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two-component Gaussian mixture over all delivered finite readings."""
-    return models.mixture_fit(spark, readings(spark, data_dir))
+    return models.mixture_fit(spark, checkpointed_readings(spark, data_dir))
 
 
 def sensor_profile_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sensors clustered by level, spread and rate."""
-    return models.profile_clusters(readings(spark, data_dir))
+    return models.profile_clusters(checkpointed_readings(spark, data_dir))
 
 
 def reading_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
