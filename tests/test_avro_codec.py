@@ -89,3 +89,37 @@ def test_round_trip(spark, recs):
     for rec, r in zip(recs, rows):
         assert (r.sensor_id, r.sensor_type, r.event_timestamp) == (rec[0], rec[1], rec[3])
         assert r.sensor_reading == f32(rec[2])
+
+
+@st.composite
+def payloads(draw):
+    # Payloads made up for the test: valid records, mutated and random bytes.
+    kind = draw(st.sampled_from(["record", "mutated", "random", "truncated"]))
+    from tests.rules import zigzag_varint
+
+    sid = draw(st.integers(-(2**31), 2**31 - 1))
+    text = draw(st.text(max_size=70)).encode("utf-8")
+    reading = struct.pack("<f", draw(st.floats(width=32, allow_nan=False)))
+    ts = draw(st.integers(-(2**63), 2**63 - 1))
+    body = zigzag_varint(sid) + zigzag_varint(len(text)) + text + reading + zigzag_varint(ts)
+    if kind == "mutated" and body:
+        i = draw(st.integers(0, len(body) - 1))
+        body = body[:i] + bytes([draw(st.integers(0, 255))]) + body[i + 1:]
+    elif kind == "random":
+        body = draw(st.binary(max_size=40))
+    elif kind == "truncated":
+        body = body[: draw(st.integers(0, len(body)))]
+    return b"\x00\x00\x00\x00\x01" + body
+
+
+@settings(max_examples=20, deadline=None)
+@given(st.lists(payloads(), min_size=1, max_size=30))
+def test_decode_matches_python_decoder(spark, values):
+    from tests.rules import avro_record, same, to_ts
+
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, v binary")
+    rows = avro_fn.decode_avro(df, F.substring("v", 6, 1 << 30), SCHEMA, "e").select("i", "e.*").collect()
+    for r in rows:
+        want = avro_record(values[r.i])
+        got = (r.sensor_id, r.sensor_type, r.sensor_reading, to_ts(r.event_timestamp))
+        assert all(same(g, w) for g, w in zip(got, want)), (values[r.i].hex(), got, want)
