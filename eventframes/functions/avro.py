@@ -138,7 +138,8 @@ def encode_record(df: DataFrame, fields: list[AvroField], out: str, sources: dic
     floats = [names[f.name] for f in fields if f.avro_type == "float"]
     for n in floats:
         staged = staged.withColumn(f"{n}_f", F.expr(f"cast(try_cast(`{n}` as float) as double)"))
-        staged = staged.withColumn(f"{n}_e", F.expr(f"CASE WHEN {n}_f != 0 AND NOT isnan({n}_f) AND abs({n}_f) != double('Infinity') THEN {float_exponent(f'{n}_f')} END"))
+        ordinary = f"{n}_f != 0 AND NOT isnan({n}_f) AND abs({n}_f) != double('Infinity')"
+        staged = staged.withColumn(f"{n}_e", F.expr(f"CASE WHEN {ordinary} THEN {float_exponent(f'{n}_f')} END"))
         staged = staged.withColumn(f"{n}_bits", F.expr(float_bits_of(f"{n}_f", f"{n}_e")))
     fits = F.lit(True)
     for f in fields:

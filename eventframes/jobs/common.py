@@ -13,10 +13,12 @@ LOG_TABLE = "topic_messages"
 
 
 def prepare(spark: SparkSession) -> None:
+    """Session settings every job relies on (UTC time)."""
     use_utc(spark)
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Input table ``name`` from ``data_dir``."""
     prepare(spark)
     return tables.load(spark, data_dir, name)
 

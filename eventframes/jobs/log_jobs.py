@@ -61,30 +61,41 @@ def topic_time_range_read(spark: SparkSession, data_dir: str, topic: str = JSON_
 
 
 def compacted_topic_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What log compaction would keep of each topic: the latest message per key,
+    tombstones deleting their key."""
     return log_reports.compact(read_log(spark, data_dir))
 
 
 def message_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log without redelivered copies and replayed rows, keeping the first
+    copy of each message."""
     return log_reports.dedup_messages(read_log(spark, data_dir))
 
 
 def offset_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per topic partition: offset range, missing and repeated offsets, and
+    messages stamped earlier than their predecessor."""
     return log_reports.offset_gaps(read_log(spark, data_dir))
 
 
 def partition_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How messages, bytes and time spread over the partitions of each topic."""
     return log_reports.partition_load(read_log(spark, data_dir))
 
 
 def redelivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keys that reached a topic more than once, with copy counts and the time
+    between first and last copy."""
     return log_reports.redeliveries(read_log(spark, data_dir))
 
 
 def schema_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages per topic by header schema id and registry status."""
     return log_reports.schema_usage(read_log(spark, data_dir), table(spark, data_dir, "registry_schemas"))
 
 
 def registry_subjects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live registry subjects with their latest version and schema id."""
     return log_reports.live_subjects(table(spark, data_dir, "registry_schemas"))
 
 

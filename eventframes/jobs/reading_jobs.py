@@ -17,26 +17,33 @@ from eventframes.session import work_dir
 
 
 def sensor_type_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw sensor type spelling with its normalized form and frequency."""
     return ops.vocabulary(table(spark, data_dir, "sensor_readings"))
 
 
 def type_conflict_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sensors whose records report more than one normalized type."""
     return ops.type_conflicts(table(spark, data_dir, "sensor_readings"))
 
 
 def event_time_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sensors with several readings stamped at the same millisecond."""
     return ops.time_collisions(table(spark, data_dir, "sensor_readings"))
 
 
 def reading_stats_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts, non-finite values, mean, spread and range of delivered readings
+    per topic and type."""
     return ops.stats_by_type(readings(spark, data_dir))
 
 
 def reading_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered finite readings per type in bins of width five."""
     return ops.histogram(readings(spark, data_dir))
 
 
 def top_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten sensors that delivered the most readings."""
     return ops.top_sensors(readings(spark, data_dir))
 
 
@@ -48,18 +55,22 @@ def approx_heavy_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_sensors_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct reporting sensors per hour, estimated with HyperLogLog."""
     return ops.distinct_sensors_hourly(readings(spark, data_dir))
 
 
 def approx_reading_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate 1st, 50th and 99th percentiles of finite readings per type."""
     return ops.reading_quantiles(readings(spark, data_dir))
 
 
 def daily_sensor_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sensor's daily mean and its change from the previous reporting day."""
     return ops.daily_drift(readings(spark, data_dir))
 
 
 def sensor_hourly_gapfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sensor on an hourly grid, the last hourly mean carried over silent hours."""
     return ops.hourly_gapfill(checkpointed_readings(spark, data_dir))
 
 
@@ -74,18 +85,23 @@ def reading_zscore_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rolling_sensor_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings far from the mean of the same sensor's previous twenty readings."""
     return ops.rolling_anomalies(checkpointed_readings(spark, data_dir))
 
 
 def robust_sensor_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each type's typical reading after repeatedly dropping readings beyond
+    three standard deviations."""
     return ops.robust_baseline(spark, readings(spark, data_dir))
 
 
 def silent_sensor_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Periods of more than an hour between two readings of a sensor."""
     return ops.silent_gaps(checkpointed_readings(spark, data_dir))
 
 
 def raw_payload_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Device bodies received more than once collapsed to their first receipt."""
     return ops.payload_dedup(table(spark, data_dir, "raw_payloads"))
 
 
@@ -95,24 +111,30 @@ def _checked_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gateway_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per gateway: bodies, contract breaks and repeated bodies."""
     return ops.gateway_quality(_checked_payloads(spark, data_dir))
 
 
 def contract_violation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     # Counting the stored table reads Parquet footers only.
+    """Device bodies per contract violation label."""
     total = table(spark, data_dir, "raw_payloads").count()
     return ops.violation_summary(_checked_payloads(spark, data_dir), total)
 
 
 def delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sent key: whether it arrived, how many copies, and where the first copy sits."""
     return delivery.delivery_report(table(spark, data_dir, "send_log"), read_log(spark, data_dir))
 
 
 def delivery_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per topic: keys sent, retried, lost and duplicated, and foreign messages."""
     return delivery.delivery_summary(table(spark, data_dir, "send_log"), read_log(spark, data_dir))
 
 
 def publish_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per source reading and topic: attempts, copies, and whether what arrived
+    equals what was sent."""
     return delivery.publish_reconciliation(
         table(spark, data_dir, "sensor_readings"), table(spark, data_dir, "send_log"), read_log(spark, data_dir)
     )
@@ -127,10 +149,12 @@ def sensor_delivery_loss(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered readings by the delay between creation and message time."""
     return delivery.late_arrivals(readings(spark, data_dir))
 
 
 def latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate percentiles of that delay per topic."""
     return delivery.latency_quantiles(readings(spark, data_dir))
 
 

@@ -31,6 +31,7 @@ def check_format(fmt: str) -> str:
 
 
 def avro_field_fits(f: AvroField, c: Column) -> Column:
+    """True when a non-null value can be written as the field's Avro type."""
     return avro_fn.field_fits(f, c)
 
 
@@ -223,7 +224,10 @@ def message_key_text(df: DataFrame, formats: dict[str, str], out: str = "key_tex
     json_topics = [t for t, f in formats.items() if f == "json"]
     avro_topics = [t for t, f in formats.items() if f == "avro"]
     tmp = f"_kt{next(_counter)}"
-    staged = avro_key_text(df, F.when(F.col("topic").isin(avro_topics), F.col("key")), tmp) if avro_topics else df.withColumn(tmp, F.lit(None).cast("string"))
+    if avro_topics:
+        staged = avro_key_text(df, F.when(F.col("topic").isin(avro_topics), F.col("key")), tmp)
+    else:
+        staged = df.withColumn(tmp, F.lit(None).cast("string"))
     text = F.when(F.col("topic").isin(json_topics), F.col("key").cast("string")).when(
         F.col("topic").isin(avro_topics), F.col(tmp)
     )

@@ -110,6 +110,7 @@ def with_lag(readings: DataFrame) -> DataFrame:
 
 
 def lag_bucket(lag):
+    """The lateness bucket of a lag in milliseconds; lower bounds are inclusive."""
     c = None
     for name, lo, hi in LAG_BUCKETS:
         cond = F.lit(True)
@@ -122,6 +123,7 @@ def lag_bucket(lag):
 
 
 def late_arrivals(readings: DataFrame) -> DataFrame:
+    """Readings per topic and lateness bucket, with the largest lag in each."""
     r = with_lag(readings)
     return r.groupBy("topic", lag_bucket(F.col("lag_ms")).alias("bucket")).agg(
         F.count(F.lit(1)).alias("messages"), F.max("lag_ms").alias("max_lag_ms")

@@ -22,6 +22,7 @@ POSITION = ["topic", "partition", "offset"]
 
 
 def distinct_messages(log: DataFrame) -> DataFrame:
+    """One row per stored message: exact repeats of a position count once."""
     return log.dropDuplicates(POSITION)
 
 
@@ -108,6 +109,7 @@ def redeliveries(log: DataFrame) -> DataFrame:
 
 
 def frame_status(value: str = "value"):
+    """tombstone, bad_frame or framed, by the value's header."""
     return (
         F.when(F.col(value).isNull(), F.lit("tombstone"))
         .when(~is_framed(value), F.lit("bad_frame"))

@@ -14,6 +14,7 @@ from eventframes.functions.text import normalize_type
 from eventframes.functions.time import is_finite
 
 def reading() -> Column:
+    """The reading column."""
     return F.col("sensor_reading")
 LABELS = ("temperature", "vibration")
 # Readings as large as the double range square to infinity; features use

@@ -21,10 +21,12 @@ from eventframes.session import checkpoint_root
 from eventframes.sizing import small_side
 
 def reading() -> Column:
+    """The reading column."""
     return F.col("sensor_reading")
 
 
 def finite_only(c: Column) -> Column:
+    """The value when finite, else null."""
     return F.when(is_finite(c), c)
 
 
@@ -52,6 +54,8 @@ def type_conflicts(records: DataFrame) -> DataFrame:
 
 
 def stats_by_type(readings: DataFrame) -> DataFrame:
+    """Per topic and normalized type: counts, non-finite values and moments of
+    finite readings, distinct sensors."""
     f = finite_only(reading())
     return readings.groupBy("topic", normalize_type("sensor_type").alias("type")).agg(
         F.count(F.lit(1)).alias("readings"),
@@ -65,6 +69,7 @@ def stats_by_type(readings: DataFrame) -> DataFrame:
 
 
 def histogram(readings: DataFrame, width: float = 5.0) -> DataFrame:
+    """Finite readings per normalized type in bins of ``width``."""
     r = readings.filter(is_finite(reading()))
     q = reading() / width
     # floor() returns a bigint, which saturates for huge readings; doubles of
@@ -133,6 +138,8 @@ def distinct_sensors_hourly(readings: DataFrame, rsd: float = 0.01) -> DataFrame
 
 
 def reading_quantiles(readings: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Approximate 1st, 50th and 99th percentiles per type; rank error at most
+    1/accuracy of the rows."""
     r = readings.filter(is_finite(reading()))
     q = F.percentile_approx(reading(), [0.01, 0.5, 0.99], accuracy)
     return r.groupBy(normalize_type("sensor_type").alias("type")).agg(F.count(F.lit(1)).alias("readings"), q.alias("q")).select(
@@ -176,6 +183,8 @@ def hourly_gapfill(readings: DataFrame) -> DataFrame:
 
 
 def time_collisions(records: DataFrame) -> DataFrame:
+    """(sensor, event time) pairs shared by several distinct readings, with their
+    distinct values (NaN once)."""
     r = records.filter(F.col("sensor_id").isNotNull() & F.col("event_timestamp").isNotNull())
     g = r.groupBy("sensor_id", "event_timestamp").agg(
         F.count_distinct("reading_id").alias("readings"), F.count_distinct("sensor_reading").alias("distinct_values")
@@ -190,6 +199,7 @@ def type_model(readings: DataFrame) -> DataFrame:
 
 
 def zscore_anomalies(readings: DataFrame, model: DataFrame, k: float = 4.0) -> DataFrame:
+    """Readings more than ``k`` standard deviations from their type's mean under ``model``."""
     r = readings.filter(is_finite(reading()) & F.col("sensor_type").isNotNull()).withColumn("type", normalize_type("sensor_type"))
     j = r.join(small_side(model), "type")
     z = (reading() - F.col("mean")) / F.col("sd")

@@ -39,10 +39,12 @@ def previous_in_order(df: DataFrame, keys: list[str], order: list[str], carry: l
 
 
 def day_bucket(ts) -> Column:
+    """The UTC day of a timestamp, as a bucket."""
     c = F.col(ts) if isinstance(ts, str) else ts
     return F.to_date(c)
 
 
 def block_bucket(n, size: int = 1 << 20) -> Column:
+    """Blocks of ``size`` consecutive values, as buckets."""
     c = F.col(n) if isinstance(n, str) else n
     return F.floor(c / size)

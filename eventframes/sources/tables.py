@@ -8,6 +8,7 @@ from eventframes.model import ENVELOPE_SCHEMA
 
 
 def table_path(folder: str, name: str) -> str:
+    """Where table ``name`` is stored in ``folder``."""
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
