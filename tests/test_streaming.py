@@ -52,7 +52,7 @@ def test_readings_archive_partitions_round_trip(spark, folder):
     (stream_jobs.type_sliding_stats, windows.type_sliding_stats),
 ])
 def test_streamed_windows_equal_batch(spark, folder, job, batch):
-    got = job(spark, folder, **SMALL_BATCHES)
+    got = job(spark, folder, compact_every=2, **SMALL_BATCHES)
     want = batch(ingest_jobs.readings(spark, folder))
     assert_same(got.collect(), want.select(*got.columns).collect())
 
