@@ -33,12 +33,24 @@ def parse_single_object(text, schema: T.StructType) -> Column:
     Returns the struct, or null when the text is null, empty, not JSON, has
     text after the object, or holds anything but a single object.  Fields are
     matched by exact name, the last repeated name wins, missing fields and
-    fields that do not fit their type are null."""
+    fields that do not fit their type are null.  As one expression the
+    parsed array is referenced twice; :func:`single_object` stages it so
+    the text is parsed once per row."""
     wrapped = F.concat(F.lit("["), _col(text), F.lit("]"))
     arr = F.from_json(wrapped, T.ArrayType(schema), LENIENT_OPTIONS)
     return F.when(F.size(arr) == 1, F.element_at(arr, 1))
 
 
+def single_object(df: DataFrame, text, schema: T.StructType, out: str) -> DataFrame:
+    """Add struct ``out``: :func:`parse_single_object` staged over two
+    projections, so the parsed array is computed once and then only read."""
+    arr = f"_arr_{out}"
+    keep = [F.col(f"`{c}`") for c in df.columns]
+    wrapped = F.concat(F.lit("["), _col(text), F.lit("]"))
+    parsed = df.select(*keep, F.from_json(wrapped, T.ArrayType(schema), LENIENT_OPTIONS).alias(arr))
+    return parsed.select(*keep, F.when(F.size(arr) == 1, F.element_at(arr, 1)).alias(out))
+
+
 def number_text(c: Column) -> Column:
     """Undo the quoting Spark's parser puts around non-finite numbers read as
     text, so a bare NaN token reads as ``NaN``."""
@@ -71,7 +83,7 @@ def decode_json(df: DataFrame, text, schema: T.StructType, out: str) -> DataFram
     parsed once, in a projection of its own, before the fields are read."""
     tmp = f"_jd_{out}"
     keep = [F.col(f"`{c}`") for c in df.columns]
-    parsed = df.select(*keep, parse_single_object(text, schema).alias(tmp))
+    parsed = single_object(df, text, schema, tmp)
     return parsed.select(*keep, text_fields(F.col(tmp), schema).alias(out))
 
 

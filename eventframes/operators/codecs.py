@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from eventframes.functions import avro as avro_fn
 from eventframes.functions.frames import add_frame, payload_text, strip_frame
-from eventframes.functions.json import decode_json, encode_json, number_text, parse_single_object, text_to_double, text_to_int
+from eventframes.functions.json import decode_json, encode_json, number_text, single_object, text_to_double, text_to_int
 from eventframes.functions.keys import random_key, stable_key
 from eventframes.functions.time import event_time, stamp
 from eventframes.model import AvroField, EventType
@@ -121,7 +121,7 @@ def json_typed(df: DataFrame, text, event_type: EventType, out: str) -> DataFram
     row however often the typing rules look at a field."""
     tmp = f"_jt{next(_counter)}"
     keep = [F.col(f"`{c}`") for c in df.columns]
-    parsed = df.select(*keep, parse_single_object(text, json_reader_schema(event_type)).alias(tmp))
+    parsed = single_object(df, text, json_reader_schema(event_type), tmp)
     return parsed.select(*keep, json_fields_typed(F.col(tmp), event_type).alias(out))
 
 

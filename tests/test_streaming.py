@@ -113,3 +113,11 @@ def test_rolling_blocks_match_one_window(spark, folder):
     s = base.select("*", F.count(x).over(w).alias("n"), F.avg(x).over(w).alias("m"), F.stddev_samp(x).over(w).alias("s"))
     want = s.filter((F.col("n") == 20) & (F.col("s") > 0) & (F.abs(x - F.col("m")) > 4 * F.col("s")))
     assert_same(got.select("topic", "partition", "offset").collect(), want.select("topic", "partition", "offset").collect())
+
+
+def test_payloads_are_parsed_once(spark, folder):
+    json_plan = ingest(read_log(spark, folder, JSON_TOPIC), "json")._jdf.queryExecution().executedPlan().toString()
+    assert json_plan.count("from_json(") == 1
+    avro_plan = ingest(read_log(spark, folder, "readings_avro"), "avro")._jdf.queryExecution().executedPlan().toString()
+    # One varint match per int, long and string field of the record.
+    assert avro_plan.count("regexp_extract(") == 3
