@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from eventframes.functions.text import code_points, normalize_type
 from eventframes.functions.time import is_finite
-from eventframes.operators.sequence import day_bucket, previous_in_order
+from eventframes.operators.sequence import hour_bucket, previous_in_order
 from eventframes.session import checkpoint_root
 from eventframes.sizing import small_side
 
@@ -254,12 +254,12 @@ def robust_baseline(spark: SparkSession, readings: DataFrame, k: float = 3.0, ma
 
 def silent_gaps(readings: DataFrame, min_gap_ms: int = 3_600_000) -> DataFrame:
     """Consecutive distinct event times of a sensor more than ``min_gap_ms``
-    apart.  Ordered per (sensor, day) and bridged across days."""
+    apart.  Ordered per (sensor, hour) and bridged across hours."""
     t = (
         readings.filter(F.col("sensor_id").isNotNull() & F.col("event_timestamp").isNotNull())
         .select("sensor_id", "event_timestamp").distinct()
     )
-    p = previous_in_order(t, ["sensor_id"], ["event_timestamp"], ["event_timestamp"], day_bucket("event_timestamp"))
+    p = previous_in_order(t, ["sensor_id"], ["event_timestamp"], ["event_timestamp"], hour_bucket("event_timestamp"))
     gap = F.unix_millis("event_timestamp") - F.unix_millis("prev_event_timestamp")
     return p.filter(gap > min_gap_ms).select(
         "sensor_id", F.col("prev_event_timestamp").alias("gap_start"), F.col("event_timestamp").alias("gap_end"), gap.alias("gap_ms")
@@ -271,18 +271,18 @@ def rolling_anomalies(readings: DataFrame, n: int = 20, k: float = 4.0, block: i
     the same sensor's previous ``n`` readings.
 
     Each sensor's readings get a position in their order: counts per
-    (sensor, day) are summed into day offsets over one row per sensor-day,
-    and a row number within the day is added.  Positions are then cut into
-    blocks of ``block`` rows; the last ``n`` rows of each block are copied
+    (sensor, hour) are summed into hour offsets over one row per
+    sensor-hour, and a row number within the hour is added.  Positions are
+    then cut into blocks of ``block`` rows; the last ``n`` rows of each block are copied
     into the next one as context, so every window task holds at most
     ``block + n`` rows however many readings a sensor has."""
     order = ["event_timestamp", "topic", "partition", "offset"]
-    r = _sensor_time_finite(readings).select("sensor_id", *order, "sensor_reading").withColumn("_day", F.to_date("event_timestamp"))
-    per_day = r.groupBy("sensor_id", "_day").agg(F.count(F.lit(1)).alias("_n"))
-    wd = Window.partitionBy("sensor_id").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
-    starts = per_day.select("sensor_id", "_day", F.coalesce(F.sum("_n").over(wd), F.lit(0)).alias("_start"))
-    wr = Window.partitionBy("sensor_id", "_day").orderBy(*order)
-    pos = r.withColumn("_rn", F.row_number().over(wr)).join(starts, ["sensor_id", "_day"]).withColumn(
+    r = _sensor_time_finite(readings).select("sensor_id", *order, "sensor_reading").withColumn("_hour", hour_bucket("event_timestamp"))
+    per_hour = r.groupBy("sensor_id", "_hour").agg(F.count(F.lit(1)).alias("_n"))
+    wh = Window.partitionBy("sensor_id").orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
+    starts = per_hour.select("sensor_id", "_hour", F.coalesce(F.sum("_n").over(wh), F.lit(0)).alias("_start"))
+    wr = Window.partitionBy("sensor_id", "_hour").orderBy(*order)
+    pos = r.withColumn("_rn", F.row_number().over(wr)).join(starts, ["sensor_id", "_hour"]).withColumn(
         "_pos", F.col("_start") + F.col("_rn") - 1
     )
     pos = pos.withColumn("_block", F.floor(F.col("_pos") / block))

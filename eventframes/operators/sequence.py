@@ -2,7 +2,7 @@
 
 A window partitioned only by a sensor or a topic partition puts the whole
 group into one task, and one hot sensor may hold a large share of all rows.
-These helpers split each group into buckets of the ordering column (a day
+These helpers split each group into buckets of the ordering column (an hour
 of event time, a block of offsets), work inside a bucket, and bridge the
 bucket edges through a small per-bucket summary table.
 """
@@ -44,6 +44,12 @@ def day_bucket(ts) -> Column:
     return F.to_date(c)
 
 
+def hour_bucket(ts) -> Column:
+    """The UTC hour of a timestamp, as a bucket."""
+    c = F.col(ts) if isinstance(ts, str) else ts
+    return F.date_trunc("hour", c)
+
+
 def block_bucket(n, size: int = 1 << 20) -> Column:
     """Blocks of ``size`` consecutive values, as buckets."""
     c = F.col(n) if isinstance(n, str) else n
