@@ -25,9 +25,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     without it is refused, since a machine-local folder would not survive
     the loss of that machine."""
     sc = spark.sparkContext
-    current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured:
+        # Named in the configuration but not yet applied to the context, so
+        # DataFrame.checkpoint() would not find it.
+        sc.setCheckpointDir(configured)
+        return (sc.getCheckpointDir() or configured).rstrip("/")
     if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running eventframes jobs")
     folder = tempfile.mkdtemp(prefix="eventframes-")
