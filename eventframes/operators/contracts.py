@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventframes.functions.json import strict_json, strict_json_value
-from eventframes.model import AvroField, parse_avro_record
+from eventframes.model import parse_avro_record
 from eventframes.operators.codecs import avro_field_fits
 
 _counter = itertools.count()
@@ -134,4 +134,4 @@ def check_avro(df: DataFrame, schema_text: str, out: str = "violations", sources
     return df.withColumn(out, _labels(labels)).withColumn("valid", F.size(out) == 0)
 
 
-__all__ = ["check_json", "check_avro", "record_json_labels", "AvroField"]
+__all__ = ["check_json", "check_avro", "record_json_labels"]
