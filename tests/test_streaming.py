@@ -121,3 +121,32 @@ def test_payloads_are_parsed_once(spark, folder):
     avro_plan = ingest(read_log(spark, folder, "readings_avro"), "avro")._jdf.queryExecution().executedPlan().toString()
     # One varint match per int, long and string field of the record.
     assert avro_plan.count("regexp_extract(") == 3
+
+
+def test_watermark_drops_messages_behind_it(spark):
+    from eventframes.session import work_dir
+    from eventframes.streaming.sinks import run_to_end, start_append
+
+    run = work_dir(spark, "t_watermark")
+    schema = "sensor_id int, sensor_type string, sensor_reading double, event_timestamp timestamp"
+
+    def land(rows):
+        # Readings made up for the test.
+        df = spark.createDataFrame([(1, "t", 1.0, t) for t in rows], "sensor_id int, sensor_type string, sensor_reading double, t string")
+        df.select("sensor_id", "sensor_type", "sensor_reading", F.col("t").cast("timestamp").alias("event_timestamp")).coalesce(1).write.mode("append").parquet(f"{run}/in")
+
+    import time
+
+    land(["2024-03-01 12:00:10", "2024-03-01 12:30:10", "2024-03-01 12:45:00"])
+    time.sleep(1.1)
+    land(["2024-03-01 12:46:00", "2024-03-01 12:50:00"])
+    time.sleep(1.1)
+    land(["2024-03-01 12:05:20", "2024-03-01 12:44:30", "2024-03-01 13:10:00"])
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{run}/in")
+    q = start_append(windows.minute_windows_with_watermark(stream), f"{run}/out", f"{run}/cp")
+    run_to_end(q)
+    got = {str(r.window_start): r.readings for r in spark.read.parquet(f"{run}/out").collect()}
+    # Spark filters late input by the watermark of the batch before: in the
+    # third batch that is 12:35, so 12:05 is dropped and 12:44 counts.
+    assert "2024-03-01 12:05:00" not in got
+    assert got.get("2024-03-01 12:00:00") == 1 and got.get("2024-03-01 12:44:00") == 1
