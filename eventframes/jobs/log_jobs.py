@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from eventframes.functions.frames import frame_magic, frame_schema_id, is_framed, strip_frame
@@ -39,8 +41,9 @@ def topic_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     prepare(spark)
     folder = work_dir(spark, "topic_publish")
     msgs = read_log(spark, data_dir).select("topic", "key", "value")
-    write_topic(msgs, folder)
-    return read_written_topic(spark, folder).select("topic", "key", "value")
+    run_id = uuid.uuid4().hex
+    write_topic(msgs, folder, run_id=run_id)
+    return read_written_topic(spark, folder, run_id).select("topic", "key", "value")
 
 
 def topic_dump(spark: SparkSession, data_dir: str, topic: str = JSON_TOPIC) -> DataFrame:

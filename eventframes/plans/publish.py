@@ -8,6 +8,8 @@ write, so a failed job adds nothing to a topic folder.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -73,8 +75,10 @@ def publish(spark: SparkSession, records: DataFrame, fmt: str, topic: str, folde
     else:
         rejects.write.mode("append").parquet(reject_folder)
     messages = encode_messages(labelled, fmt, topic, event_type, value_schema_id, key=key)
-    write_topic(messages, folder)
-    return read_written_topic(spark, folder).filter(F.col("topic") == topic).select("topic", "key", "value")
+    run_id = uuid.uuid4().hex
+    write_topic(messages, folder, run_id=run_id)
+    added = read_written_topic(spark, folder, run_id)
+    return added.filter(F.col("topic") == topic).select("topic", "key", "value")
 
 
 def publish_raw_json(raw: DataFrame, body: str, topic: str, contract: dict,

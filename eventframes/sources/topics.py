@@ -133,12 +133,14 @@ def dump_topic(df: DataFrame, json_payload: bool) -> DataFrame:
     )
 
 
-def write_topic(df: DataFrame, folder: str | None = None, kafka: dict | None = None) -> None:
+def write_topic(df: DataFrame, folder: str | None = None, kafka: dict | None = None, run_id: str | None = None) -> None:
     """Append messages (``topic, key, value`` and optionally ``partition``)
     and return once every one is stored.
 
     A Parquet folder is partitioned by topic, and a write becomes visible
-    only when its job commits, so a failed job adds nothing.  Kafka's sink is
+    only when its job commits, so a failed job adds nothing.  ``run_id``, if
+    given, is stored with each message in column ``publish_run``, so the
+    messages of one write can be found again.  Kafka's sink is
     at-least-once: a retried task may add a message twice, which the
     delivery reports count as copies."""
     cols = ["topic", "key", "value"] + (["partition"] if "partition" in df.columns else [])
@@ -148,9 +150,13 @@ def write_topic(df: DataFrame, folder: str | None = None, kafka: dict | None = N
         return
     if folder is None:
         raise ValueError("write_topic needs a folder or Kafka options")
+    if run_id is not None:
+        out = out.withColumn("publish_run", F.lit(run_id))
     out.write.mode("append").partitionBy("topic").parquet(folder)
 
 
-def read_written_topic(spark: SparkSession, folder: str) -> DataFrame:
-    """Read back a folder written by :func:`write_topic`."""
-    return spark.read.option("basePath", folder).parquet(folder)
+def read_written_topic(spark: SparkSession, folder: str, run_id: str | None = None) -> DataFrame:
+    """Read back a folder written by :func:`write_topic`; with ``run_id``,
+    only the messages of that write."""
+    df = spark.read.option("basePath", folder).parquet(folder)
+    return df.filter(F.col("publish_run") == run_id) if run_id is not None else df

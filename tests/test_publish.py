@@ -82,3 +82,14 @@ def test_record_helpers(spark):
     stamped = with_stamp(df.drop("event_timestamp")).first().event_timestamp
     assert stamped > 1_700_000_000_000
     assert native_avro_available(spark) in (True, False)
+
+
+def test_publish_returns_only_what_it_added(spark):
+    # Records made up for the test.
+    recs = spark.createDataFrame([(1, "vibration", 2.0, 5), (2, "temperature", 3.0, None)],
+                                 "sensor_id bigint, sensor_type string, sensor_reading double, event_timestamp bigint")
+    run = work_dir(spark, "t_pub_twice")
+    first = pub.publish(spark, recs, "json", "readings_json", f"{run}/topics")
+    second = pub.publish(spark, recs, "json", "readings_json", f"{run}/topics")
+    assert first.count() == 2 and second.count() == 2
+    assert spark.read.parquet(f"{run}/topics").count() == 4
