@@ -161,7 +161,9 @@ def readings_exactly_once(spark: SparkSession, data_dir: str) -> DataFrame:
     keyed by topic and key.  The table is rewritten whole from the log, so a
     rerun over the same log leaves it unchanged."""
     run = work_dir(spark, "readings_exactly_once")
-    readings(spark, data_dir).write.mode("overwrite").partitionBy("topic").parquet(run)
+    # Partitioned by topic and sorted by key inside each file, so a lookup by
+    # key reads only the row groups whose key range holds it.
+    readings(spark, data_dir).sortWithinPartitions("topic", "key").write.mode("overwrite").partitionBy("topic").parquet(run)
     return spark.read.parquet(run).select(
         "topic", "key", "reading_id", "partition", "offset", "sensor_id", "sensor_type", "sensor_reading", "event_timestamp"
     )
