@@ -150,3 +150,38 @@ def test_watermark_drops_messages_behind_it(spark):
     # third batch that is 12:35, so 12:05 is dropped and 12:44 counts.
     assert "2024-03-01 12:05:00" not in got
     assert got.get("2024-03-01 12:00:00") == 1 and got.get("2024-03-01 12:44:00") == 1
+
+
+@pytest.mark.parametrize("fmt", ["json", "avro"])
+def test_publish_then_follow_as_a_stream(spark, folder, fmt):
+    import struct
+
+    from eventframes.plans import publish as pub
+    from eventframes.session import work_dir
+    from eventframes.sources import tables
+    from eventframes.sources.topics import TopicSource, read_topic
+    from eventframes.streaming.sinks import run_to_end, start_append
+    from tests.rules import same
+
+    run = work_dir(spark, f"t_e2e_{fmt}")
+    topic = f"readings_{fmt}"
+    recs = tables.load(spark, folder, "sensor_readings").select("sensor_id", "sensor_type", "sensor_reading", "event_timestamp")
+    pub.publish(spark, recs, fmt, topic, f"{run}/topics", reject_folder=f"{run}/rejects")
+    stream = read_topic(spark, TopicSource(path=f"{run}/topics"), topic, stream=True)
+    q = start_append(ingest(stream, fmt, keep=("topic",)), f"{run}/out", f"{run}/cp")
+    run_to_end(q)
+    got = spark.read.parquet(f"{run}/out").collect()
+    passing = [r for r in pub.label_records(recs, fmt).collect() if r.valid]
+    assert len(got) == len(passing) and all(r.topic == topic for r in got)
+
+    def f32(x):
+        return struct.unpack("<f", struct.pack("<f", x))[0] if x == x and abs(x) != float("inf") else x
+
+    def key(v):
+        return tuple("nan" if isinstance(x, float) and x != x else x for x in v)
+
+    want = sorted((key((r.sensor_id if -(2**31) <= r.sensor_id < 2**31 else None, r.sensor_type,
+                        r.sensor_reading if fmt == "json" else f32(r.sensor_reading))) for r in passing), key=repr)
+    have = sorted((key((r.sensor_id, r.sensor_type, r.sensor_reading)) for r in got), key=repr)
+    assert have == want
+    assert all(same(a, b) for a, b in zip(have, want))
