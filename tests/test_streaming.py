@@ -19,9 +19,9 @@ from tests.compare import assert_same
 SMALL_BATCHES = {"records_per_file": 1500, "files_per_trigger": 1}
 
 
-@pytest.fixture(scope="module")
-def folder(data_root):
-    return os.path.join(data_root, "sf0.01")
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def folder(request, data_root):
+    return os.path.join(data_root, request.param)
 
 
 def test_resume_after_stop_equals_one_run(spark, folder):
