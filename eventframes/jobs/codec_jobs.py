@@ -11,7 +11,7 @@ from eventframes.functions.frames import payload_text, strip_frame
 from eventframes.functions.keys import stable_key
 from eventframes.functions.text import TYPE_NORMALIZE_SQL, normalize_type
 from eventframes.functions.time import is_finite
-from eventframes.jobs.common import prepare, read_log, table
+from eventframes.jobs.common import prepare, read_log, table, write_and_read
 from eventframes.model import (
     AVRO_KEY_SCHEMA_ID, AVRO_TOPIC, AVRO_VALUE_SCHEMA_ID, FLOAT32_MAX, JSON_TOPIC, JSON_VALUE_SCHEMA_ID, SENSOR_READING,
 )
@@ -148,9 +148,9 @@ def raw_payload_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = table(spark, data_dir, "raw_payloads")
     checked = pub.publish_raw_json(raw, "body", JSON_TOPIC, SENSOR_READING.contract())
     # Staged once, so the fresh keys are drawn once and both outputs agree.
-    checked.write.parquet(f"{run}/checked")
-    staged = spark.read.parquet(f"{run}/checked")
-    staged.filter(~F.col("valid")).select("payload_id", "received_at", "source", "body", "violations").write.parquet(f"{run}/quarantine")
+    staged = write_and_read(checked, f"{run}/checked")
+    quarantine = staged.filter(~F.col("valid")).select("payload_id", "received_at", "source", "body", "violations")
+    quarantine.write.parquet(f"{run}/quarantine")
     valid = staged.filter(F.col("valid"))
     write_topic(valid.select("topic", "key", "value"), f"{run}/topics")
     return valid.select("payload_id", "topic", "key", "value")
@@ -164,9 +164,9 @@ def json_to_avro_transcode(spark: SparkSession, data_dir: str) -> DataFrame:
     # writes (a lost cached block is recomputed).
     t = transcode.json_to_avro(read_log(spark, data_dir)).persist()
     t.filter(F.col("reason").isNotNull()).drop("topic", "key", "value").write.parquet(f"{run}/rejects")
-    t.filter(F.col("reason").isNull()).select("source_partition", "source_offset", "topic", "key", "value").write.parquet(f"{run}/staged")
+    accepted = t.filter(F.col("reason").isNull()).select("source_partition", "source_offset", "topic", "key", "value")
+    staged = write_and_read(accepted, f"{run}/staged")
     t.unpersist()
-    staged = spark.read.parquet(f"{run}/staged")
     write_topic(staged, f"{run}/topics")
     return staged
 
@@ -175,8 +175,7 @@ def avro_to_json_transcode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Good Avro readings copied to framed JSON for JSON-only consumers."""
     prepare(spark)
     run = work_dir(spark, "avro_to_json")
-    transcode.avro_to_json(read_log(spark, data_dir)).write.parquet(f"{run}/staged")
-    staged = spark.read.parquet(f"{run}/staged")
+    staged = write_and_read(transcode.avro_to_json(read_log(spark, data_dir)), f"{run}/staged")
     write_topic(staged, f"{run}/topics")
     return staged
 

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventframes.jobs.common import prepare, read_log, stream_to_parquet, table
-from eventframes.model import AVRO_TOPIC, ENVELOPE_COLUMNS, JSON_TOPIC
+from eventframes.jobs.common import classified_messages, prepare, read_back, read_log, readings, stream_to_parquet, write_and_read
+from eventframes.model import AVRO_TOPIC, ENVELOPE_COLUMNS, ENVELOPE_SCHEMA, JSON_TOPIC
 from eventframes.model import SENSOR_READING
 from eventframes.operators.codecs import decode_messages
 from eventframes.plans.ingest import READING_FORMATS, decode_all, exactly_once, ingest
@@ -57,13 +57,14 @@ def ingest_resume_after_stop(spark: SparkSession, data_dir: str, topic: str = JS
     ]
     _land(log.limit(0), landing)
     src = TopicSource(path=landing)
+    rows = None
     for batch in arrivals:
         if batch is not None:
             _land(batch, landing)
         stream = read_topic(spark, src, topic, stream=True)
-        q = start_append(ingest(stream, fmt, keep=("topic", "partition", "offset")), sink, checkpoint)
-        run_to_end(q)
-    return spark.read.parquet(sink).select("topic", *READING_COLUMNS)
+        rows = ingest(stream, fmt, keep=("topic", "partition", "offset"))
+        run_to_end(start_append(rows, sink, checkpoint))
+    return read_back(spark, rows.schema, sink).select("topic", *READING_COLUMNS)
 
 
 def backfill_then_follow(spark: SparkSession, data_dir: str, topic: str = JSON_TOPIC) -> DataFrame:
@@ -84,12 +85,12 @@ def backfill_then_follow(spark: SparkSession, data_dir: str, topic: str = JSON_T
     cut = log.agg(F.percentile_approx("offset", 0.5)).first()[0]
     _land(log.filter(F.col("offset") < cut), landing)
     # Batch: the history as it stands now.
-    history = spark.read.parquet(landing)
+    history = read_back(spark, ENVELOPE_SCHEMA, landing)
     ingest(history, fmt, keep=("partition", "offset")).write.parquet(f"{sink}/run=backfill")
     history.groupBy("topic", "partition").agg(F.max("offset").alias("end_offset")).write.parquet(ends_path)
     # Later arrivals land in the same topic folder.
     _land(log.filter(F.col("offset") >= cut), landing)
-    ends = spark.read.parquet(ends_path)
+    ends = read_back(spark, "topic string, partition int, end_offset bigint", ends_path)
     stream = read_topic(spark, TopicSource(path=landing), topic, stream=True)
     # One row per topic partition; broadcast after checking that bound.
     after = stream.join(small_side(ends), ["topic", "partition"], "left").filter(
@@ -102,7 +103,7 @@ def backfill_then_follow(spark: SparkSession, data_dir: str, topic: str = JSON_T
 
     q = rows.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     run_to_end(q)
-    return spark.read.parquet(sink).select(*READING_COLUMNS)
+    return read_back(spark, rows.schema, sink).select(*READING_COLUMNS)
 
 
 def ingest_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,20 +115,14 @@ def ingest_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     run = work_dir(spark, "quarantine")
     good = d.filter(F.col("reason").isNull()).select("topic", "partition", "offset", "event.*")
     dead = d.filter(F.col("reason").isNotNull()).select(*ENVELOPE_COLUMNS, "reason")
-    good.write.parquet(f"{run}/readings")
-    dead.write.parquet(f"{run}/dead_letter")
+    good_rows = write_and_read(good, f"{run}/readings")
+    dead_rows = write_and_read(dead, f"{run}/dead_letter")
     d.unpersist()
-    readings = spark.read.parquet(f"{run}/readings").select("topic", "partition", "offset", F.lit(None).cast("string").alias("reason"))
-    letters = spark.read.parquet(f"{run}/dead_letter").select("topic", "partition", "offset", "reason")
+    readings = good_rows.select("topic", "partition", "offset", F.lit(None).cast("string").alias("reason"))
+    letters = dead_rows.select("topic", "partition", "offset", "reason")
     return readings.unionByName(letters)
 
 
-def classified_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct messages of the log with their quarantine reason."""
-    log = read_log(spark, data_dir).dropDuplicates(["topic", "partition", "offset"])
-    return decode_all(log)
-
-
 def dead_letter_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dead-lettered messages per topic and reason, with their time span and
     share of the topic's distinct messages."""
@@ -144,18 +139,6 @@ def dead_letter_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exactly-once readings as a lazy plan, for the reports built on them."""
-    return exactly_once(read_log(spark, data_dir, decode=True), table(spark, data_dir, "send_log"))
-
-
-def checkpointed_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exactly-once readings computed once and checkpointed to the shared
-    checkpoint folder, for reports that read them more than once."""
-    checkpoint_root(spark)
-    return readings(spark, data_dir).checkpoint()
-
-
 def readings_exactly_once(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed reading per delivered sent message, written as a table
     keyed by topic and key.  The table is rewritten whole from the log, so a
@@ -163,8 +146,9 @@ def readings_exactly_once(spark: SparkSession, data_dir: str) -> DataFrame:
     run = work_dir(spark, "readings_exactly_once")
     # Partitioned by topic and sorted by key inside each file, so a lookup by
     # key reads only the row groups whose key range holds it.
-    readings(spark, data_dir).sortWithinPartitions("topic", "key").write.mode("overwrite").partitionBy("topic").parquet(run)
-    return spark.read.parquet(run).select(
+    rows = readings(spark, data_dir).sortWithinPartitions("topic", "key")
+    written = write_and_read(rows, run, partition_by=["topic"])
+    return written.select(
         "topic", "key", "reading_id", "partition", "offset", "sensor_id", "sensor_type", "sensor_reading", "event_timestamp"
     )
 

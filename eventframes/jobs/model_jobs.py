@@ -7,8 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventframes.jobs.common import table
-from eventframes.jobs.ingest_jobs import checkpointed_readings, readings
+from eventframes.jobs.common import checkpointed_readings, readings, table
 from eventframes.operators import models
 
 

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventframes.functions.text import TYPE_NORMALIZE_SQL
-from eventframes.jobs.common import prepare, read_log, table
-from eventframes.jobs.ingest_jobs import checkpointed_readings, readings
+from eventframes.jobs.common import checkpointed_readings, prepare, read_log, readings, table, write_and_read
 from eventframes.model import SENSOR_READING
 from eventframes.operators import delivery, readings as ops
 from eventframes.operators.contracts import check_json
@@ -80,8 +79,8 @@ def reading_zscore_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     prepare(spark)
     r = checkpointed_readings(spark, data_dir)
     model_path = work_dir(spark, "zscore_model")
-    ops.type_model(r).write.parquet(model_path)
-    return ops.zscore_anomalies(r, spark.read.parquet(model_path))
+    model = write_and_read(ops.type_model(r), model_path)
+    return ops.zscore_anomalies(r, model)
 
 
 def rolling_sensor_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:

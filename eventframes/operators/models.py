@@ -60,9 +60,15 @@ def infer_sensor_types(records: DataFrame, folds: int = 5, seed: int = 7) -> Dat
     f = f.withColumn("level", _signed_log(F.col("median"))).withColumn("spread", F.log1p("iqr"))
     vec = VectorAssembler(inputCols=["level", "spread"], outputCol="features")
     data = vec.transform(f)
+    out_schema = "sensor_id bigint, predicted string, labelled string"
+    if data.filter(F.col("y").isNotNull()).select("y").distinct().count() < 2:
+        # Nothing to learn from without both labels.
+        return records.sparkSession.createDataFrame([], out_schema)
     parts = []
     for k in range(folds):
         train = data.filter((F.col("fold") != k) & F.col("y").isNotNull())
+        if train.select("y").distinct().count() < 2:
+            train = data.filter(F.col("y").isNotNull())
         model = LogisticRegression(featuresCol="features", labelCol="y", maxIter=50).fit(train)
         parts.append(model.transform(data.filter(F.col("fold") == k)).select("sensor_id", "prediction", "labelled"))
     out = parts[0]
@@ -84,7 +90,11 @@ def mixture_fit(spark: SparkSession, readings: DataFrame, seed: int = 11, trim:
     ``readings`` reports how many were used and ``trimmed`` how many were
     left out."""
     finite = readings.filter(is_finite(reading())).select("sensor_reading")
-    lo, hi = finite.agg(F.percentile_approx("sensor_reading", [trim, 1 - trim], 10_000)).first()[0]
+    schema = "component int, weight double, mean double, sd double, readings bigint, trimmed bigint"
+    bounds = finite.agg(F.percentile_approx("sensor_reading", [trim, 1 - trim], 10_000)).first()[0]
+    if bounds is None:
+        return spark.createDataFrame([], schema)
+    lo, hi = bounds
     inside = finite.filter(reading().between(lo, hi))
     data = VectorAssembler(inputCols=["sensor_reading"], outputCol="features").transform(inside)
     model = GaussianMixture(k=2, seed=seed, maxIter=200, tol=1e-6).fit(data)
@@ -93,8 +103,7 @@ def mixture_fit(spark: SparkSession, readings: DataFrame, seed: int = 11, trim:
     rows.sort(key=lambda t: t[1])
     counts = finite.agg(F.count(F.lit(1)).alias("all"), F.count(F.when(reading().between(lo, hi), 1)).alias("used")).first()
     return spark.createDataFrame(
-        [(i, w, m, sd, counts["used"], counts["all"] - counts["used"]) for i, (w, m, sd) in enumerate(rows)],
-        "component int, weight double, mean double, sd double, readings bigint, trimmed bigint",
+        [(i, w, m, sd, counts["used"], counts["all"] - counts["used"]) for i, (w, m, sd) in enumerate(rows)], schema
     )
 
 
@@ -112,6 +121,10 @@ def profile_clusters(readings: DataFrame, k: int = 3, seed: int = 5) -> DataFram
         F.log1p(_spread(F.array(F.col("q")[0], F.col("q")[2]))).alias("spread"),
         "readings", (F.col("readings") / F.col("hours")).alias("rate"),
     )
+    if prof.limit(k).count() < k:
+        # Fewer sensors than clusters: each sensor is its own cluster.
+        w = Window.orderBy("sensor_id")
+        return prof.select("sensor_id", (F.row_number().over(w) - 1).cast("int").alias("cluster"), "level", "spread", "rate", "readings")
     vec = VectorAssembler(inputCols=["level", "spread", "rate"], outputCol="raw").transform(prof)
     scaled = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True).fit(vec).transform(vec)
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(scaled)

@@ -155,8 +155,13 @@ def write_topic(df: DataFrame, folder: str | None = None, kafka: dict | None = N
     out.write.mode("append").partitionBy("topic").parquet(folder)
 
 
+# Columns of a folder written by write_topic; topic comes from the folder names.
+WRITTEN_TOPIC_SCHEMA = "key binary, value binary, partition int, publish_run string, topic string"
+
+
 def read_written_topic(spark: SparkSession, folder: str, run_id: str | None = None) -> DataFrame:
     """Read back a folder written by :func:`write_topic`; with ``run_id``,
-    only the messages of that write."""
-    df = spark.read.option("basePath", folder).parquet(folder)
+    only the messages of that write.  The schema is declared, so a write of
+    no messages reads back as an empty table."""
+    df = spark.read.schema(WRITTEN_TOPIC_SCHEMA).option("basePath", folder).parquet(folder)
     return df.filter(F.col("publish_run") == run_id) if run_id is not None else df

@@ -53,7 +53,10 @@ def dedup_stream(spark: SparkSession, stream: DataFrame, sink: str, state_root:
     the kept messages written to ``sink``."""
     horizon_ms = int(spark.sql(f"SELECT unix_millis(timestamp'1970-01-01' + INTERVAL {horizon})").first()[0])
 
+    seen: list[int] = []
+
     def apply(batch: DataFrame, batch_id: int) -> None:
+        seen.append(batch_id)
         # The batch is read twice (kept rows, then key state); keep it once.
         batch = batch.persist()
         if batch_id == 0:
@@ -64,16 +67,18 @@ def dedup_stream(spark: SparkSession, stream: DataFrame, sink: str, state_root:
         kept.write.mode("overwrite").parquet(f"{sink}/batch={batch_id:012d}")
         # Forget keys kept more than the horizon before the newest message
         # seen so far (in epoch milliseconds, independent of time zones).
-        seen = [
+        times = [
             batch.agg(F.max(F.unix_millis("timestamp"))).first()[0],
             state.agg(F.max(F.unix_millis("kept_at"))).first()[0],
         ]
-        seen = [v for v in seen if v is not None]
-        if seen:
-            latest = latest.filter(F.unix_millis("kept_at") >= F.lit(max(seen) - horizon_ms))
+        times = [v for v in times if v is not None]
+        if times:
+            latest = latest.filter(F.unix_millis("kept_at") >= F.lit(max(times) - horizon_ms))
         latest.write.mode("overwrite").parquet(version_path(state_root, batch_id))
         batch.unpersist()
 
     q = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     run_to_end(q)
+    if not seen:
+        return spark.createDataFrame([], ENVELOPE_SCHEMA)
     return spark.read.schema(ENVELOPE_SCHEMA).parquet(sink).select(*ENVELOPE_COLUMNS)

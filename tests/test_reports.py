@@ -9,6 +9,7 @@ from datetime import timedelta
 
 import pytest
 
+from eventframes.jobs import common
 from eventframes.jobs import ingest_jobs, reading_jobs
 from tests.compare import assert_same
 
@@ -26,7 +27,7 @@ def finite(x):
 @pytest.fixture(scope="module", params=FOLDERS)
 def case(request, spark, data_root):
     folder = os.path.join(data_root, request.param)
-    rows = ingest_jobs.readings(spark, folder).collect()
+    rows = common.readings(spark, folder).collect()
     return folder, rows
 
 

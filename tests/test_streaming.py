@@ -6,6 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from eventframes.jobs import common
 from eventframes.jobs import ingest_jobs, log_jobs, stream_jobs
 from eventframes.jobs.common import read_log
 from eventframes.model import JSON_TOPIC
@@ -53,7 +54,7 @@ def test_readings_archive_partitions_round_trip(spark, folder):
 ])
 def test_streamed_windows_equal_batch(spark, folder, job, batch):
     got = job(spark, folder, compact_every=2, **SMALL_BATCHES)
-    want = batch(ingest_jobs.readings(spark, folder))
+    want = batch(common.readings(spark, folder))
     assert_same(got.collect(), want.select(*got.columns).collect())
 
 
@@ -67,7 +68,7 @@ def test_sessions_split_on_gaps_over_thirty_minutes(spark):
 
 def test_streamed_sessions_equal_session_windows(spark, folder):
     got = stream_jobs.sensor_sessions(spark, folder, compact_every=2, **SMALL_BATCHES)
-    want = windows.sensor_sessions(ingest_jobs.readings(spark, folder))
+    want = windows.sensor_sessions(common.readings(spark, folder))
     assert_same(got.collect(), want.select(*got.columns).collect())
 
 
@@ -85,7 +86,7 @@ def test_fragments_merge_in_any_split(spark):
 
 
 def test_merged_tables_equal_one_aggregate(spark, folder):
-    r = ingest_jobs.readings(spark, folder)
+    r = common.readings(spark, folder)
     latest = stream_jobs.latest_reading_per_sensor(spark, folder, compact_every=2, **SMALL_BATCHES)
     want = stream_jobs._latest_prepare(r)
     assert_same(latest.collect(), want.collect())
@@ -105,7 +106,7 @@ def test_ingest_plan_is_narrow(spark, folder):
 def test_rolling_blocks_match_one_window(spark, folder):
     from pyspark.sql import Window
 
-    r = ingest_jobs.readings(spark, folder)
+    r = common.readings(spark, folder)
     got = reading_ops.rolling_anomalies(r, block=64)
     x = F.col("sensor_reading")
     base = r.filter(F.col("sensor_id").isNotNull() & F.col("event_timestamp").isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")) & x.isNotNull())
