@@ -34,14 +34,16 @@ def jobs() -> dict:
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="python -m eventframes", description=__doc__.split("\n\n")[0])
-    parser.add_argument("job", help="job name; --list shows them")
+    parser.add_argument("job", help="job name, or 'list' to show the jobs")
     parser.add_argument("data_dir", nargs="?", help="folder holding the input tables")
     parser.add_argument("--output", help="write the result here as Parquet")
     parser.add_argument("--show", type=int, default=20, help="rows to print when no output is given")
     args = parser.parse_args(argv)
     available = jobs()
-    if args.job == "--list" or args.job == "list":
-        print("\n".join(sorted(available)))
+    if args.job == "list":
+        for name in sorted(available):
+            doc = (inspect.getdoc(available[name]) or "").split("\n\n")[0].replace("\n", " ")
+            print(f"{name:32s} {doc}")
         return 0
     if args.job not in available or not args.data_dir:
         parser.error(f"unknown job {args.job!r} or missing data_dir; known jobs: {', '.join(sorted(available))}")
