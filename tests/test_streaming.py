@@ -186,3 +186,25 @@ def test_publish_then_follow_as_a_stream(spark, folder, fmt):
     have = sorted((key((r.sensor_id, r.sensor_type, r.sensor_reading)) for r in got), key=repr)
     assert have == want
     assert all(same(a, b) for a, b in zip(have, want))
+
+
+def test_compaction_replay_rewrites_its_own_base(spark):
+    from pyspark.sql import types as T
+
+    from eventframes.session import work_dir
+    from eventframes.streaming.merge import read_table
+
+    # Counts made up for the test, written as three batch deltas.
+    schema = T.StructType([T.StructField("k", T.IntegerType()), T.StructField("n", T.LongType())])
+    root = work_dir(spark, "t_compaction")
+
+    def combine(rows):
+        return rows.groupBy("k").agg(F.sum("n").cast("long").alias("n"))
+
+    for b in range(3):
+        spark.createDataFrame([(1, 1), (b, 10)], schema).write.mode("overwrite").parquet(f"{root}/delta/batch={b}")
+    for _ in range(2):  # the second pass is a replay of batch 2's compaction
+        merged = read_table(spark, root, schema, combine, upto=2, base_below=2)
+        merged.write.mode("overwrite").parquet(f"{root}/base/upto=2")
+    got = dict(map(tuple, read_table(spark, root, schema, combine).collect()))
+    assert got == {0: 10, 1: 13, 2: 10}
