@@ -39,11 +39,20 @@ def data_root():
     return root
 
 
+def tables_in(data_root: str, name: str) -> str:
+    """The table folder ``name`` under the test data root; the test is
+    skipped when that folder is not there."""
+    folder = os.path.join(data_root, name)
+    if not os.path.isdir(folder):
+        pytest.skip(f"no {name} tables under TEST_DATA_DIR")
+    return folder
+
+
 @pytest.fixture(scope="session")
 def sf001(data_root):
-    return os.path.join(data_root, "sf0.01")
+    return tables_in(data_root, "sf0.01")
 
 
 @pytest.fixture(scope="session")
 def odd(data_root):
-    return os.path.join(data_root, "odd")
+    return tables_in(data_root, "odd")

@@ -1,20 +1,20 @@
 """Jobs checked row by row against plain-Python statements of their rules."""
 
 import math
-import os
 
 import pytest
 
 from eventframes.jobs import codec_jobs, ingest_jobs
 from eventframes.sources import tables
 from tests.rules import contract_labels, json_text_fields, quarantine_reason
+from tests.conftest import tables_in
 
 FOLDERS = ["sf0.01", "odd"]
 
 
 @pytest.mark.parametrize("folder_name", FOLDERS)
 def test_json_contract_check(spark, data_root, folder_name):
-    folder = os.path.join(data_root, folder_name)
+    folder = tables_in(data_root, folder_name)
     bodies = {r.payload_id: r.body for r in tables.load(spark, folder, "raw_payloads").collect()}
     out = codec_jobs.json_contract_check(spark, folder).collect()
     assert len(out) == len(bodies)
@@ -41,7 +41,7 @@ def _text_matches(got, want):
 
 @pytest.mark.parametrize("folder_name", FOLDERS)
 def test_json_decode(spark, data_root, folder_name):
-    folder = os.path.join(data_root, folder_name)
+    folder = tables_in(data_root, folder_name)
     msgs = {(r.partition, r.offset): r.value for r in
             tables.load(spark, folder, "topic_messages").filter("topic = 'readings_json'").collect()}
     bad = []
@@ -59,7 +59,7 @@ def test_json_decode(spark, data_root, folder_name):
 
 @pytest.mark.parametrize("folder_name", FOLDERS)
 def test_ingest_quarantine(spark, data_root, folder_name):
-    folder = os.path.join(data_root, folder_name)
+    folder = tables_in(data_root, folder_name)
     msgs = {(r.topic, r.partition, r.offset): r.value for r in tables.load(spark, folder, "topic_messages").collect()}
     out = ingest_jobs.ingest_quarantine(spark, folder).collect()
     assert len(out) == len(msgs)
@@ -73,7 +73,7 @@ def test_ingest_quarantine(spark, data_root, folder_name):
 def test_readings_exactly_once(spark, data_root, folder_name):
     from tests.rules import avro_record, json_record
 
-    folder = os.path.join(data_root, folder_name)
+    folder = tables_in(data_root, folder_name)
     sent = {}
     for r in tables.load(spark, folder, "send_log").collect():
         sent.setdefault((r.topic, r.key), r.reading_id)
@@ -107,7 +107,7 @@ def test_readings_exactly_once(spark, data_root, folder_name):
 def test_avro_encode(spark, data_root, folder_name):
     from tests.rules import avro_value
 
-    folder = os.path.join(data_root, folder_name)
+    folder = tables_in(data_root, folder_name)
     recs = {r.reading_id: r for r in tables.load(spark, folder, "sensor_readings").collect()}
     bad = []
     for r in codec_jobs.avro_encode(spark, folder).collect():
@@ -127,7 +127,7 @@ def test_avro_encode(spark, data_root, folder_name):
 def test_json_encode(spark, data_root, folder_name):
     import json
 
-    folder = os.path.join(data_root, folder_name)
+    folder = tables_in(data_root, folder_name)
     recs = {r.reading_id: r for r in tables.load(spark, folder, "sensor_readings").collect()}
     bad = []
     for r in codec_jobs.json_encode(spark, folder).collect():
@@ -154,7 +154,7 @@ def test_delivery_and_dead_letter_summaries(spark, data_root, folder_name):
 
     from eventframes.jobs import reading_jobs
 
-    folder = os.path.join(data_root, folder_name)
+    folder = tables_in(data_root, folder_name)
     msgs = {}
     for r in tables.load(spark, folder, "topic_messages").collect():
         msgs[(r.topic, r.partition, r.offset)] = r

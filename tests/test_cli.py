@@ -1,6 +1,6 @@
-import os
 
 from eventframes.__main__ import jobs, main
+from tests.conftest import tables_in
 
 
 def test_every_job_is_listed():
@@ -11,5 +11,5 @@ def test_every_job_is_listed():
 
 def test_runs_a_job_to_parquet(spark, data_root, tmp_path):
     out = str(tmp_path / "usage")
-    assert main(["schema_usage", os.path.join(data_root, "sf0.01"), "--output", out]) == 0
+    assert main(["schema_usage", tables_in(data_root, "sf0.01"), "--output", out]) == 0
     assert spark.read.parquet(out).count() > 0

@@ -1,13 +1,13 @@
 """Every job runs on tables with no rows and returns an empty or summary
 result instead of failing."""
 
-import os
 import tempfile
 
 import pytest
 
 from eventframes.__main__ import jobs
 from eventframes.sources import tables
+from tests.conftest import tables_in
 
 TABLES = ["sensor_readings", "send_log", "topic_messages", "raw_payloads", "registry_schemas"]
 
@@ -16,7 +16,7 @@ TABLES = ["sensor_readings", "send_log", "topic_messages", "raw_payloads", "regi
 def empty_dir(spark, data_root):
     folder = tempfile.mkdtemp(prefix="empty-tables-")
     for t in TABLES:
-        tables.load(spark, os.path.join(data_root, "sf0.01"), t).limit(0).coalesce(1).write.parquet(f"{folder}/{t}.parquet")
+        tables.load(spark, tables_in(data_root, "sf0.01"), t).limit(0).coalesce(1).write.parquet(f"{folder}/{t}.parquet")
     return folder
 
 

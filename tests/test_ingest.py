@@ -1,10 +1,10 @@
-import os
 
 import pytest
 
 from eventframes.jobs import ingest_jobs
 from eventframes.sources import tables
 from tests.rules import avro_record, json_record, same
+from tests.conftest import tables_in
 
 
 def _messages(spark, folder, topic):
@@ -18,7 +18,7 @@ def _messages(spark, folder, topic):
     ("readings_avro", ingest_jobs.avro_ingest_stream, avro_record),
 ])
 def test_ingest_matches_rules(spark, data_root, folder_name, topic, job, rule):
-    folder = os.path.join(data_root, folder_name)
+    folder = tables_in(data_root, folder_name)
     msgs = _messages(spark, folder, topic)
     out = job(spark, folder).collect()
     total = tables.load(spark, folder, "topic_messages").filter(f"topic = '{topic}'").count()

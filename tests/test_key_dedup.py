@@ -3,6 +3,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import functions as F
 
 from eventframes.streaming.dedup import STATE_SCHEMA, dedup_batch
+from tests.conftest import tables_in
 
 T0 = datetime(2024, 3, 1, 0, 0, 0)
 
@@ -36,7 +37,7 @@ def test_job_over_the_log(spark, data_root):
     from eventframes.jobs import stream_jobs
     from eventframes.sources import tables
 
-    folder = os.path.join(data_root, "odd")
+    folder = tables_in(data_root, "odd")
     log = {(r.topic, r.partition, r.offset): r for r in tables.load(spark, folder, "topic_messages").collect()}
     kept = stream_jobs.streaming_key_dedup(spark, folder).collect()
     positions = [(r.topic, r.partition, r.offset) for r in kept]

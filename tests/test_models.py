@@ -1,14 +1,14 @@
-import os
 
 from pyspark.sql import functions as F
 
 from eventframes.functions.text import normalize_type
 from eventframes.jobs import model_jobs
 from eventframes.sources import tables
+from tests.conftest import tables_in
 
 
 def test_type_inference_agrees_with_single_label_sensors(spark, data_root):
-    folder = os.path.join(data_root, "odd")
+    folder = tables_in(data_root, "odd")
     got = model_jobs.sensor_type_inference(spark, folder)
     recs = tables.load(spark, folder, "sensor_readings")
     single = (
@@ -23,14 +23,14 @@ def test_type_inference_agrees_with_single_label_sensors(spark, data_root):
 
 
 def test_mixture_recovers_two_populations(spark, data_root):
-    rows = model_jobs.reading_mixture_fit(spark, os.path.join(data_root, "sf0.01")).orderBy("component").collect()
+    rows = model_jobs.reading_mixture_fit(spark, tables_in(data_root, "sf0.01")).orderBy("component").collect()
     assert len(rows) == 2
     assert abs(rows[0].mean - 25) < 1 and abs(rows[1].mean - 100) < 2
     assert abs(sum(r.weight for r in rows) - 1) < 1e-9
 
 
 def test_forecast_and_clusters_cover_sensors(spark, data_root):
-    folder = os.path.join(data_root, "sf0.01")
+    folder = tables_in(data_root, "sf0.01")
     f = model_jobs.reading_forecast(spark, folder)
     assert f.filter(F.col("forecast").isNull() | F.isnan("forecast")).count() == 0
     c = model_jobs.sensor_profile_clustering(spark, folder)

@@ -1,7 +1,6 @@
 """Raw-payload reports, transcodes, rekeying, heavy hitters and
 reconciliation checked against plain-Python versions of their rules."""
 
-import os
 import struct
 from collections import Counter, defaultdict
 
@@ -11,13 +10,14 @@ from eventframes.jobs import codec_jobs, reading_jobs
 from eventframes.sources import tables
 from tests.compare import assert_same
 from tests.rules import avro_record, avro_value, contract_labels, json_record, quarantine_reason, same
+from tests.conftest import tables_in
 
 FOLDERS = ["sf0.01", "odd"]
 
 
 @pytest.fixture(scope="module", params=FOLDERS)
 def folder(request, data_root):
-    return os.path.join(data_root, request.param)
+    return tables_in(data_root, request.param)
 
 
 def test_payload_reports(spark, folder):

@@ -1,7 +1,6 @@
 """Publishing: contracts, reject sinks, and values that decode back to the
 records that passed."""
 
-import os
 import struct
 
 import pytest
@@ -14,6 +13,7 @@ from eventframes.plans import publish as pub
 from eventframes.plans.ingest import ingest
 from eventframes.session import work_dir
 from eventframes.sources import tables
+from tests.conftest import tables_in
 
 FIELDS = ["sensor_id", "sensor_type", "sensor_reading", "event_timestamp"]
 
@@ -40,7 +40,7 @@ def test_violations_without_reject_sink_fail(spark):
 
 @pytest.mark.parametrize("fmt", ["json", "avro"])
 def test_publish_round_trip(spark, data_root, fmt):
-    folder = os.path.join(data_root, "odd")
+    folder = tables_in(data_root, "odd")
     recs = tables.load(spark, folder, "sensor_readings").select(*FIELDS)
     run = work_dir(spark, f"t_pub_{fmt}")
     topic = f"readings_{fmt}"

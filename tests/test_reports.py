@@ -2,7 +2,6 @@
 computations over the same readings."""
 
 import math
-import os
 import statistics
 from collections import Counter, defaultdict
 from datetime import timedelta
@@ -12,6 +11,7 @@ import pytest
 from eventframes.jobs import common
 from eventframes.jobs import ingest_jobs, reading_jobs
 from tests.compare import assert_same
+from tests.conftest import tables_in
 
 FOLDERS = ["sf0.01", "odd"]
 
@@ -26,7 +26,7 @@ def finite(x):
 
 @pytest.fixture(scope="module", params=FOLDERS)
 def case(request, spark, data_root):
-    folder = os.path.join(data_root, request.param)
+    folder = tables_in(data_root, request.param)
     rows = common.readings(spark, folder).collect()
     return folder, rows
 

@@ -1,9 +1,9 @@
-import os
 
 import pytest
 
 from eventframes.jobs import codec_jobs, log_jobs, reading_jobs
 from tests.compare import assert_same, duck
+from tests.conftest import tables_in
 
 CASES = [
     (log_jobs.frame_header_parse, log_jobs.FRAME_HEADER_SQL),
@@ -35,7 +35,7 @@ CASES = [
 @pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_job_matches_sql(spark, data_root, folder_name, job, sql):
-    folder = os.path.join(data_root, folder_name)
+    folder = tables_in(data_root, folder_name)
     got = job(spark, folder).collect()
     want = duck(folder).execute(sql).fetchall()
     assert_same(got, want)

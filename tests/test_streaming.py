@@ -1,7 +1,6 @@
 """Streaming jobs: restarts, backfill then follow, and merged tables equal
 one batch computation over all rows."""
 
-import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,6 +13,7 @@ from eventframes.operators import readings as reading_ops
 from eventframes.plans.ingest import ingest
 from eventframes.streaming import windows
 from tests.compare import assert_same
+from tests.conftest import tables_in
 
 
 # Small files so that streamed jobs run over several micro-batches.
@@ -22,7 +22,7 @@ SMALL_BATCHES = {"records_per_file": 1500, "files_per_trigger": 1}
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
 def folder(request, data_root):
-    return os.path.join(data_root, request.param)
+    return tables_in(data_root, request.param)
 
 
 def test_resume_after_stop_equals_one_run(spark, folder):
