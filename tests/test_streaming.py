@@ -44,8 +44,12 @@ def test_stream_append_sink_keeps_every_row(spark, folder):
 
 def test_readings_archive_partitions_round_trip(spark, folder):
     got = ingest_jobs.readings_archive(spark, folder)
-    assert got.count() == read_log(spark, folder).count()
     assert got.filter(F.col("event_date") != F.to_date("event_timestamp")).count() == 0
+    keep = ("topic", "partition", "offset")
+    want = ingest(read_log(spark, folder, JSON_TOPIC), "json", keep=keep).unionByName(
+        ingest(read_log(spark, folder, "readings_avro"), "avro", keep=keep)
+    ).withColumn("event_date", F.to_date("event_timestamp"))
+    assert_same(got.collect(), want.select(*got.columns).collect())
 
 
 @pytest.mark.parametrize("job,batch", [
