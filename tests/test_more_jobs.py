@@ -190,3 +190,27 @@ def test_payload_field_census(spark, folder):
     want = [(f, len(ts), len(ts) / len(msgs), f in declared, f not in declared and f.lower() in declared, min(ts), max(ts))
             for f, ts in seen.items()]
     assert_same(log_jobs.payload_field_census(spark, folder).collect(), want)
+
+
+def test_topic_dump(spark, folder):
+    from eventframes.jobs import log_jobs
+
+    msgs = [r for r in tables.load(spark, folder, "topic_messages").collect() if r.topic == "readings_json"]
+    got = Counter()
+    for r in log_jobs.topic_dump(spark, folder).collect():
+        got[(r.partition, r.offset, r.key_hex, r.value_hex, r.schema_id, r.payload_text)] += 1
+    want = Counter()
+    for m in msgs:
+        v = None if m.value is None else bytes(m.value)
+        sid = int.from_bytes(v[1:5], "big") if v is not None and len(v) >= 5 and v[0] == 0 else None
+        try:
+            text = None if v is None else v[5:].decode("utf-8")
+        except UnicodeDecodeError:
+            text = "<open>"
+        key_hex = None if m.key is None else bytes(m.key).hex().upper()
+        want[(m.partition, m.offset, key_hex, None if v is None else v.hex().upper(), sid, text)] += 1
+    opened = Counter({k[:5]: n for k, n in want.items() if k[5] == "<open>"})
+    exact = want - Counter({k: n for k, n in want.items() if k[5] == "<open>"})
+    rest = got - exact
+    assert sum(rest.values()) == sum(opened.values())
+    assert Counter(k[:5] for k in rest.elements()) == opened
