@@ -212,3 +212,12 @@ def test_compaction_replay_rewrites_its_own_base(spark):
         merged.write.mode("overwrite").parquet(f"{root}/base/upto=2")
     got = dict(map(tuple, read_table(spark, root, schema, combine).collect()))
     assert got == {0: 10, 1: 13, 2: 10}
+
+
+def test_scans_push_filters_and_prune_columns(spark, folder):
+    from eventframes.jobs import log_jobs
+
+    plan = ingest(read_log(spark, folder, JSON_TOPIC), "json")._jdf.queryExecution().executedPlan().toString()
+    assert "EqualTo(topic,readings_json)" in plan
+    usage = log_jobs.schema_usage(spark, folder)._jdf.queryExecution().executedPlan().toString()
+    assert "ReadSchema: struct<value:binary,topic:string,partition:int,offset:bigint>" in usage
