@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import unicodedata
+from array import array
 from functools import cache
 
 import numpy as np
@@ -17,8 +18,10 @@ from tokenizers import Tokenizer
 ID_TYPE = np.dtype("<u2")
 #: Words with later characters go through the tokenizer as they are.
 LAST_PLAIN = "\u2fff"
+#: Most words are letters only, or letters and one of these.
+MARKS = (".", ",", "!", "?")
 #: Words whose ids a worker remembers before it starts anew.
-REMEMBERED = 700_000
+REMEMBERED = 1_000_000
 
 
 class WordIds(dict):
@@ -46,12 +49,18 @@ class WordIds(dict):
             ids = self[word] = self.whole(word)
             return ids
         plain = unicodedata.normalize("NFC", word).replace("Σ", "σ").lower()
-        ids = self[word] = b"".join([self.runs.get(r) or self.run(r) for r in self.RUNS.findall(plain)])
+        if plain.isalpha():
+            runs = [plain]
+        elif plain[-1:] in MARKS and plain[:-1].isalpha():
+            runs = [plain[:-1], plain[-1]]
+        else:
+            runs = self.RUNS.findall(plain)
+        ids = self[word] = b"".join([self.runs.get(r) or self.run(r) for r in runs])
         return ids
 
     def run(self, run: str) -> bytes:
         shown = run.encode().decode("latin-1").translate(self.letters)
-        ids = self.runs[run] = np.array([t.id for t in self.model.tokenize(shown)], ID_TYPE).tobytes()
+        ids = self.runs[run] = array("H", [t.id for t in self.model.tokenize(shown)]).tobytes()
         return ids
 
     def whole(self, text: str) -> bytes:
