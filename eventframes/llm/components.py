@@ -24,7 +24,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges are checkpointed after each round."""
     checkpoint_root(edges.sparkSession)
     a, b = edges.columns
-    edges = edges.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).filter("u != v").distinct()
+    edges = edges.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).filter("u != v").distinct().checkpoint()
     before = None
     while True:
         both = edges.union(edges.select("v", "u")).toDF("u", "v")
