@@ -7,6 +7,7 @@ projection; everything is evaluated by built-in SQL functions.
 from __future__ import annotations
 
 from typing import NamedTuple
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -115,7 +116,9 @@ def text_counts(df: DataFrame, text: str = "text") -> DataFrame:
     step = F.transform("starts", lambda s, k: F.least(F.lit(WINDOW), F.get("starts", k + 1) - s))
     covered = F.coalesce(F.aggregate(step, F.lit(0), lambda total, n: total + n), F.lit(0)).cast("long")
     counts = F.struct(*counted, covered.alias("n_repeat_words")).alias("counts")
-    return starts.select("row.*", counts).drop("_")
+    # Observed so that filters on the counts aren't rewritten into copies of
+    # the expressions above, which would be evaluated for every word.
+    return starts.select("row.*", counts).drop("_").observe(f"texts_{uuid4().hex}", F.count(F.lit(1)).alias("texts"))
 
 
 def judged(df: DataFrame, thresholds: tuple[Threshold, ...] = THRESHOLDS) -> DataFrame:
