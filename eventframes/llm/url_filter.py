@@ -13,6 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from eventframes.session import checkpoint_root
 from eventframes.sources.tables import load
 
 
@@ -70,6 +71,7 @@ def rule_for(rules: tuple[Rule, ...], host: Column, path: Column) -> Column:
 def with_templates(urls: DataFrame) -> DataFrame:
     """Add ``template`` to rows with ``host`` and ``path``: the path's
     segments, wildcards for variable ones."""
+    checkpoint_root(urls.sparkSession)
     rows = urls.withColumns({"segments": F.split(F.substr("path", F.lit(2)), "/", DEPTH), "template": F.array().cast("array<string>")})
     for level in range(DEPTH):
         rows = rows.withColumn("segment", F.get("segments", F.lit(level)))
@@ -79,7 +81,8 @@ def with_templates(urls: DataFrame) -> DataFrame:
         rows = rows.join(kept.select("host", "template", "segment", F.lit(True).alias("kept")), ["host", "template", "segment"], "left")
         step = F.when(F.col("kept"), F.col("segment")).otherwise(WILD)
         longer = F.when(F.col("segment").isNull(), F.col("template")).otherwise(F.array_append("template", step))
-        rows = rows.withColumn("template", longer).drop("kept")
+        # Each level reads the last one twice; stored, the plan doesn't double.
+        rows = rows.withColumn("template", longer).drop("kept").checkpoint()
     return rows.drop("segments", "segment")
 
 
