@@ -18,8 +18,8 @@ def interleaved_shards(df: DataFrame, source: Column, key: Column, shards: int,
     """Add ``shard`` (0 to ``shards`` - 1) and ``slot`` (place in the shard,
     gapless from 0) to every row.
 
-    Shards differ by at most one row, and a source's rows in a shard by
-    little more than one from its share.  ``key`` seeds the shuffle; rows
+    Shards differ by at most one row, and a source's rows in a shard from
+    its share by at most as many as there are sources.  ``key`` seeds the shuffle; rows
     with equal keys are ordered by their other columns, so only identical
     rows can change places between runs.  A null source is a source of its
     own.  Columns named shard or slot are replaced."""
