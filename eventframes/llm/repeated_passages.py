@@ -13,6 +13,8 @@ from __future__ import annotations
 import hashlib
 import tempfile
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -28,10 +30,12 @@ STRING, ANCHOR = 50, 8
 #: Places that the anchor may have in a string.
 PLACES = STRING - ANCHOR + 1
 #: Text cut at once, and text of a shard held in memory, in bytes.
-CUT_BYTES, HELD_BYTES = 1 << 23, 1 << 27
+CUT_BYTES, HELD_BYTES = 3 << 21, 3 << 25
+#: Runs copied at once.
+SLICE = 1 << 14
 #: Buckets on disk for a shard that does not fit.
 BUCKETS = 64
-#: Shards for each shuffle partition, to fill partitions evenly.
+#: Shards for each shuffle partition.
 SPREAD = 4
 LAST_KEY = (1 << 63) - 1
 
@@ -40,8 +44,9 @@ LAST_KEY = (1 << 63) - 1
 RUN = np.dtype([("doc", "<i8"), ("start", "<i8"), ("back", "u1"), ("count", "u1")])
 
 
-def anchors(chars: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For the string at each position, the place of its anchor and its hash.
+def anchors(chars: np.ndarray) -> np.ndarray:
+    """For the string at each position, the hash of its anchor, in the upper
+    32 bits, and the anchor's place.
 
     Of equal anchors the first counts."""
     hashes = gram_hashes(chars.astype(np.uint32))
@@ -52,7 +57,18 @@ def anchors(chars: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         step = min(width, PLACES - width)
         least = np.minimum(least[:-step], least[step:])
         width += step
-    return (least & np.uint64(0xFFFFFFFF)).astype(np.int64), (least >> np.uint64(32)).astype(np.int64)
+    return least
+
+
+def joined(chars: np.ndarray, begin: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """The ``size`` bytes from each ``begin`` on, one after the other."""
+    ends = np.cumsum(size)
+    parts = [chars[:0]]
+    for low in range(0, len(size), SLICE):
+        at = slice(low, low + SLICE)
+        n = size[at]
+        parts.append(chars[np.repeat(begin[at] - ends[at] + n + ends[low] - n[0], n) + np.arange(n.sum())])
+    return np.concatenate(parts)
 
 
 def runs(docs: np.ndarray, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -63,19 +79,20 @@ def runs(docs: np.ndarray, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray,
     ends = np.cumsum(sizes)
     if len(chars) < STRING:
         return np.zeros(0, RUN), np.zeros(0, np.int64), chars[:0]
-    places, hashes = anchors(chars)
-    text = np.repeat(np.arange(len(texts)), sizes)[: len(places)]
-    at = np.flatnonzero(np.arange(len(places)) + STRING <= ends[text])  # strings within one text
-    new = np.ones(len(at), bool)
-    new[1:] = (np.diff(at) != 1) | (np.diff(places[at]) != 0)
-    first = np.flatnonzero(new)
-    begin = at[first]
-    found = np.zeros(len(first), RUN)
-    found["doc"], found["start"] = docs[text[begin]], begin - (ends - sizes)[text[begin]]
-    found["back"], found["count"] = places[begin] - begin, np.diff(np.append(first, len(at)))
+    least = anchors(chars)
+    whole = np.ones(len(least), bool)
+    for end, size in zip(ends.tolist(), sizes.tolist()):
+        whole[end - min(size, STRING - 1) : end] = False  # strings that run into the next text
+    new = np.ones(len(least) + 1, bool)
+    new[1:-1] = (least[1:] != least[:-1]) | (whole[1:] != whole[:-1])
+    begin, last = np.flatnonzero(new[:-1] & whole), np.flatnonzero(new[1:] & whole)
+    text = np.searchsorted(ends, begin, "right")
+    anchor = least[begin]
+    found = np.zeros(len(begin), RUN)
+    found["doc"], found["start"] = docs[text], begin - (ends - sizes)[text]
+    found["back"], found["count"] = (anchor & np.uint64(0xFFFFFFFF)).astype(np.int64) - begin, last - begin + 1
     size = found["count"].astype(np.int64) + STRING - 1
-    index = np.repeat(begin - np.cumsum(size) + size, size) + np.arange(size.sum())
-    return found, hashes[begin], chars[index]
+    return found, (anchor >> np.uint64(32)).astype(np.int64), joined(chars, begin, size)
 
 
 def dealt(found: np.ndarray, chars: np.ndarray, to: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -85,7 +102,7 @@ def dealt(found: np.ndarray, chars: np.ndarray, to: np.ndarray) -> Iterator[tupl
     begin = (np.cumsum(size) - size)[order]
     found, to, size = found[order], to[order], size[order]
     ends = np.cumsum(size)
-    chars = chars[np.repeat(begin - ends + size, size) + np.arange(size.sum())]
+    chars = joined(chars, begin, size)
     first = np.flatnonzero(np.append(True, np.diff(to) != 0)[: len(to)])
     for low, high in zip(first, np.append(first[1:], len(to))):
         yield int(to[low]), found[low:high], chars[ends[low] - size[low] : ends[high - 1]]
@@ -214,21 +231,26 @@ def _cut(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBa
     yield cut(docs, texts)
 
 
-def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _unpacked(rows: Iterator[tuple]) -> ShardQueue:
     queue, unpacker = ShardQueue(), zstandard.ZstdDecompressor()
-    for batch in batches:
-        for packed, chars in zip(batch["runs"], batch["chars"]):
-            data = unpacker.decompress(packed.as_py())
-            found, at = np.zeros(len(data) // RUN.itemsize, RUN), 0
-            for name in RUN.names:
-                kind = RUN[name]
-                found[name] = np.frombuffer(data, kind, len(found), at)
-                at += kind.itemsize * len(found)
-            found["doc"] = np.cumsum(found["doc"])
-            queue.push(found, np.frombuffer(unpacker.decompress(chars.as_py()), np.uint8))
-    for found, chars in queue.pop():
-        if len(found):  # else a bucket on disk stayed empty
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in repeats(found, chars)], ["doc", "start", "end"])
+    for _, packed, chars in rows:
+        data = unpacker.decompress(packed.as_py())
+        found, at = np.zeros(len(data) // RUN.itemsize, RUN), 0
+        for name in RUN.names:
+            found[name] = np.frombuffer(data, RUN[name], len(found), at)
+            at += RUN[name].itemsize * len(found)
+        found["doc"] = np.cumsum(found["doc"])
+        queue.push(found, np.frombuffer(unpacker.decompress(chars.as_py()), np.uint8))
+    return queue
+
+
+def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compare the strings of one shard after the other; rows come sorted by shard."""
+    rows = (row for batch in batches for row in zip(batch["shard"].to_pylist(), batch["runs"], batch["chars"]))
+    for _, shard in groupby(rows, itemgetter(0)):
+        for found, chars in _unpacked(shard).pop():
+            if len(found):  # else a bucket on disk stayed empty
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in repeats(found, chars)], ["doc", "start", "end"])
 
 
 def repeated_spans(df: DataFrame, key: Column, text: Column) -> DataFrame:
@@ -241,7 +263,7 @@ def repeated_spans(df: DataFrame, key: Column, text: Column) -> DataFrame:
     shards = SPREAD * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = df.select(key.alias("doc"), F.coalesce(text, F.lit("")).alias("text"))
     cut = rows.mapInArrow(lambda batches: _cut(batches, shards), "shard bigint, runs binary, chars binary")
-    return cut.repartition("shard").mapInArrow(_compared, "doc bigint, start bigint, end bigint")
+    return cut.repartition("shard").sortWithinPartitions("shard").mapInArrow(_compared, "doc bigint, start bigint, end bigint")
 
 
 def _packed(texts: pa.Array) -> pa.Array:
