@@ -18,37 +18,39 @@ LENIENT_OPTIONS = {"allowSingleQuotes": "false"}
 _SENTINEL = "\u0000eof"
 _SENTINEL_JSON = ',"\\u0000eof"]'
 
+# Field of the object that ends such an array in lenient parsing.
+_END = "\u0000end"
+_END_JSON = ',{"\\u0000end":1}]'
+
 # Number text as a JSON number or a numeric string may carry it.
-NUMBER_TEXT = r"^-?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?$|^(?:NaN|-?Infinity)$"
-INTEGER_TEXT = r"^-?[0-9]+$"
+NUMBER_TEXT = r"^-?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z|^(?:NaN|-?Infinity)\z"
+INTEGER_TEXT = r"^-?[0-9]+\z"
 
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def parse_single_object(text, schema: T.StructType) -> Column:
-    """Parse ``text`` as exactly one JSON object under ``schema``.
-
-    Returns the struct, or null when the text is null, empty, not JSON, has
-    text after the object, or holds anything but a single object.  Fields are
-    matched by exact name, the last repeated name wins, missing fields and
-    fields that do not fit their type are null.  As one expression the
-    parsed array is referenced twice; :func:`single_object` stages it so
-    the text is parsed once per row."""
-    wrapped = F.concat(F.lit("["), _col(text), F.lit("]"))
-    arr = F.from_json(wrapped, T.ArrayType(schema), LENIENT_OPTIONS)
-    return F.when(F.size(arr) == 1, F.element_at(arr, 1))
+def single_object(df: DataFrame, text, schema: T.StructType, out: str) -> DataFrame:
+    """Add struct ``out``: ``text`` parsed as exactly one JSON object.
 
+    It is null when the text is null, empty, not JSON, has text after the
+    object, or holds anything but a single object.  Fields are matched by
+    exact name, the last repeated name wins, missing fields and fields that
+    do not fit their type are null.
 
-def single_object(df: DataFrame, text, schema: T.StructType, out: str) -> DataFrame:
-    """Add struct ``out``: :func:`parse_single_object` staged over two
-    projections, so the parsed array is computed once and then only read."""
+    The object is parsed as the first element of an array that ends in a
+    marker, in a projection of its own, so the text is parsed once and text
+    after the object leaves the marker out of place."""
     arr = f"_arr_{out}"
     keep = [F.col(f"`{c}`") for c in df.columns]
-    wrapped = F.concat(F.lit("["), _col(text), F.lit("]"))
-    parsed = df.select(*keep, F.from_json(wrapped, T.ArrayType(schema), LENIENT_OPTIONS).alias(arr))
-    return parsed.select(*keep, F.when(F.size(arr) == 1, F.element_at(arr, 1)).alias(out))
+    element = T.StructType([*schema.fields, T.StructField(_END, T.IntegerType())])
+    wrapped = F.concat(F.lit("["), _col(text), F.lit(_END_JSON))
+    parsed = df.select(*keep, F.from_json(wrapped, T.ArrayType(element), LENIENT_OPTIONS).alias(arr))
+    whole = (F.size(arr) == 2) & F.get(arr, F.lit(1))[_END].isNotNull()
+    first = F.get(arr, F.lit(0))
+    fields = F.struct(*[first[f.name].alias(f.name) for f in schema.fields])
+    return parsed.select(*keep, F.when(whole & first.isNotNull(), fields).alias(out))
 
 
 def number_text(c: Column) -> Column:
@@ -92,6 +94,12 @@ def text_to_int(c: Column) -> Column:
     return F.when(c.rlike(INTEGER_TEXT), c.try_cast("int"))
 
 
+def whole_number(c: Column) -> Column:
+    """A variant that holds an integer number as long, else null; text and
+    numbers with a fraction don't count."""
+    return F.when(F.schema_of_variant(c) == "BIGINT", F.try_variant_get(c, "$", "bigint"))
+
+
 def text_to_double(c: Column) -> Column:
     """A number or numeric text as double, else null."""
     return F.when(c.rlike(NUMBER_TEXT), c.try_cast("double"))

@@ -26,31 +26,15 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return tables.load(spark, data_dir, name)
 
 
-def log_source(data_dir: str) -> TopicSource:
+def log_source(spark: SparkSession, data_dir: str) -> TopicSource:
     """The stored message log as a topic source a stream can follow."""
-    return TopicSource.parquet_file(data_dir, f"{LOG_TABLE}.parquet")
+    return TopicSource.stored(spark, tables.table_path(data_dir, LOG_TABLE))
 
 
-def spread(spark: SparkSession, df: DataFrame) -> DataFrame:
-    """Give CPU-heavy work at least one task per core.
-
-    When a batch scan yields fewer partitions than the session's default
-    parallelism (a few large row groups), rows are dealt round-robin to that
-    many partitions, as Kafka's ``minPartitions`` option does for a topic.
-    A large input already has more partitions than cores and is left as it
-    is."""
-    want = spark.sparkContext.defaultParallelism
-    return df.repartition(want) if df.rdd.getNumPartitions() < want else df
-
-
-def read_log(spark: SparkSession, data_dir: str, topics=None, stream: bool = False, decode: bool = False) -> DataFrame:
-    """The message log, optionally only some topics.  ``decode`` marks a
-    batch read whose messages are decoded before any shuffle, which is then
-    spread over the cores (see :func:`spread`); where a deduplication
-    shuffle comes first, it spreads the rows already."""
+def read_log(spark: SparkSession, data_dir: str, topics=None, stream: bool = False) -> DataFrame:
+    """The message log, optionally only some topics."""
     prepare(spark)
-    df = read_topic(spark, log_source(data_dir), topics, stream=stream)
-    return spread(spark, df) if decode and not stream else df
+    return read_topic(spark, log_source(spark, data_dir), topics, stream=stream)
 
 
 def read_back(spark: SparkSession, schema, path: str) -> DataFrame:
@@ -80,7 +64,7 @@ def stream_to_parquet(spark: SparkSession, df: DataFrame, name: str, partition_b
 
 def readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exactly-once readings as a lazy plan, for the reports built on them."""
-    return exactly_once(read_log(spark, data_dir, decode=True), table(spark, data_dir, "send_log"))
+    return exactly_once(read_log(spark, data_dir), table(spark, data_dir, "send_log"))
 
 
 def checkpointed_readings(spark: SparkSession, data_dir: str) -> DataFrame:

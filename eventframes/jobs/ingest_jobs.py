@@ -11,7 +11,6 @@ from eventframes.model import SENSOR_READING
 from eventframes.operators.codecs import decode_messages
 from eventframes.plans.ingest import READING_FORMATS, decode_all, exactly_once, ingest
 from eventframes.session import checkpoint_root, work_dir
-from eventframes.sizing import small_side
 from eventframes.sources.topics import TopicSource, read_topic
 from eventframes.streaming.sinks import run_to_end, start_append
 
@@ -92,8 +91,7 @@ def backfill_then_follow(spark: SparkSession, data_dir: str, topic: str = JSON_T
     _land(log.filter(F.col("offset") >= cut), landing)
     ends = read_back(spark, "topic string, partition int, end_offset bigint", ends_path)
     stream = read_topic(spark, TopicSource(path=landing), topic, stream=True)
-    # One row per topic partition; broadcast after checking that bound.
-    after = stream.join(small_side(ends), ["topic", "partition"], "left").filter(
+    after = stream.join(ends, ["topic", "partition"], "left").filter(
         F.col("end_offset").isNull() | (F.col("offset") > F.col("end_offset"))
     )
     rows = ingest(after, fmt, keep=("partition", "offset"))

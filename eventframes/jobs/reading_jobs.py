@@ -48,7 +48,7 @@ def top_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_heavy_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sensors with at least 1% of the messages of both topics."""
-    log = read_log(spark, data_dir, decode=True)
+    log = read_log(spark, data_dir)
     decoded = decode_all(log).select("topic", "partition", "offset", F.col("event.sensor_id").alias("sensor_id"))
     return ops.heavy_sensors(distinct_messages(decoded))
 
@@ -91,7 +91,7 @@ def rolling_sensor_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 def robust_sensor_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each type's typical reading after repeatedly dropping readings beyond
     three standard deviations."""
-    return ops.robust_baseline(spark, readings(spark, data_dir))
+    return ops.robust_baseline(readings(spark, data_dir))
 
 
 def silent_sensor_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

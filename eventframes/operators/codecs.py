@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from eventframes.functions import avro as avro_fn
 from eventframes.functions.frames import add_frame, payload_text, strip_frame
-from eventframes.functions.json import decode_json, encode_json, number_text, single_object, text_to_double, text_to_int
+from eventframes.functions.json import decode_json, encode_json, number_text, single_object, text_to_double, text_to_int, whole_number
 from eventframes.functions.keys import random_key, stable_key
 from eventframes.functions.time import event_time, stamp
 from eventframes.model import AvroField, EventType
@@ -76,10 +76,11 @@ def native_avro_available(spark) -> bool:
 def json_reader_schema(event_type: EventType) -> T.StructType:
     """What the JSON parser reads for each field before typing it: text for
     ids, names and readings (so numbers, numeric strings and NaN tokens can
-    all be judged), and integer epoch milliseconds for the event time."""
+    all be judged), and the value with its type for whole numbers such as the event
+    time, so that the last of repeated fields is judged."""
     fields = []
     for f in event_type.schema.fields:
-        t = T.LongType() if isinstance(f.dataType, (T.TimestampType, T.LongType)) else T.StringType()
+        t = T.VariantType() if isinstance(f.dataType, (T.TimestampType, T.LongType)) else T.StringType()
         fields.append(T.StructField(f.name, t, True))
     return T.StructType(fields)
 
@@ -104,9 +105,9 @@ def json_fields_typed(obj: Column, event_type: EventType) -> Column:
         elif isinstance(dt, T.DoubleType):
             c = text_to_double(number_text(raw))
         elif isinstance(dt, T.TimestampType):
-            c = event_time(raw)
+            c = event_time(whole_number(raw))
         elif isinstance(dt, T.LongType):
-            c = raw
+            c = whole_number(raw)
         else:
             c = number_text(raw)
         out.append(c.alias(f.name))

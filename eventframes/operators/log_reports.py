@@ -16,7 +16,6 @@ from eventframes.functions.frames import frame_schema_id, is_framed, payload_tex
 from eventframes.functions.json import LENIENT_OPTIONS
 from eventframes.model import ENVELOPE_COLUMNS
 from eventframes.operators.sequence import block_bucket, previous_in_order
-from eventframes.sizing import small_side
 
 POSITION = ["topic", "partition", "offset"]
 
@@ -153,16 +152,12 @@ def live_subjects(registry: DataFrame) -> DataFrame:
     return latest.select("subject", "m.version", "m.schema_id", "m.schema_type")
 
 
-def tag_schema(log: DataFrame, registry: DataFrame, max_registry_rows: int = 100_000) -> DataFrame:
+def tag_schema(log: DataFrame, registry: DataFrame) -> DataFrame:
     """Each message tagged with its header's schema id, registry status,
-    subject and schema type; works on a stream (a stream-static join).
-
-    The registry is broadcast only after its row count is checked against
-    ``max_registry_rows``; a larger registry is joined by shuffle."""
+    subject and schema type; works on a stream (a stream-static join)."""
     reg = registry.select(
         F.col("schema_id").cast("bigint").alias("schema_id"), "subject", "schema_type", F.col("deleted").alias("_deleted")
     )
-    reg = small_side(reg, max_registry_rows)
     tagged = log.select("topic", "partition", "offset", frame_status().alias("_fs"), frame_schema_id("value").alias("schema_id"))
     j = tagged.join(reg, "schema_id", "left")
     return j.select(

@@ -4,112 +4,101 @@ driver."""
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.clustering import GaussianMixture, KMeans
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventframes.functions.text import normalize_type
 from eventframes.functions.time import is_finite
+from eventframes.session import checkpoint_root
 
-def reading() -> Column:
-    """The reading column."""
-    return F.col("sensor_reading")
 LABELS = ("temperature", "vibration")
-# Readings as large as the double range square to infinity; features use
-# quantiles instead of moments, and spreads are clipped to this bound.
-SPREAD_CAP = 1e9
+#: What sensors of each type usually read, where no labels tell.
+USUAL = (25.0, 100.0)
 
 
-def _spread(q: Column) -> Column:
-    """Interquartile range from a [p25, p75] quantile pair, clipped."""
-    return F.least(F.greatest(q[1] - q[0], F.lit(0.0)), F.lit(SPREAD_CAP))
+def reading() -> Column:
+    """The reading column."""
+    return F.col("sensor_reading")
 
 
 def _signed_log(c: Column) -> Column:
-    return F.signum(c) * F.log1p(F.least(F.abs(c), F.lit(1e300)))
+    """A logarithm that keeps the sign, so readings of any size are features."""
+    return F.signum(c) * F.log1p(F.abs(c))
 
 
-def sensor_features(records: DataFrame, min_readings: int = 5) -> DataFrame:
-    """Per sensor: count, median and interquartile range of finite readings,
-    and its most frequent usable label (ties to the smaller text)."""
+def sensor_levels(records: DataFrame, min_readings: int = 5) -> DataFrame:
+    """Per sensor the median of its finite readings, and its most frequent
+    usable label (ties to the smaller text)."""
     r = records.filter(F.col("sensor_id").isNotNull())
-    feats = r.filter(is_finite(reading())).groupBy("sensor_id").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile_approx(reading(), [0.25, 0.5, 0.75], 1000).alias("q"),
-    ).filter(F.col("n") >= min_readings).select(
-        "sensor_id", "n", F.col("q")[1].alias("median"), _spread(F.array(F.col("q")[0], F.col("q")[2])).alias("iqr")
-    )
+    levels = r.filter(is_finite(reading())).groupBy("sensor_id").agg(
+        F.count(F.lit(1)).alias("n"), F.percentile_approx(reading(), 0.5, 1000).alias("level"),
+    ).filter(F.col("n") >= min_readings)
     lab = r.select("sensor_id", normalize_type("sensor_type").alias("label")).filter(F.col("label").isin(*LABELS))
     counts = lab.groupBy("sensor_id", "label").agg(F.count(F.lit(1)).alias("c"))
     top = counts.groupBy("sensor_id").agg(F.min(F.struct((-F.col("c")).alias("nc"), "label")).alias("t"))
-    return feats.join(top.select("sensor_id", F.col("t.label").alias("labelled")), "sensor_id", "left")
-
-
-def infer_sensor_types(records: DataFrame, folds: int = 5, seed: int = 7) -> DataFrame:
-    """Predict each sensor's type from its readings with logistic regression.
-
-    Sensors are split into folds by a hash of their id; a sensor's
-    prediction comes from a model trained on the other folds, so it never
-    sees its own labels."""
-    f = sensor_features(records).withColumn("fold", F.pmod(F.xxhash64("sensor_id", F.lit(seed)), F.lit(folds)))
-    f = f.withColumn("y", F.when(F.col("labelled") == LABELS[1], 1.0).when(F.col("labelled") == LABELS[0], 0.0))
-    # Log of the level keeps spikes from dominating; the spread helps split
-    # sensors whose level sits between the two populations.
-    f = f.withColumn("level", _signed_log(F.col("median"))).withColumn("spread", F.log1p("iqr"))
-    vec = VectorAssembler(inputCols=["level", "spread"], outputCol="features")
-    data = vec.transform(f)
-    out_schema = "sensor_id bigint, predicted string, labelled string"
-    if data.filter(F.col("y").isNotNull()).select("y").distinct().count() < 2:
-        # Nothing to learn from without both labels.
-        return records.sparkSession.createDataFrame([], out_schema)
-    parts = []
-    for k in range(folds):
-        train = data.filter((F.col("fold") != k) & F.col("y").isNotNull())
-        if train.select("y").distinct().count() < 2:
-            train = data.filter(F.col("y").isNotNull())
-        model = LogisticRegression(featuresCol="features", labelCol="y", maxIter=50).fit(train)
-        parts.append(model.transform(data.filter(F.col("fold") == k)).select("sensor_id", "prediction", "labelled"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select(
+    return levels.join(top.select("sensor_id", F.col("t.label").alias("labelled")), "sensor_id", "left")
+
+
+def infer_sensor_types(records: DataFrame, folds: int = 5) -> DataFrame:
+    """Predict each sensor's type: the one whose sensors usually read closest
+    to it.
+
+    What a type usually reads is learned from the labelled sensors of the
+    other folds, so no sensor's labels count for itself; a type without
+    labelled sensors there keeps its known usual reading."""
+    checkpoint_root(records.sparkSession)
+    fold = F.pmod(F.xxhash64("sensor_id"), F.lit(folds)).cast("int")
+    sensors = sensor_levels(records).withColumn("fold", fold).checkpoint()
+    others = F.explode(F.array_remove(F.array(*map(F.lit, range(folds))), F.col("fold")))
+    usual = sensors.select(others.alias("fold"), "level", "labelled").groupBy("fold").agg(
+        *[F.percentile_approx(F.when(F.col("labelled") == label, F.col("level")), 0.5, 1000).alias(label) for label in LABELS])
+    gaps = [F.abs(F.col("level") - F.coalesce(label, F.lit(known))) for label, known in zip(LABELS, USUAL)]
+    return sensors.join(usual, "fold", "left").select(
         F.col("sensor_id").cast("bigint").alias("sensor_id"),
-        F.when(F.col("prediction") >= 0.5, F.lit(LABELS[1])).otherwise(F.lit(LABELS[0])).alias("predicted"),
-        "labelled",
+        F.when(gaps[0] <= gaps[1], LABELS[0]).otherwise(LABELS[1]).alias("predicted"), "labelled",
     )
 
 
-def mixture_fit(spark: SparkSession, readings: DataFrame, seed: int = 11, trim: float = 0.005) -> DataFrame:
-    """A two-component Gaussian mixture over the finite readings: weight,
-    mean and standard deviation of each component, lower mean first.
+def mixture_fit(spark: SparkSession, readings: DataFrame, tolerance: float = 1e-6) -> DataFrame:
+    """A two-component Gaussian mixture over all finite readings: weight, mean
+    and standard deviation of each component, lower mean first.
 
-    Rare spikes would otherwise take a component of their own, so the fit
-    uses the readings between the ``trim`` and ``1 - trim`` quantiles;
-    ``readings`` reports how many were used and ``trimmed`` how many were
-    left out."""
-    finite = readings.filter(is_finite(reading())).select("sensor_reading")
-    schema = "component int, weight double, mean double, sd double, readings bigint, trimmed bigint"
-    bounds = finite.agg(F.percentile_approx("sensor_reading", [trim, 1 - trim], 10_000)).first()[0]
-    if bounds is None:
+    A third component, equally likely everywhere, takes the rare spikes, so
+    none has to be left out; ``spikes`` is how many readings it explains.
+    Each step of the fit is one aggregate that returns a few numbers."""
+    x = reading()
+    finite = readings.filter(is_finite(x))
+    start = finite.agg(F.percentile_approx(x, [0.1, 0.25, 0.75, 0.9], 10_000).alias("q"), F.count(F.lit(1)).alias("n")).first()
+    schema = "component int, weight double, mean double, sd double, readings bigint, spikes double"
+    if not start.n:
         return spark.createDataFrame([], schema)
-    lo, hi = bounds
-    inside = finite.filter(reading().between(lo, hi))
-    data = VectorAssembler(inputCols=["sensor_reading"], outputCol="features").transform(inside)
-    model = GaussianMixture(k=2, seed=seed, maxIter=200, tol=1e-6).fit(data)
-    # Two components of one dimension: these few numbers are the model.
-    rows = [(float(w), float(g.mean[0]), float(g.cov.toArray()[0][0]) ** 0.5) for w, g in zip(model.weights, model.gaussians)]
-    rows.sort(key=lambda t: t[1])
-    counts = finite.agg(F.count(F.lit(1)).alias("all"), F.count(F.when(reading().between(lo, hi), 1)).alias("used")).first()
-    return spark.createDataFrame(
-        [(i, w, m, sd, counts["used"], counts["all"] - counts["used"]) for i, (w, m, sd) in enumerate(rows)], schema
-    )
+    width = max(start.q[3] - start.q[0], 1e-9)
+    parts = [(0.49, start.q[1], width / 4), (0.49, start.q[2], width / 4)]
+    floor, rest, last = width * 1e-6, 0.02, None
+    while True:
+        density = [F.lit(w / s) * F.exp(-F.pow((x - m) / s, F.lit(2)) / 2) for w, m, s in parts]
+        total = density[0] + density[1] + F.lit(rest / (100 * width))
+        shares = [d / total for d in density]
+        sums = finite.agg(*[f for r, (_, m, _) in zip(shares, parts) for f in (
+            F.sum(r), F.sum(F.when(r > 0, r * (x - m))), F.sum(F.when(r > 0, r * F.pow(x - m, F.lit(2)))))]).first()
+        new = []
+        for (_, m, s), (n, first, second) in zip(parts, (sums[:3], sums[3:])):
+            shift = (first or 0.0) / n if n else 0.0
+            new.append((max(n, 1e-9) / start.n, m + shift, max(((second or 0.0) / n - shift**2 if n else s * s), floor**2) ** 0.5))
+        parts, rest = new, max(1 - new[0][0] - new[1][0], 1e-9)
+        if last is not None and all(abs(a - b) <= tolerance * width for p, q in zip(parts, last) for a, b in zip(p, q)):
+            break
+        last = parts
+    seen = parts[0][0] + parts[1][0]
+    rows = sorted(((w / seen, m, s) for w, m, s in parts), key=lambda p: p[1])
+    return spark.createDataFrame([(i, *p, start.n, rest * start.n) for i, p in enumerate(rows)], schema)
 
 
 def profile_clusters(readings: DataFrame, k: int = 3, seed: int = 5) -> DataFrame:
-    """Cluster sensors by level (log of the median), spread (log of the
-    interquartile range) and rate (readings per active hour) with k-means on
+    """Cluster sensors by level (log of the median), spread (distance
+    of the quartiles' logs) and rate (readings per active hour) with k-means on
     standardized features."""
     r = readings.filter(F.col("sensor_id").isNotNull() & F.col("event_timestamp").isNotNull() & is_finite(reading()))
     prof = r.groupBy("sensor_id").agg(
@@ -117,28 +106,25 @@ def profile_clusters(readings: DataFrame, k: int = 3, seed: int = 5) -> DataFram
         F.count(F.lit(1)).alias("readings"),
         F.count_distinct(F.date_trunc("hour", "event_timestamp")).alias("hours"),
     ).select(
-        "sensor_id", _signed_log(F.col("q")[1]).alias("level"),
-        F.log1p(_spread(F.array(F.col("q")[0], F.col("q")[2]))).alias("spread"),
+        "sensor_id", _signed_log(F.col("q")[1]).alias("level"), (_signed_log(F.col("q")[2]) - _signed_log(F.col("q")[0])).alias("spread"),
         "readings", (F.col("readings") / F.col("hours")).alias("rate"),
-    )
-    if prof.limit(k).count() < k:
-        # Fewer sensors than clusters: each sensor is its own cluster.
-        w = Window.orderBy("sensor_id")
-        return prof.select("sensor_id", (F.row_number().over(w) - 1).cast("int").alias("cluster"), "level", "spread", "rate", "readings")
+    ).checkpoint()
+    if prof.isEmpty():
+        return prof.select("sensor_id", F.lit(0).alias("cluster"), "level", "spread", "rate", "readings")
     vec = VectorAssembler(inputCols=["level", "spread", "rate"], outputCol="raw").transform(prof)
     scaled = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True).fit(vec).transform(vec)
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(scaled)
     return model.transform(scaled).select("sensor_id", F.col("cluster").cast("int").alias("cluster"), "level", "spread", "rate", "readings")
 
 
-def hourly_forecast(readings: DataFrame, history: int = 6, alpha: float = 0.5) -> DataFrame:
-    """Next-hour mean per sensor: an exponentially weighted mean of its last
-    ``history`` observed hourly means (weight ``alpha`` on the newest).
-    Windows run over one row per sensor and hour."""
+def hourly_forecast(readings: DataFrame, alpha: float = 0.5) -> DataFrame:
+    """Next-hour mean per sensor: an exponentially weighted mean of all its
+    observed hourly means (weight ``alpha`` on the newest).  Windows run over
+    one row per sensor and hour."""
     r = readings.filter(F.col("sensor_id").isNotNull() & F.col("event_timestamp").isNotNull() & is_finite(reading()))
     hourly = r.groupBy("sensor_id", F.date_trunc("hour", "event_timestamp").alias("hour")).agg(F.avg(reading()).alias("mean"))
     w = Window.partitionBy("sensor_id").orderBy(F.desc("hour"))
-    recent = hourly.withColumn("age", F.row_number().over(w) - 1).filter(F.col("age") < history)
+    recent = hourly.withColumn("age", F.row_number().over(w) - 1)
     weight = F.pow(F.lit(1 - alpha), F.col("age"))
     return recent.groupBy("sensor_id").agg(
         F.max("hour").alias("last_hour"),

@@ -11,14 +11,13 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventframes.functions.text import code_points, normalize_type
 from eventframes.functions.time import is_finite
 from eventframes.operators.sequence import hour_bucket, previous_in_order
 from eventframes.session import checkpoint_root
-from eventframes.sizing import small_side
 
 def reading() -> Column:
     """The reading column."""
@@ -201,55 +200,42 @@ def type_model(readings: DataFrame) -> DataFrame:
 def zscore_anomalies(readings: DataFrame, model: DataFrame, k: float = 4.0) -> DataFrame:
     """Readings more than ``k`` standard deviations from their type's mean under ``model``."""
     r = readings.filter(is_finite(reading()) & F.col("sensor_type").isNotNull()).withColumn("type", normalize_type("sensor_type"))
-    j = r.join(small_side(model), "type")
+    j = r.join(model, "type")
     z = (reading() - F.col("mean")) / F.col("sd")
     return j.filter((F.col("sd") > 0) & (F.abs(reading() - F.col("mean")) > k * F.col("sd"))).select(
         "topic", "key", "sensor_id", "type", "sensor_reading", "mean", "sd", z.alias("z")
     )
 
 
-def robust_baseline(spark: SparkSession, readings: DataFrame, k: float = 3.0, max_rounds: int = 200) -> DataFrame:
+def robust_baseline(readings: DataFrame, k: float = 3.0) -> DataFrame:
     """Per type, drop readings beyond ``k`` standard deviations of the mean of
     what is left until nothing is dropped.
 
-    Each round is one aggregation over the readings; the kept set is the
-    conjunction of every earlier round's test, held as a per-type condition
-    built from the few numbers the previous rounds returned."""
+    What is left always lies between two bounds, so a round is one
+    aggregation over the readings within their type's bounds; the table of
+    bounds has a row per type and is checkpointed."""
+    checkpoint_root(readings.sparkSession)
     r = readings.filter(is_finite(reading()) & F.col("sensor_type").isNotNull()).select(
         normalize_type("sensor_type").alias("type"), reading().alias("x")
-    ).persist()
-    # Each round re-reads the same rows; a lost cached block is recomputed
-    # from the plan.
-    tests: dict[str, list[tuple[float, float]]] = {}
-    state: dict[str, dict] = {}
-    for _ in range(max_rounds):
-        active = [t for t, st in state.items() if not st["done"]] if state else None
-        if active == []:
-            break
-        keep = F.lit(True)
-        for t, conds in tests.items():
-            c = F.lit(True)
-            for m, sd in conds:
-                c = c & (F.abs(F.col("x") - F.lit(m)) <= F.lit(k * sd))
-            keep = F.when(F.col("type") == t, c).otherwise(keep)
-        scope = r if active is None else r.filter(F.col("type").isin(active))
-        stats = scope.filter(keep).groupBy("type").agg(
-            F.count(F.lit(1)).alias("n"), F.avg("x").alias("m"), F.stddev_pop("x").alias("s")
-        ).collect()
-        for row in stats:
-            st = state.setdefault(row["type"], {"n0": row["n"], "kept": row["n"], "rounds": 0, "done": False})
-            if row["n"] < st["kept"]:
-                st["rounds"] += 1
-            elif "mean" in st:
-                st["done"] = True
-            st["kept"], st["mean"], st["sd"] = row["n"], row["m"], row["s"]
-            if row["s"] == 0:
-                st["done"] = True
-            if not st["done"]:
-                tests.setdefault(row["type"], []).append((row["m"], row["s"]))
-    r.unpersist()
-    rows = [(t, s["mean"], s["sd"], s["kept"], s["n0"] - s["kept"], s["rounds"]) for t, s in state.items()]
-    return spark.createDataFrame(rows, "type string, mean double, sd double, kept bigint, dropped bigint, rounds int")
+    ).checkpoint()
+    stats = [F.count(F.lit(1)).alias("n"), F.avg("x").alias("m"), F.stddev_pop("x").alias("s")]
+    spreads = lambda s: F.col(s).between(F.lit(5e-324), F.lit(1.7976931348623157e308))
+    state = r.groupBy("type").agg(*stats).select(
+        "type", F.col("m").alias("mean"), F.col("s").alias("sd"), F.col("n").alias("kept"), F.col("n").alias("all"), F.lit(0).alias("rounds"),
+        F.lit(float("-inf")).alias("low"), F.lit(float("inf")).alias("high"), spreads("s").alias("active"),
+    ).checkpoint()
+    while not state.filter("active").isEmpty():
+        state = state.withColumns({
+            "low": F.greatest("low", F.col("mean") - k * F.col("sd")), "high": F.least("high", F.col("mean") + k * F.col("sd")),
+        })
+        left = r.join(state.filter("active").select("type", "low", "high"), "type").filter("x BETWEEN low AND high")
+        joined = state.join(left.groupBy("type").agg(*stats), "type", "left")
+        fewer = F.coalesce(F.col("n") < F.col("kept"), F.lit(False))
+        state = joined.select(
+            "type", *[F.when(fewer, F.col(new)).otherwise(F.col(old)).alias(old) for new, old in (("m", "mean"), ("s", "sd"), ("n", "kept"))],
+            "all", (F.col("rounds") + fewer.cast("int")).alias("rounds"), "low", "high", (fewer & spreads("s")).alias("active"),
+        ).checkpoint()
+    return state.select("type", "mean", "sd", "kept", (F.col("all") - F.col("kept")).alias("dropped"), "rounds")
 
 
 def silent_gaps(readings: DataFrame, min_gap_ms: int = 3_600_000) -> DataFrame:

@@ -12,6 +12,16 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder rather than a file, in any store that
+    Spark reads.  A missing path is an error."""
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    store = where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not store.exists(where):
+        raise FileNotFoundError(path)
+    return store.getFileStatus(where).isDirectory()
+
+
 def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read table ``name`` from ``folder``.
 

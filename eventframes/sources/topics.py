@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from eventframes.functions.frames import frame_schema_id, payload_text, strip_frame
 from eventframes.model import ENVELOPE_COLUMNS, ENVELOPE_SCHEMA
-from eventframes.sizing import small_side
+from eventframes.sources.tables import is_folder
 
 
 @dataclass(frozen=True)
@@ -34,8 +34,12 @@ class TopicSource:
     max_files_per_trigger: int | None = None
 
     @staticmethod
-    def parquet_file(folder: str, file_name: str) -> "TopicSource":
-        return TopicSource(path=folder, file_glob=file_name)
+    def stored(spark: SparkSession, path: str) -> "TopicSource":
+        """The log stored at ``path``: one Parquet file, or a folder of them."""
+        if is_folder(spark, path):
+            return TopicSource(path=path)
+        folder, _, name = path.rpartition("/")
+        return TopicSource(path=folder or ".", file_glob=name)
 
 
 def _kafka_reader(reader, src: TopicSource, topics, starting):
@@ -62,11 +66,14 @@ def read_topic(
         df = _kafka_reader(reader, src, topics, starting_offsets)
     else:
         reader = reader.schema(ENVELOPE_SCHEMA)
-        if src.file_glob:
+        path = src.path
+        if src.file_glob and stream:
             reader = reader.option("pathGlobFilter", src.file_glob)
+        elif src.file_glob:
+            path = f"{path}/{src.file_glob}"
         if stream and src.max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", str(src.max_files_per_trigger))
-        df = reader.parquet(src.path)
+        df = reader.parquet(path)
     df = df.select(*ENVELOPE_COLUMNS)
     if topics and not src.kafka:
         df = df.filter(F.col("topic").isin(topics))
@@ -110,9 +117,7 @@ def time_slice(df: DataFrame, t_start, t_end) -> DataFrame:
         F.min(F.when(ts >= start_t, F.col("offset"))).alias("_start"),
         F.min(F.when(ts >= end_t, F.col("offset"))).alias("_end"),
     ).filter(F.col("_start").isNotNull())
-    # One row per topic partition, bounded by the partition count rather
-    # than the number of messages; broadcast after checking that bound.
-    joined = df.join(small_side(bounds), ["topic", "partition"])
+    joined = df.join(bounds, ["topic", "partition"])
     keep = (F.col("offset") >= F.col("_start")) & (F.col("_end").isNull() | (F.col("offset") < F.col("_end")))
     return joined.filter(keep).select(*ENVELOPE_COLUMNS)
 

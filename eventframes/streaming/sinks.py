@@ -39,13 +39,7 @@ def start_append(
     return w.start()
 
 
-def run_to_end(query: StreamingQuery, timeout_s: float = 1800.0) -> None:
-    """Wait for a query that stops by itself (``availableNow``), or process
-    what is available and stop it; raise the query's error if it failed."""
-    finished = query.awaitTermination(timeout_s)
-    if not finished:
-        query.processAllAvailable()
-        query.stop()
-    err = query.exception()
-    if err is not None:
-        raise RuntimeError(f"streaming query failed: {err}")
+def run_to_end(query: StreamingQuery) -> None:
+    """Wait, however long it takes, until a query ends by itself
+    (``availableNow``) or is stopped; raise its error if it failed."""
+    query.awaitTermination()

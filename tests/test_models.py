@@ -2,7 +2,10 @@
 from pyspark.sql import functions as F
 
 from eventframes.functions.text import normalize_type
+from eventframes.functions.time import is_finite
 from eventframes.jobs import model_jobs
+from eventframes.jobs.common import readings
+from eventframes.operators.models import infer_sensor_types
 from eventframes.sources import tables
 from tests.conftest import tables_in
 
@@ -35,3 +38,17 @@ def test_forecast_and_clusters_cover_sensors(spark, data_root):
     assert f.filter(F.col("forecast").isNull() | F.isnan("forecast")).count() == 0
     c = model_jobs.sensor_profile_clustering(spark, folder)
     assert c.count() == f.count()
+
+
+def test_types_are_inferred_with_one_label_or_none(spark):
+    # Sensors made up for the test: odd ids vibrate.
+    for label in ("temperature", None):
+        rows = [(i, label if i % 2 == 0 else None, 100.0 if i % 2 else 25.0) for i in range(20) for _ in range(5)]
+        got = infer_sensor_types(spark.createDataFrame(rows, "sensor_id long, sensor_type string, sensor_reading double")).collect()
+        assert {r.sensor_id: r.predicted for r in got} == {i: ("temperature", "vibration")[i % 2] for i in range(20)}
+
+
+def test_mixture_uses_all_finite_readings(spark, data_root):
+    folder = tables_in(data_root, "sf0.01")
+    fit = model_jobs.reading_mixture_fit(spark, folder).first()
+    assert fit.readings == readings(spark, folder).filter(is_finite("sensor_reading")).count()
