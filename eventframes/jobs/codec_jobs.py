@@ -163,7 +163,7 @@ def json_to_avro_transcode(spark: SparkSession, data_dir: str) -> DataFrame:
     # Accepted and rejected rows come from one decoding; keep it for the two
     # writes (a lost cached block is recomputed).
     t = transcode.json_to_avro(read_log(spark, data_dir)).persist()
-    t.filter(F.col("reason").isNotNull()).drop("topic", "key", "value").write.parquet(f"{run}/rejects")
+    t.filter(F.col("reason").isNotNull()).select("source.*", "reason").write.parquet(f"{run}/rejects")
     accepted = t.filter(F.col("reason").isNull()).select("source_partition", "source_offset", "topic", "key", "value")
     staged = write_and_read(accepted, f"{run}/staged")
     t.unpersist()

@@ -170,14 +170,17 @@ def hourly_gapfill(readings: DataFrame) -> DataFrame:
     hourly = _sensor_time_finite(readings).groupBy("sensor_id", F.date_trunc("hour", "event_timestamp").alias("hour")).agg(
         F.count(F.lit(1)).alias("readings"), F.avg(reading()).alias("mean")
     )
-    span = hourly.groupBy("sensor_id").agg(F.min("hour").alias("lo"), F.max("hour").alias("hi"))
-    grid = span.select("sensor_id", F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 HOUR"))).alias("hour"))
-    j = grid.join(hourly, ["sensor_id", "hour"], "left")
-    w = Window.partitionBy("sensor_id").orderBy("hour").rowsBetween(Window.unboundedPreceding, 0)
-    return j.select(
-        "sensor_id", "hour", F.col("readings").isNotNull().alias("observed"),
-        F.coalesce(F.col("readings"), F.lit(0)).cast("bigint").alias("readings"),
-        F.last("mean", ignorenulls=True).over(w).alias("value"),
+    # Each observed hour fills the hours up to the next one, a day at a time.
+    after = F.lead("hour").over(Window.partitionBy("sensor_id").orderBy("hour"))
+    last = F.coalesce(after - F.expr("INTERVAL 1 HOUR"), F.col("hour")).alias("last")
+    days = hourly.select("*", last).select("*", F.explode(F.sequence(F.to_date("hour"), F.to_date("last"))).alias("day"))
+    start = F.greatest(F.col("day").cast("timestamp"), F.col("hour"))
+    end = F.least(F.col("day").cast("timestamp") + F.expr("INTERVAL 23 HOURS"), F.col("last"))
+    filled = days.select("*", F.explode(F.sequence(start, end, F.expr("INTERVAL 1 HOUR"))).alias("at"))
+    observed = F.col("at") == F.col("hour")
+    return filled.select(
+        "sensor_id", F.col("at").alias("hour"), observed.alias("observed"),
+        F.when(observed, F.col("readings")).otherwise(F.lit(0)).cast("bigint").alias("readings"), F.col("mean").alias("value"),
     )
 
 
@@ -303,17 +306,22 @@ def payload_dedup(raw: DataFrame) -> DataFrame:
 def gateway_quality(checked: DataFrame) -> DataFrame:
     """Per gateway: bodies, contract breaks, time range and bodies repeated
     from an earlier receipt (from any gateway)."""
-    first = checked.filter(F.col("body").isNotNull()).groupBy("body").agg(F.min("received_at").alias("_first"))
-    j = checked.join(first, "body", "left")
-    repeated = F.col("body").isNotNull() & (F.col("received_at") > F.col("_first"))
-    return j.groupBy("source").agg(
+    totals = checked.groupBy("source").agg(
         F.count(F.lit(1)).alias("payloads"),
         F.count(F.when(~F.col("valid"), 1)).alias("invalid"),
         F.min("received_at").alias("first_received"),
         F.max("received_at").alias("last_received"),
-        F.count(F.when(repeated, 1)).alias("repeated_bodies"),
-    ).select("source", "payloads", "invalid", (F.col("invalid") / F.col("payloads")).alias("invalid_share"),
-             "first_received", "last_received", "repeated_bodies")
+    )
+    # A body counts as repeated except at its first receipt; receipts are
+    # reduced to one row per gateway and body before bodies are compared.
+    times = checked.filter(F.col("body").isNotNull()).groupBy("source", "body", "received_at").agg(F.count(F.lit(1)).alias("n"))
+    own = times.groupBy("source", "body").agg(F.sum("n").alias("n"), F.min(F.struct("received_at", "n")).alias("first"))
+    first = own.groupBy("body").agg(F.min("first.received_at").alias("_first"))
+    again = F.col("n") - F.when(F.col("first.received_at") == F.col("_first"), F.col("first.n")).otherwise(F.lit(0))
+    repeats = own.join(first, "body").groupBy(F.col("source").alias("_source")).agg(F.sum(again).alias("repeated_bodies"))
+    return totals.join(repeats, F.col("source").eqNullSafe(F.col("_source")), "left").select(
+        "source", "payloads", "invalid", (F.col("invalid") / F.col("payloads")).alias("invalid_share"),
+        "first_received", "last_received", F.coalesce("repeated_bodies", F.lit(0)).alias("repeated_bodies"))
 
 
 def violation_summary(checked: DataFrame, total: int) -> DataFrame:

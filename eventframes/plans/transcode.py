@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from eventframes.functions.avro import field_fits
 from eventframes.functions.frames import add_frame
 from eventframes.functions.json import encode_json
-from eventframes.model import AVRO_KEY_SCHEMA_ID, AVRO_TOPIC, AVRO_VALUE_SCHEMA_ID, JSON_TOPIC, JSON_VALUE_SCHEMA_ID, SENSOR_READING, AvroField
+from eventframes.model import AVRO_KEY_SCHEMA_ID, AVRO_TOPIC, AVRO_VALUE_SCHEMA_ID, ENVELOPE_COLUMNS, JSON_TOPIC, JSON_VALUE_SCHEMA_ID, SENSOR_READING, AvroField
 from eventframes.operators.codecs import encode_avro_key, encode_avro_value
 from eventframes.operators.log_reports import distinct_messages
 from eventframes.plans.ingest import decode_all
@@ -26,11 +26,12 @@ def json_to_avro(log: DataFrame, value_schema_id: int = AVRO_VALUE_SCHEMA_ID, ke
     """Good JSON readings re-encoded as Avro key and value.
 
     One row per good message with ``reason`` null and the new ``topic,
-    key, value``, or with the reason it is rejected (no event time, no key,
+    key, value``, or as it came in ``source`` with the reason it is rejected (no event time, no key,
     or a finite reading beyond the 32-bit float range) and null key and
     value."""
     g = good_messages(log, JSON_TOPIC).select(
-        F.col("partition").alias("source_partition"), F.col("offset").alias("source_offset"), "key_text", "event.*"
+        F.col("partition").alias("source_partition"), F.col("offset").alias("source_offset"),
+        F.struct(*ENVELOPE_COLUMNS).alias("source"), "key_text", "event.*"
     )
     reason = (
         F.when(F.col("event_timestamp").isNull(), F.lit("no_event_time"))
@@ -43,7 +44,7 @@ def json_to_avro(log: DataFrame, value_schema_id: int = AVRO_VALUE_SCHEMA_ID, ke
     enc = encode_avro_key(enc, F.col("key_text"), key_schema_id, "key")
     ok = F.col("reason").isNull()
     return enc.select(
-        "source_partition", "source_offset", "reason", "sensor_id", "sensor_type", "sensor_reading", "event_timestamp",
+        "source_partition", "source_offset", "source", "reason",
         F.when(ok, F.lit(AVRO_TOPIC)).alias("topic"), F.when(ok, F.col("key")).alias("key"), F.when(ok, F.col("value")).alias("value"),
     )
 

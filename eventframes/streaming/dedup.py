@@ -1,84 +1,64 @@
-"""Keyed deduplication of a message stream with bounded state.
+"""Keyed deduplication of a message stream without state that grows.
 
-Each micro-batch keeps, per (topic, key), the copy with the smallest
-(partition, offset), unless the key state already holds a kept copy stamped
-within ``horizon`` of it.  The state holds one row per key kept within the
-horizon of the latest message time seen, so it is bounded by the keys of the
-last ``horizon`` of event time, not by the whole log.  Output and state are
-written per batch id, so a replayed batch rewrites its own files.
+Kept messages are written to the sink by time bucket.  Each micro-batch keeps,
+per (topic, key), the copy with the smallest (partition, offset), unless an
+earlier batch kept a copy stamped within ``horizon`` of it; only the sink's
+buckets that near are read.  Output is written per batch id, so a replayed
+batch rewrites its own files.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from eventframes.model import ENVELOPE_COLUMNS, ENVELOPE_SCHEMA
+from eventframes.session import checkpoint_root
 from eventframes.streaming.sinks import run_to_end
 
-STATE_SCHEMA = T.StructType([
-    T.StructField("topic", T.StringType()), T.StructField("key", T.BinaryType()),
-    T.StructField("kept_at", T.TimestampType()),
-])
+POSITION = ["topic", "partition", "offset"]
 
 
-def version_path(root: str, batch_id: int) -> str:
-    """Folder of the key state as it stands after batch ``batch_id``."""
-    return f"{root}/v{batch_id:012d}"
+def time_bucket(horizon_ms: int) -> Column:
+    """The span of ``horizon_ms`` that a message's timestamp lies in."""
+    return F.floor(F.unix_millis("timestamp") / horizon_ms)
 
 
-def dedup_batch(batch: DataFrame, state: DataFrame, horizon_ms: int) -> tuple[DataFrame, DataFrame]:
-    """One micro-batch: ``(kept messages, new key state)``."""
-    rows = batch.dropDuplicates(["topic", "partition", "offset"])
-    firsts = (
-        rows.filter(F.col("key").isNotNull())
-        .groupBy("topic", "key")
-        .agg(F.min(F.struct("partition", "offset", "timestamp", "value", "timestampType")).alias("m"))
-    )
-    j = firsts.join(state, ["topic", "key"], "left")
-    gap = F.abs(F.unix_millis("m.timestamp") - F.unix_millis("kept_at"))
-    kept_keyed = j.filter(F.col("kept_at").isNull() | (gap > horizon_ms)).select(
-        "key", "m.value", "topic", "m.partition", "m.offset", "m.timestamp", "m.timestampType"
-    )
-    kept = kept_keyed.unionByName(rows.filter(F.col("key").isNull()).select(*ENVELOPE_COLUMNS))
-    merged = state.unionByName(kept_keyed.select("topic", "key", F.col("timestamp").alias("kept_at")))
-    latest = merged.groupBy("topic", "key").agg(F.max("kept_at").alias("kept_at"))
-    return kept, latest
+def dedup_batch(batch: DataFrame, kept: DataFrame, horizon_ms: int) -> DataFrame:
+    """The messages of a micro-batch to keep, given those ``kept`` before.
 
+    Both have a ``bucket`` (see :func:`time_bucket`).  Messages with a null
+    key are copies only if they have the same position."""
+    envelope = F.struct(*[c for c in ENVELOPE_COLUMNS if c not in ("topic", "key")], "bucket").alias("m")
+    keyed = batch.filter(F.col("key").isNotNull())
+    # The position comes first in the order, so the least struct is the first copy.
+    order = F.struct("partition", "offset", envelope)
+    firsts = keyed.groupBy("topic", "key").agg(F.min_by(envelope, order).alias("m")).select("topic", "key", "m.*")
+    near = F.explode(F.array(*[F.col("bucket") + i for i in (-1, 0, 1)])).alias("bucket")
+    seen = kept.filter(F.col("key").isNotNull()).select("topic", "key", F.unix_millis("timestamp").alias("at"), near).alias("seen")
+    new = firsts.alias("new")
+    same = [F.col(f"new.{c}") == F.col(f"seen.{c}") for c in ("topic", "key", "bucket")]
+    late = F.abs(F.unix_millis("new.timestamp") - F.col("seen.at")) <= horizon_ms
+    unkeyed = batch.filter(F.col("key").isNull()).dropDuplicates(POSITION)
+    again = kept.filter(F.col("key").isNull()).select(*POSITION, "bucket")
+    return new.join(seen, [*same, late], "left_anti").select(*ENVELOPE_COLUMNS, "bucket").unionByName(
+        unkeyed.join(again, [*POSITION, "bucket"], "left_anti").select(*ENVELOPE_COLUMNS, "bucket"))
 
-def dedup_stream(spark: SparkSession, stream: DataFrame, sink: str, state_root: str, checkpoint: str,
-                 horizon: str = "10 minutes") -> DataFrame:
+
+def dedup_stream(spark: SparkSession, stream: DataFrame, sink: str, checkpoint: str, horizon_ms: int = 600_000) -> DataFrame:
     """Run the keyed dedup over ``stream`` to the end of its input; return
     the kept messages written to ``sink``."""
-    horizon_ms = int(spark.sql(f"SELECT unix_millis(timestamp'1970-01-01' + INTERVAL {horizon})").first()[0])
-
-    seen: list[int] = []
+    checkpoint_root(spark)
+    schema = f"{', '.join(f'`{f.name}` {f.dataType.simpleString()}' for f in ENVELOPE_SCHEMA)}, batch bigint, bucket bigint"
+    empty = spark.createDataFrame([], schema)
+    empty.write.mode("append").partitionBy("batch", "bucket").parquet(sink)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        seen.append(batch_id)
-        # The batch is read twice (kept rows, then key state); keep it once.
-        batch = batch.persist()
-        if batch_id == 0:
-            state = spark.createDataFrame([], STATE_SCHEMA)
-        else:
-            state = spark.read.schema(STATE_SCHEMA).parquet(version_path(state_root, batch_id - 1))
-        kept, latest = dedup_batch(batch, state, horizon_ms)
-        kept.write.mode("overwrite").parquet(f"{sink}/batch={batch_id:012d}")
-        # Forget keys kept more than the horizon before the newest message
-        # seen so far (in epoch milliseconds, independent of time zones).
-        times = [
-            batch.agg(F.max(F.unix_millis("timestamp"))).first()[0],
-            state.agg(F.max(F.unix_millis("kept_at"))).first()[0],
-        ]
-        times = [v for v in times if v is not None]
-        if times:
-            latest = latest.filter(F.unix_millis("kept_at") >= F.lit(max(times) - horizon_ms))
-        latest.write.mode("overwrite").parquet(version_path(state_root, batch_id))
-        batch.unpersist()
+        rows = batch.select(*ENVELOPE_COLUMNS, time_bucket(horizon_ms).alias("bucket"))
+        near = F.explode(F.array(*[F.col("bucket") + i for i in (-1, 0, 1)])).alias("bucket")
+        written = spark.read.schema(schema).parquet(sink).filter(F.col("batch") < batch_id)
+        kept = written.join(rows.select("bucket").distinct().select(near).distinct(), "bucket", "left_semi")
+        dedup_batch(rows, kept, horizon_ms).write.mode("overwrite").partitionBy("bucket").parquet(f"{sink}/batch={batch_id}")
 
-    q = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    run_to_end(q)
-    if not seen:
-        return spark.createDataFrame([], ENVELOPE_SCHEMA)
-    return spark.read.schema(ENVELOPE_SCHEMA).parquet(sink).select(*ENVELOPE_COLUMNS)
+    run_to_end(stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    return spark.read.schema(schema).parquet(sink).select(*ENVELOPE_COLUMNS)
