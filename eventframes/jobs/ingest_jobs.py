@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventframes.jobs.common import classified_messages, prepare, read_back, read_log, readings, stream_to_parquet, write_and_read
+from eventframes.jobs.common import classified_messages, log_source, prepare, read_back, read_log, readings, stream_to_parquet, write_and_read
 from eventframes.model import AVRO_TOPIC, ENVELOPE_COLUMNS, ENVELOPE_SCHEMA, JSON_TOPIC
 from eventframes.model import SENSOR_READING
 from eventframes.operators.codecs import decode_messages
+from eventframes.plans.follow import follow_topics, typed_messages
 from eventframes.plans.ingest import READING_FORMATS, decode_all, exactly_once, ingest
 from eventframes.session import checkpoint_root, work_dir
 from eventframes.sources.topics import TopicSource, read_topic
@@ -104,6 +105,21 @@ def backfill_then_follow(spark: SparkSession, data_dir: str, topic: str = JSON_T
     return read_back(spark, rows.schema, sink).select(*READING_COLUMNS)
 
 
+def live_topic_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow both topics in one running job, stopped here once every stored
+    message has been written."""
+    prepare(spark)
+    run = work_dir(spark, "live_ingest")
+    source = log_source(spark, data_dir)
+    query = follow_topics(spark, source, f"{run}/out", f"{run}/checkpoint", "1 second")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    schema = typed_messages(read_topic(spark, source)).schema
+    return read_back(spark, schema, f"{run}/out").select("topic", *READING_COLUMNS)
+
+
 def ingest_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort every distinct message of both topics into typed readings or a
     dead-letter folder with its envelope and the first reason it fails."""

@@ -8,14 +8,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 def start_append(
     df: DataFrame,
-    path: str,
+    path: str | None,
     checkpoint: str,
     trigger: str | dict = "availableNow",
     fmt: str = "parquet",
     partition_by: list[str] | None = None,
     query_name: str | None = None,
+    options: dict | None = None,
 ) -> StreamingQuery:
-    """Start appending each micro-batch's new rows to ``path``.
+    """Start appending each micro-batch's new rows to ``path``, or to the sink
+    that ``fmt`` and ``options`` name, such as a Kafka topic.
 
     Progress is kept in ``checkpoint``: a restart resumes where the last
     committed batch ended, and the file sink's own log keeps a batch that
@@ -24,7 +26,8 @@ def start_append(
     dict passed to ``DataStreamWriter.trigger`` such as
     ``{"processingTime": "10 seconds"}``."""
     w = df.writeStream.outputMode("append").format(fmt).option("checkpointLocation", checkpoint)
-    if fmt != "console" and fmt != "memory":
+    w = w.options(**(options or {}))
+    if path is not None:
         w = w.option("path", path)
     if partition_by:
         w = w.partitionBy(*partition_by)
