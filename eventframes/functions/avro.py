@@ -180,7 +180,8 @@ def decode_record(df: DataFrame, payload: Column, fields: list[AvroField], out:
     for i, f in enumerate(fields):
         fv = f"{t}f{i}"
         if f.avro_type in ("int", "long", "string"):
-            cur = proj(F.col(pos), F.expr(f"regexp_extract(substring({h}, {pos} + 1), '{_VARINT_HEX}', 1)").alias(m))
+            # A varint has ten bytes at most; searching further would copy the rest.
+            cur = proj(F.col(pos), F.expr(f"regexp_extract(substring({h}, {pos} + 1, 20), '{_VARINT_HEX}', 1)").alias(m))
             cur = proj(F.col(pos), F.col(m), F.expr(f"length({m}) div 2").alias(nb))
             cur = proj(
                 F.col(pos),

@@ -30,12 +30,11 @@ def delivery_report(sent: DataFrame, log: DataFrame) -> DataFrame:
     """Per sent (topic, key): attempts, copies in the log, whether it
     arrived and where its first copy sits."""
     attempts = sent.groupBy("topic", "key").agg(F.count(F.lit(1)).alias("attempts"))
-    arrived = (
-        keyed_messages(log)
-        .filter(F.col("key_text").isNotNull())
-        .groupBy("topic", F.col("key_text").alias("key"))
-        .agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct("partition", "offset")).alias("first"))
-    )
+    # Copies share their key bytes, so each distinct key is decoded once.
+    copied = distinct_messages(log.select("topic", "partition", "offset", "key")).groupBy("topic", "key").agg(
+        F.count(F.lit(1)).alias("n"), F.min(F.struct("partition", "offset")).alias("least"))
+    named = message_key_text(copied, READING_FORMATS, "key_text").filter(F.col("key_text").isNotNull())
+    arrived = named.groupBy("topic", F.col("key_text").alias("key")).agg(F.sum("n").alias("copies"), F.min("least").alias("first"))
     j = attempts.join(arrived, ["topic", "key"], "left")
     copies = F.coalesce(F.col("copies"), F.lit(0)).cast("bigint")
     return j.select("topic", "key", "attempts", (copies > 0).alias("delivered"), copies.alias("copies"),
