@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventframes.functions.text import TYPE_NORMALIZE_SQL
-from eventframes.jobs.common import checkpointed_readings, prepare, read_log, readings, table, write_and_read
+from eventframes.jobs.common import checkpointed_readings, classified_messages, prepare, read_log, readings, table, write_and_read
 from eventframes.model import SENSOR_READING
 from eventframes.operators import delivery, readings as ops
 from eventframes.operators.contracts import check_json
-from eventframes.operators.log_reports import distinct_messages
+from eventframes.operators.log_reports import dedup_messages, distinct_messages
 from eventframes.plans.ingest import decode_all
 from eventframes.session import work_dir
 
@@ -126,6 +126,13 @@ def delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery.delivery_report(table(spark, data_dir, "send_log"), read_log(spark, data_dir))
 
 
+def daily_ingest_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Traffic, dead messages, redeliveries and lost sends per topic and day
+    beside the usual traffic, so that a bad day stands out."""
+    log, sent = read_log(spark, data_dir), table(spark, data_dir, "send_log")
+    return delivery.daily_health(classified_messages(spark, data_dir), dedup_messages(log), sent, delivery.delivery_report(sent, log))
+
+
 def delivery_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per topic: keys sent, retried, lost and duplicated, and foreign messages."""
     return delivery.delivery_summary(table(spark, data_dir, "send_log"), read_log(spark, data_dir))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventframes.model import AVRO_TOPIC
@@ -41,6 +41,33 @@ def delivery_report(sent: DataFrame, log: DataFrame) -> DataFrame:
                     "first.partition", "first.offset")
 
 
+def daily_health(classified: DataFrame, kept: DataFrame, sent: DataFrame, delivered: DataFrame) -> DataFrame:
+    """Per topic and UTC day: messages, dead ones, redeliveries, sent and lost
+    keys, and the usual traffic, the mean of the seven days before it that
+    have a row.
+
+    ``classified`` holds distinct messages with a quarantine reason, ``kept``
+    those that are no copies, and ``delivered`` the delivery report of
+    ``sent``.  Everything is counted per day before it meets."""
+    names = ("messages", "dead", "kept", "sent", "lost")
+
+    def per_day(df: DataFrame, at: str, **counts) -> DataFrame:
+        sums = [counts.get(name, F.lit(0)).cast("bigint").alias(name) for name in names]
+        return df.groupBy("topic", F.to_date(at).alias("day")).agg(*sums)
+
+    one = F.count(F.lit(1))
+    keys = sent.groupBy("topic", "key").agg(F.min("sent_at").alias("sent_at")).join(delivered.select("topic", "key", "delivered"), ["topic", "key"])
+    days = (
+        per_day(classified, "timestamp", messages=one, dead=F.count("reason"))
+        .unionByName(per_day(kept, "timestamp", kept=one))
+        .unionByName(per_day(keys, "sent_at", sent=one, lost=F.count(F.when(~F.col("delivered"), 1))))
+        .groupBy("topic", "day").agg(*[F.sum(name).alias(name) for name in names])
+    )
+    before = Window.partitionBy("topic").orderBy("day").rowsBetween(-7, -1)
+    return days.select("topic", "day", "messages", "dead", (F.col("messages") - F.col("kept")).alias("redelivered"), "sent", "lost",
+                       F.avg("messages").over(before).alias("usual"))
+
+
 def delivery_summary(sent: DataFrame, log: DataFrame) -> DataFrame:
     """Per topic: keys sent, retried, lost, duplicated, and foreign messages
     (no key text, or a key never sent to that topic).
