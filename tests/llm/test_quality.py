@@ -3,7 +3,6 @@ from collections import Counter
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from eventframes.llm.quality import document_quality, judged, text_counts
 
