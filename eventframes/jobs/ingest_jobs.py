@@ -10,8 +10,8 @@ from eventframes.model import AVRO_TOPIC, ENVELOPE_COLUMNS, ENVELOPE_SCHEMA, JSO
 from eventframes.model import SENSOR_READING
 from eventframes.operators.codecs import decode_messages
 from eventframes.plans.follow import follow_topics, typed_messages
-from eventframes.plans.ingest import READING_FORMATS, decode_all, exactly_once, ingest
-from eventframes.session import checkpoint_root, work_dir
+from eventframes.plans.ingest import READING_FORMATS, decode_all, ingest
+from eventframes.session import work_dir
 from eventframes.sources.topics import TopicSource, read_topic
 from eventframes.streaming.sinks import run_to_end, start_append
 

@@ -39,7 +39,6 @@ def test_copies_in_later_batches_are_dropped_within_the_horizon(spark, tmp_path)
 
 
 def test_job_over_the_log(spark, data_root):
-    import os
     from collections import defaultdict
 
     from eventframes.jobs import stream_jobs
