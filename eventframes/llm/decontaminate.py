@@ -25,6 +25,8 @@ EDITS = 0.1
 #: Items searched for at once, and text searched at once, in characters.
 BLOCK_CHARS = 1 << 20
 CHUNK_CHARS = 1 << 21
+#: Stands before and after a text; no character equals it.
+OUTSIDE = np.uint32(0xFFFFFFFF)
 FILTER_BITS = 22
 FOUND = "array<struct<item:bigint,edits:int,end:bigint>>"
 
@@ -64,11 +66,16 @@ class Item(NamedTuple):
         return len(self.chars) + 1 - Q - Q * self.edits
 
 
-def best_end(item: np.ndarray, text: np.ndarray, width: int) -> tuple[int, int]:
-    """The fewest edits that turn a part of ``text`` into ``item``, and where
-    that part ends, when it starts within the first ``width`` characters and
-    stays within as many diagonals."""
-    text = np.concatenate([text, np.zeros(max(0, len(item) + width - len(text)), text.dtype)])
+def best_end(item: np.ndarray, text: np.ndarray, low: int, width: int) -> tuple[int, int]:
+    """The fewest edits that turn a part of ``text`` into ``item`` within
+    ``width`` diagonals from ``low`` on, and where that part ends.
+
+    Diagonals below 0 are those of items whose first letters the text lacks."""
+    high = low + width + len(item)
+    part = text[max(0, low) : max(0, high)]
+    before = min(max(0, -low), width + len(item))
+    after = width + len(item) - before - len(part)
+    text = np.concatenate([np.full(before, OUTSIDE), part, np.full(after, OUTSIDE)])
     along = np.arange(width)
     costs = np.zeros(width, np.int64)
     for i, char in enumerate(item):
@@ -76,7 +83,7 @@ def best_end(item: np.ndarray, text: np.ndarray, width: int) -> tuple[int, int]:
         turned[:-1] = np.minimum(turned[:-1], costs[1:] + 1)
         costs = np.minimum.accumulate(turned - along) + along
     best = int(costs.argmin())
-    return int(costs[best]), len(item) + best
+    return int(costs[best]), low + len(item) + best
 
 
 class ItemIndex:
@@ -136,13 +143,9 @@ class ItemIndex:
         for text, i, band in self.candidates(chars, starts):
             item, size = self.items[i], int(self.band[i])
             # Diagonals of the band, and as many on each side as there may be edits.
-            low = max(0, band * size - size)
-            width = (band + 3) * size - low
-            if width <= 0:
-                continue
-            edits, end = best_end(item.chars, plains[text][low : low + width + len(item.chars)], width)
+            edits, end = best_end(item.chars, plains[text], (band - 1) * size, 4 * size)
             if edits <= item.edits:
-                match = edits, min(low + end, len(plains[text]))
+                match = edits, min(end, len(plains[text]))
                 found[text][i] = min(found[text].get(i, match), match)
         return [[(self.items[i].id, *match) for i, match in sorted(f.items())] for f in found]
 
