@@ -1,7 +1,7 @@
 """Pack token sequences so that each has the mixture of the whole corpus.
 
-Every source has a queue of its documents' tokens.  In each round a queue may
-send its share of one sequence; what rounding holds back is its deficit and
+Every source has a queue of its documents' tokens.  In each round a queue
+sends its share of one sequence; what rounding holds back is its deficit and
 is sent in a later round.  The amounts sent before any round have a closed
 form, so every document finds its places by itself and no task has to fill
 sequences one after the other.
@@ -12,6 +12,7 @@ from __future__ import annotations
 import zlib
 from bisect import bisect_right
 from collections.abc import Iterator
+from math import gcd
 
 import numpy as np
 import pyarrow as pa
@@ -29,51 +30,84 @@ QUEUES = 4096
 PIECE = ("start", "length", "ids_crc32", "sequence_id", "offset")
 
 
+def _floor_sum(n: int, m: int, a: int, b: int) -> int:
+    """The sum of (a * t + b) // m over all t from 0 to n - 1."""
+    total = 0
+    while n:
+        total += n * (n - 1) // 2 * (a // m) + n * (b // m)
+        a, b = a % m, b % m
+        n, b = divmod(a * n + b, m)
+        m, a = a, m
+    return total
+
+
 class Mixture:
-    """Where each token of each queue goes, from the queues' sizes alone."""
+    """Where each token of each queue goes, from the queues' sizes alone.
+
+    The queues lie one after the other, and every round cuts their line at the
+    same places, rounded up or down.  Which way follows a sequence that is
+    spread evenly, so a queue's portions add up to its size, and where they
+    go depends only on the queue's own two ends."""
 
     def __init__(self, sizes: dict[int, int], length: int):
-        self.queues = {queue: i for i, queue in enumerate(sorted(sizes))}
-        self.sizes = np.array([sizes[q] for q in self.queues], np.int64)
-        self.length, self.total = length, int(self.sizes.sum())
-        self.shares = self.sizes / max(1, self.total)
+        ends = np.cumsum([0, *(sizes[q] for q in sorted(sizes))]).tolist()
+        self.queues = {queue: ends[i : i + 2] for i, queue in enumerate(sorted(sizes))}
+        self.length, self.total = length, ends[-1]
         self.rounds = self.total // length
+        # Multiples of about the golden ratio are spread evenly over the rounds.
+        self.stride = max(1, int(self.rounds * 0.6180339887498949))
+        while gcd(self.stride, self.rounds) > 1:
+            self.stride += 1
         # What is left after the last full sequence fills powers of two.
         rest, self.edges = self.total % length, [self.rounds * length]
         while rest:
             self.edges.append(self.edges[-1] + (1 << rest.bit_length() - 1))
             rest -= 1 << rest.bit_length() - 1
 
-    def sent(self, rounds: np.ndarray) -> np.ndarray:
-        """Tokens each queue has sent before each of ``rounds``."""
-        due = np.floor(np.minimum(rounds, self.rounds)[:, None] * float(self.length) * self.shares).astype(np.int64)
-        return np.where(rounds[:, None] > self.rounds, self.sizes, np.minimum(due, self.sizes))
-
-    def sequence(self, at: int) -> tuple[int, int, int]:
-        """The sequence that holds the ``at``-th token sent, its first and its end."""
-        if at < self.edges[0]:
-            first = at - at % self.length
-            return at // self.length, first, first + self.length
-        i = bisect_right(self.edges, at) - 1
-        return self.rounds + i, self.edges[i], self.edges[i + 1]
+    def round_of(self, at: int, first: int, last: int) -> tuple[int, int]:
+        """The round that sends token ``at`` of the queue between two ends,
+        and how many tokens the queue has sent before."""
+        rounds, stride = self.rounds, self.stride
+
+        def sent(before: int) -> int:
+            return _floor_sum(before, rounds, stride, last % rounds) - _floor_sum(before, rounds, stride, first % rounds) + before * (last // rounds - first // rounds)
+
+        # Portions hardly stray from the even share: look near it first.
+        near, reach = at * rounds // (last - first), 4 * rounds // (last - first) + 2
+        low, high = max(0, near - reach), min(rounds, near + reach)
+        while low and sent(low) > at:
+            low = max(0, low - reach)
+            reach *= 2
+        while high < rounds and sent(high) <= at:
+            high = min(rounds, high + reach)
+            reach *= 2
+        found = bisect_right(range(rounds + 1), at, low, high, key=sent) - 1
+        return found, sent(found)
 
     def pieces(self, queue: int, start: int, end: int) -> Iterator[tuple[int, int, int, int]]:
         """Cut tokens ``start`` to ``end`` of a queue: for each piece its first
         token, length, sequence and offset there."""
-        i = self.queues[queue]
-        per_round = max(self.length * self.shares[i], 1e-300)
-        rounds = np.arange(max(0, min(start // per_round, self.rounds) - 1), min(end // per_round, self.rounds) + 3)
-        sent = self.sent(rounds)
-        own = sent[:, i]
-        ahead = sent[1:, :i].sum(axis=1) + sent[:-1, i:].sum(axis=1)
-        for low, high, at in zip(own[:-1].tolist(), own[1:].tolist(), ahead.tolist()):
-            at += max(low, start) - low
-            low, high = max(low, start), min(high, end)
-            while low < high:
-                sequence, first, last = self.sequence(at)
-                size = min(high - low, last - at)
-                yield low, size, sequence, at - first
-                low, at = low + size, at + size
+        begin, stop = self.queues[queue]
+        # The ends of the queue among the tokens of full sequences.
+        first, last = (self.edges[0] * at // max(1, self.total) for at in (begin, stop))
+        low, found = start, None
+        while low < min(end, last - first):
+            if found is None:
+                found, sent = self.round_of(low, first, last)
+            turn = self.stride * found % self.rounds
+            offset, until = (first + turn) // self.rounds, (last + turn) // self.rounds
+            size = min(end - low, sent + until - offset - low)
+            if size > 0:
+                yield low, size, found, offset + low - sent
+                low, sent, found = low + size, sent + until - offset, found + 1
+            else:
+                found = None
+        at = self.edges[0] + begin - first + low - (last - first)
+        while low < end:
+            i = bisect_right(self.edges, at) - 1
+            size = min(end - low, self.edges[i + 1] - at)
+            yield low, size, self.rounds + i, at - self.edges[i]
+            low, at = low + size, at + size
 
 
 def packed(df: DataFrame, ids: str, source: Column, key: Column, length: int = 2048) -> DataFrame:

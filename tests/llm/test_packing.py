@@ -1,3 +1,4 @@
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
@@ -63,6 +64,19 @@ def test_sequences_have_the_corpus_mixture():
         assert all(abs(counts[q] - length * sizes[q] / 1_000_000) <= len(sizes) for q in sizes)
 
 
+def test_a_rare_source_takes_no_table_of_all_rounds():
+    sizes = {0: 6_000_000_000, 1: 300} | {q: 1_000_000 for q in range(2, 60)}
+    mixture = Mixture(sizes, 2048)
+    tracemalloc.start()
+    pieces = list(mixture.pieces(1, 0, 300))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert sum(n for _, n, _, _ in pieces) == 300 and peak < 1_000_000
+    # Its tokens are spread over the whole corpus.
+    tenths = Counter(sequence * 10 // (mixture.rounds + 1) for _, _, sequence, _ in pieces)
+    assert len(tenths) == 10 and max(tenths.values()) < 45
+
+
 def test_documents_are_packed_whole(spark, odd):
     tokenizer = Tokenizer.from_file(vocabulary("word_bpe_49k.json"))
     docs = {r.doc_id: (r.text or "") for r in spark.read.parquet(f"{odd}/documents.parquet").collect()}
