@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -40,7 +41,7 @@ LEAST_URLS, LEAST_SHARE = 10, 0.02
 #: Labels that a template is taken to have before any is counted, and the share of good ones.
 PRIOR_LABELS, PRIOR_PURITY = 10, 0.8
 LEAST_PURITY = 0.5
-#: Standard errors by which branches must differ to stay apart.
+#: Standard errors that a branch may lie off the mean of those it is merged with.
 APART = 2.0
 WILD = "*"
 
@@ -86,12 +87,35 @@ def with_templates(urls: DataFrame) -> DataFrame:
     return rows.drop("segments", "segment")
 
 
+def alike(branches: dict[str, tuple[float, float]]) -> dict[str, int]:
+    """Number groups of branches, given as (purity, labels), in order of purity.
+
+    The mean purity of a group lies within ``APART`` standard errors of each
+    of its branches, so many small steps don't join good ones with bad ones."""
+    groups, group, total, weight, highest = {}, -1, 0.0, 0.0, -1.0
+    for name, (purity, seen) in sorted(branches.items(), key=lambda b: (b[1], b[0])):
+        error = APART * (purity * (1 - purity) / seen) ** 0.5
+        mean = (total + purity * seen) / (weight + seen)
+        if not purity - error <= mean <= min(highest, purity + error):
+            group, total, weight, highest = group + 1, 0.0, 0.0, 2.0
+        total, weight, highest = total + purity * seen, weight + seen, min(highest, purity + error)
+        groups[name] = group
+    return groups
+
+
+def _parts(segments: pa.Array, purities: pa.Array, seen: pa.Array) -> pa.Array:
+    rows = []
+    for names, *numbers in zip(segments.to_pylist(), purities.to_pylist(), seen.to_pylist()):
+        groups = alike({name or "": pair for name, pair in zip(names, zip(*numbers))})
+        rows.append([groups[name or ""] for name in names])
+    return pa.array(rows, pa.list_(pa.int32()))
+
+
 def merged_templates(counts: DataFrame) -> DataFrame:
     """Merge similar branches of (host, template, labels, good).
 
     At each level, from the last segment to the first, the branches that
-    differ only there are ordered by their share of good labels and parted
-    where neighbours stand apart.  Adds ``merged``, in which a segment may be
+    differ only there are grouped by their share of good labels.  Adds ``merged``, in which a segment may be
     several, and the smoothed share of the merged template as ``purity``."""
     rows = counts.withColumn("merged", F.col("template"))
     seen = lambda over: F.sum("labels").over(over) + PRIOR_LABELS
@@ -101,11 +125,11 @@ def merged_templates(counts: DataFrame) -> DataFrame:
         wider = F.transform("merged", lambda s, i: F.when(i == level, WILD).otherwise(s))
         rows = rows.withColumns({"wider": wider, "segment": F.get("merged", F.lit(level)), "seen": seen(own), "purity": purity(own)})
         near = Window.partitionBy("host", "wider")
-        order = near.orderBy("purity", "segment")
-        last, last_seen = F.lag("purity").over(order), F.lag("seen").over(order)
-        share = (F.col("purity") + last) / 2
-        apart = F.col("purity") - last > APART * F.sqrt(share * (1 - share) * (1 / F.col("seen") + 1 / last_seen))
-        rows = rows.withColumn("apart", F.coalesce(apart, F.lit(False)).cast("int")).withColumn("part", F.sum("apart").over(order))
+        fields = ["template", "labels", "good", "merged", "segment", "purity", "seen"]
+        listed = rows.groupBy("host", "wider").agg(F.collect_list(F.struct(*fields)).alias("rows"))
+        part = F.arrow_udf(_parts, "array<int>")("rows.segment", "rows.purity", "rows.seen")
+        numbered = listed.withColumn("parts", part).select("host", "wider", F.inline(F.arrays_zip("rows", "parts")).alias("row", "part"))
+        rows = numbered.select("host", "wider", "row.*", "part")
         names = F.array_join(F.array_sort(F.collect_set("segment").over(Window.partitionBy("host", "wider", "part"))), "|")
         rows = rows.withColumns({"name": names, "parts": F.max("part").over(near)})
         named = F.transform("merged", lambda s, i: F.when(i == level, F.col("name")).otherwise(s))

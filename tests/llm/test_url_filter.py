@@ -46,6 +46,15 @@ def test_bad_branch_is_blocked_and_similar_branches_merge(spark):
         ("en", "/en|it/*", "allow"), ("it", "/en|it/*", "allow"), ("tag", "/tag/*", "block")}
 
 
+def test_many_small_steps_do_not_join_good_and_bad(spark):
+    # A made-up host: nine sections of 100 pages, from a tenth to nine tenths good.
+    rows = [(f"http://site.net/s{k}/{i}", i < 10 * k) for k in range(1, 10) for i in range(100)]
+    got = judged_urls(spark.createDataFrame(rows, "url string, good boolean"), F.col("url"), F.col("good")).collect()
+    verdicts = {(r.path[1:3], r.verdict) for r in got}
+    assert len(got) == 900 and len(verdicts) == 9
+    assert verdicts >= {("s1", "block"), ("s2", "block"), ("s3", "block"), ("s7", "allow"), ("s8", "allow"), ("s9", "allow")}
+
+
 def test_real_pages(spark, odd):
     pages = {r.page_id: r.url for r in spark.read.parquet(f"{odd}/pages.parquet").collect()}
     got = page_verdicts(spark, odd).collect()
