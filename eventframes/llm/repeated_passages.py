@@ -37,6 +37,8 @@ SLICE = 1 << 14
 BUCKETS = 64
 #: Shards for each shuffle partition.
 SPREAD = 4
+#: Runs with one anchor in text cut at once, from which on they are compared there.
+COMMON = 64
 LAST_KEY = (1 << 63) - 1
 
 #: Runs of strings with one anchor: the document, where the first string
@@ -111,6 +113,14 @@ def dealt(found: np.ndarray, chars: np.ndarray, to: np.ndarray) -> Iterator[tupl
 def repeats(found: np.ndarray, chars: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The (document, start, end) of strings that an earlier document holds,
     neighbouring ones joined."""
+    run, first, last = repeated_strings(found, chars)
+    start = found["start"][run]
+    return found["doc"][run], start + first, start + last + STRING
+
+
+def repeated_strings(found: np.ndarray, chars: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The (run, first, last) of neighbouring strings that an earlier document
+    holds, by their number in the run."""
     size = found["count"].astype(np.int64) + STRING - 1
     back, doc = found["back"].astype(np.int64), found["doc"]
     at = np.cumsum(size) - size + back
@@ -154,8 +164,27 @@ def repeats(found: np.ndarray, chars: np.ndarray) -> tuple[np.ndarray, np.ndarra
     run, string = run[order], string[order]
     first = np.flatnonzero(np.append(True, np.diff(run * 64 + string) != 1)[: len(run)])
     last = np.append(first[1:], len(run))[: len(first)] - 1
-    start = found["start"][run[first]]
-    return doc[run[first]], start + string[first], start + string[last] + STRING
+    return run[first], string[first], string[last]
+
+
+def without_common(found: np.ndarray, hashes: np.ndarray, chars: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Compare the runs whose anchor is common here and leave out those that
+    earlier documents hold whole: the other runs, their anchors' hashes and
+    bytes, and the spans (document, start, end) of those left out.
+
+    The earliest document with a string keeps it, so nothing is missed later."""
+    _, anchor, count = np.unique(hashes, return_inverse=True, return_counts=True)
+    common = np.flatnonzero(count[anchor] >= COMMON)
+    size = found["count"].astype(np.int64) + STRING - 1
+    begin = np.cumsum(size) - size
+    run, first, last = repeated_strings(found[common], joined(chars, begin[common], size[common])) if len(common) else (common,) * 3
+    gone = common[run[last - first + 1 == found["count"][common[run]]]]
+    spans = np.stack([found["doc"][gone], found["start"][gone], found["start"][gone] + size[gone]])
+    if len(gone):
+        kept = np.ones(len(found), bool)
+        kept[gone] = False
+        found, hashes, chars = found[kept], hashes[kept], joined(chars, begin[kept], size[kept])
+    return found, hashes, chars, spans
 
 
 def _groups(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -210,8 +239,10 @@ def _cut(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBa
     packer = zstandard.ZstdCompressor(level=3)
 
     def cut(docs: list[int], texts: list[bytes]) -> pa.RecordBatch:
-        found, hashes, chars = runs(np.array(docs, np.int64), texts)
+        found, hashes, chars, spans = without_common(*runs(np.array(docs, np.int64), texts))
         rows = {"shard": [], "runs": [], "chars": []}
+        if spans.size:  # a row without runs holds spans, in any shard
+            rows = {"shard": [int(spans.sum()) % shards], "runs": [None], "chars": [packer.compress(spans.tobytes())]}
         for shard, part, text in dealt(found, chars, hashes % shards):
             part["doc"] = np.diff(part["doc"], prepend=0)  # small numbers pack well
             rows["shard"].append(shard)
@@ -231,9 +262,13 @@ def _cut(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBa
     yield cut(docs, texts)
 
 
-def _unpacked(rows: Iterator[tuple]) -> ShardQueue:
+def _unpacked(rows: Iterator[tuple], spans: list[bytes]) -> ShardQueue:
+    """The runs of a shard; spans found before are added to ``spans``, packed."""
     queue, unpacker = ShardQueue(), zstandard.ZstdDecompressor()
     for _, packed, chars in rows:
+        if not packed.is_valid:
+            spans.append(chars.as_py())
+            continue
         data = unpacker.decompress(packed.as_py())
         found, at = np.zeros(len(data) // RUN.itemsize, RUN), 0
         for name in RUN.names:
@@ -248,7 +283,12 @@ def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Compare the strings of one shard after the other; rows come sorted by shard."""
     rows = (row for batch in batches for row in zip(batch["shard"].to_pylist(), batch["runs"], batch["chars"]))
     for _, shard in groupby(rows, itemgetter(0)):
-        for found, chars in _unpacked(shard).pop():
+        spans: list[bytes] = []
+        queue = _unpacked(shard, spans)
+        for packed in spans:
+            known = np.frombuffer(zstandard.ZstdDecompressor().decompress(packed), np.int64).reshape(3, -1)
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in known], ["doc", "start", "end"])
+        for found, chars in queue.pop():
             if len(found):  # else a bucket on disk stayed empty
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in repeats(found, chars)], ["doc", "start", "end"])
 

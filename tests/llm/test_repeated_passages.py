@@ -65,6 +65,20 @@ def test_shard_larger_than_memory(monkeypatch):
         assert found_repeats(texts) == plain_repeats(texts)
 
 
+def test_common_strings_are_sent_once(monkeypatch):
+    # Texts made up for the test, each with a ruler line.
+    texts = {doc: b"%d " % doc**9 + b"-" * 80 + b" %d" % doc**7 for doc in range(3, 300)}
+    found, _, chars, spans = rp.without_common(*rp.runs(np.array([*texts]), [*texts.values()]))
+    assert len(found) < 0.5 * len(rp.runs(np.array([*texts]), [*texts.values()])[0])
+    monkeypatch.setattr(rp, "COMMON", 2)
+    for texts in [texts, *(corpus(seed, b"ab") for seed in range(30)), *(corpus(seed, b"aeinrst ") for seed in range(30))]:
+        found, _, chars, spans = rp.without_common(*rp.runs(np.array([*texts]), [*texts.values()]))
+        covered = {doc: bytearray(len(text)) for doc, text in texts.items()}
+        for doc, start, end in [*spans.T, *(zip(*rp.repeats(found, chars)) if len(found) else ())]:
+            covered[doc][start:end] = b"\1" * int(end - start)
+        assert covered == plain_repeats(texts)
+
+
 def digest(text, flags):
     kept = bytes(b for b, gone in zip(text, flags) if not gone)
     spans = sum(1 for i, gone in enumerate(flags) if gone and not (i and flags[i - 1]))
