@@ -16,7 +16,8 @@ def _smallest_neighbour(edges: DataFrame) -> DataFrame:
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Map each node of ``edges`` (two columns of one type, no nulls) to the
-    least node it can reach, as ``node`` and ``root``.
+    least node it can reach, as ``node`` and ``root``.  Nodes that have an
+    edge to themselves only are left out.
 
     Alternates the large-star and small-star steps, which link every
     neighbour to the least one, until the edges no longer change.  Steps are

@@ -24,7 +24,7 @@ Q = 8
 EDITS = 0.1
 #: Items searched for at once, and text searched at once, in characters.
 BLOCK_CHARS = 1 << 20
-CHUNK_CHARS = 1 << 21
+CHUNK_CHARS = 1 << 20
 #: Stands before and after a text; no character equals it.
 OUTSIDE = np.uint32(0xFFFFFFFF)
 FILTER_BITS = 22

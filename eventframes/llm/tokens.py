@@ -20,8 +20,8 @@ ID_TYPE = np.dtype("<u2")
 LAST_PLAIN = "\u2fff"
 #: Most words are letters only, or letters and one of these.
 MARKS = (".", ",", "!", "?")
-#: Words whose ids a worker remembers before it starts anew.
-REMEMBERED = 700_000
+#: At most twice as many words are remembered by a worker, none of them longer than ``LONGEST``.
+REMEMBERED, LONGEST = 200_000, 48
 
 
 class WordIds(dict):
@@ -30,24 +30,36 @@ class WordIds(dict):
 
     Words repeat far more often than the tokenizer can be called, so each is
     split into runs of letters, single digits and runs of other signs once,
-    and only runs not met before go through the vocabulary's merges."""
+    and only runs not met lately go through the vocabulary's merges.  When the
+    memory is full, words that were not asked for since the last time are
+    forgotten."""
 
     RUNS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\t-\r \x85\p{Z}\p{L}\p{N}]+")
 
     def __init__(self, path: str):
         super().__init__()
+        self.older: dict[str, bytes] = {}
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
-        self.runs: dict[str, bytes] = {}
         # Merges are stated over one printable character per byte.
         shown = {*range(33, 127), *range(161, 173), *range(174, 256)}
         hidden = [b for b in range(256) if b not in shown]
         self.letters = {b: chr(b) for b in shown} | {b: chr(256 + i) for i, b in enumerate(hidden)}
 
     def __missing__(self, word: str) -> bytes:
+        ids = self.older.get(word)
+        if ids is None:
+            ids = self.split(word)
+        if len(word) <= LONGEST:
+            if len(self) >= REMEMBERED:
+                self.older = dict(self)
+                self.clear()
+            self[word] = ids
+        return ids
+
+    def split(self, word: str) -> bytes:
         if word and max(word) > LAST_PLAIN:
-            ids = self[word] = self.whole(word)
-            return ids
+            return self.whole(word)
         plain = unicodedata.normalize("NFC", word).replace("Σ", "σ").lower()
         if plain.isalpha():
             runs = [plain]
@@ -55,13 +67,11 @@ class WordIds(dict):
             runs = [plain[:-1], plain[-1]]
         else:
             runs = self.RUNS.findall(plain)
-        ids = self[word] = b"".join([self.runs.get(r) or self.run(r) for r in runs])
-        return ids
+        return self.run(word) if runs == [word] else b"".join([self[r] for r in runs])
 
     def run(self, run: str) -> bytes:
         shown = run.encode().decode("latin-1").translate(self.letters)
-        ids = self.runs[run] = array("H", [t.id for t in self.model.tokenize(shown)]).tobytes()
-        return ids
+        return array("H", [t.id for t in self.model.tokenize(shown)]).tobytes()
 
     def whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, ID_TYPE).tobytes()
@@ -69,9 +79,6 @@ class WordIds(dict):
     def encode(self, text: str) -> bytes:
         if "<|" in text:  # may hold the vocabulary's special tokens
             return self.whole(text)
-        if len(self) + len(self.runs) > REMEMBERED:
-            self.clear()
-            self.runs.clear()
         return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
 
 
