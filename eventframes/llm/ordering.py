@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventframes.session import checkpoint_root
+
 #: Slices of an evenly spread key; one slice is sorted in one task.
 SLICES = 1024
 
@@ -43,3 +45,26 @@ def running_total(df: DataFrame, by: list[str], part: Column, order: list[Column
         .withColumn("before", F.col("_start") + F.col("_inside"))
         .drop("_part", "_amount", "_inside", "_at", "_start", *[f"_{c}" for c in by])
     )
+
+
+def ranked(df: DataFrame, group: str, order: list[str]) -> DataFrame:
+    """Add ``at``, a row's place from 0 among the rows of its ``group`` sorted
+    by ``order``, ``size``, the rows of the group, and ``group_id``, a number
+    that rises with the group.
+
+    Rows are sorted by range over all tasks, so a group may hold any share of
+    them; only a count for each group and task is put in order afterwards.
+    The sorted rows are checkpointed.  Nulls come first."""
+    checkpoint_root(df.sparkSession)
+    by = [group, *order]
+    placed = df.repartitionByRange(*by).sortWithinPartitions(*by).withColumn("_id", F.monotonically_increasing_id()).checkpoint()
+    part = F.shiftright("_id", 33)  # the upper bits name the task
+    counts = placed.groupBy(F.col(group).alias("_group"), part.alias("_part")).agg(F.min("_id").alias("_first"), F.count("*").alias("_n"))
+    whole = Window.partitionBy("_group")
+    earlier = whole.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = counts.select(
+        "_group", "_part", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"),
+        F.sum("_n").over(whole).alias("size"), F.min("_first").over(whole).alias("group_id"),
+    )
+    joined = placed.join(starts, (part == F.col("_part")) & F.col(group).eqNullSafe(F.col("_group")))
+    return joined.withColumn("at", F.col("_before") + F.col("_id") - F.col("_first")).drop("_id", "_group", "_part", "_first", "_before")
