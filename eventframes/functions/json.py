@@ -27,6 +27,10 @@ NUMBER_TEXT = r"^-?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z|^(?:NaN|-?
 INTEGER_TEXT = r"^-?[0-9]+\z"
 
 
+# A number as JSON allows it, or a token for one that is not finite.
+_JSON_NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?|NaN|-?Infinity"
+
+
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -45,7 +49,8 @@ def single_object(df: DataFrame, text, schema: T.StructType, out: str) -> DataFr
     arr = f"_arr_{out}"
     keep = [F.col(f"`{c}`") for c in df.columns]
     element = T.StructType([*schema.fields, T.StructField(_END, T.IntegerType())])
-    wrapped = F.concat(F.lit("["), _col(text), F.lit(_END_JSON))
+    texts = [f.name for f in schema.fields if isinstance(f.dataType, T.StringType)]
+    wrapped = F.concat(F.lit("["), quoted_numbers(text, texts) if texts else _col(text), F.lit(_END_JSON))
     parsed = df.select(*keep, F.from_json(wrapped, T.ArrayType(element), LENIENT_OPTIONS).alias(arr))
     whole = (F.size(arr) == 2) & F.get(arr, F.lit(1))[_END].isNotNull()
     first = F.get(arr, F.lit(0))
@@ -53,40 +58,33 @@ def single_object(df: DataFrame, text, schema: T.StructType, out: str) -> DataFr
     return parsed.select(*keep, F.when(whole & first.isNotNull(), fields).alias(out))
 
 
-def number_text(c: Column) -> Column:
-    """Undo the quoting Spark's parser puts around non-finite numbers read as
-    text, so a bare NaN token reads as ``NaN``."""
-    return (
-        F.when(c == F.lit('"NaN"'), F.lit("NaN"))
-        .when(c == F.lit('"Infinity"'), F.lit("Infinity"))
-        .when(c == F.lit('"-Infinity"'), F.lit("-Infinity"))
-        .otherwise(c)
-    )
+def quoted_numbers(text, names: list[str]) -> Column:
+    """JSON text in which the numbers of the named fields are strings, so that
+    reading them as text gives each number as it was written."""
+    named = "|".join(names)
+    return F.regexp_replace(_col(text), rf'("(?:{named})"\s*:\s*)({_JSON_NUMBER})(?=\s*[,}}])', '$1"$2"')
 
 
-def text_fields(obj: Column, schema: T.StructType) -> Column:
-    """The fields of a parsed object, with non-finite numbers read as text
-    given back as ``NaN``, ``Infinity`` and ``-Infinity``."""
-    fields = []
-    for f in schema.fields:
-        c = obj[f.name]
-        if isinstance(f.dataType, T.StringType):
-            c = number_text(c)
-        fields.append(c.alias(f.name))
-    return F.struct(*fields)
+def same_case_names(text, names: list[str]) -> Column:
+    """JSON text in which the named fields are spelled as given, whatever the
+    case of their ASCII letters was."""
+    text = _col(text)
+    for name in names:
+        text = F.regexp_replace(text, rf'(?i)"{name}"(?=\s*:)', f'"{name}"')
+    return text
 
 
 def decode_json(df: DataFrame, text, schema: T.StructType, out: str) -> DataFrame:
     """Add struct ``out``: a JSON object read against a declared reader schema.
 
     String fields receive a field's text whatever its JSON type: a number
-    gives text that reads back to the same number, true and false their
-    words.  Bad text gives null fields; nothing fails the job.  The text is
-    parsed once, in a projection of its own, before the fields are read."""
+    gives its literal, true and false their words.  Bad text gives null
+    fields; nothing fails the job.  The text is parsed once, in a projection
+    of its own, before the fields are read."""
     tmp = f"_jd_{out}"
     keep = [F.col(f"`{c}`") for c in df.columns]
     parsed = single_object(df, text, schema, tmp)
-    return parsed.select(*keep, text_fields(F.col(tmp), schema).alias(out))
+    return parsed.select(*keep, F.struct(*[F.col(tmp)[f.name].alias(f.name) for f in schema.fields]).alias(out))
 
 
 def text_to_int(c: Column) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from eventframes.functions import avro as avro_fn
 from eventframes.functions.frames import add_frame, payload_text, strip_frame
-from eventframes.functions.json import decode_json, encode_json, number_text, single_object, text_to_double, text_to_int, whole_number
+from eventframes.functions.json import decode_json, encode_json, single_object, text_to_double, text_to_int, whole_number
 from eventframes.functions.keys import random_key, stable_key
 from eventframes.functions.time import event_time, stamp
 from eventframes.model import AvroField, EventType
@@ -103,13 +103,13 @@ def json_fields_typed(obj: Column, event_type: EventType) -> Column:
         if isinstance(dt, T.IntegerType):
             c = text_to_int(raw)
         elif isinstance(dt, T.DoubleType):
-            c = text_to_double(number_text(raw))
+            c = text_to_double(raw)
         elif isinstance(dt, T.TimestampType):
             c = event_time(whole_number(raw))
         elif isinstance(dt, T.LongType):
             c = whole_number(raw)
         else:
-            c = number_text(raw)
+            c = raw
         out.append(c.alias(f.name))
     return F.struct(*out)
 
@@ -190,33 +190,36 @@ def observe_decoded(df: DataFrame, event: str, label: str) -> DataFrame:
     )
 
 
+def decode_as(df: DataFrame, fmt: Column, event_type: EventType, out: str = "event", formats: tuple[str, ...] = FORMATS) -> DataFrame:
+    """Decode the value of every message in the format that ``fmt`` gives for
+    it, one of ``formats``; where it gives none, all fields are null."""
+    tmp = f"_dm{next(_counter)}"
+    cols = [F.col(f"`{c}`") for c in df.columns]
+    payload, read = strip_frame("value"), {"avro": (avro_typed, lambda p: p), "json": (json_typed, payload_text)}
+    staged = df.select(*cols, fmt.alias(f"{tmp}f"))
+    is_in = {f: F.col(f"{tmp}f") == f for f in formats}
+    for f in formats:
+        typed, content = read[f]
+        staged = typed(staged, F.when(is_in[f], content(payload)), event_type, f"{tmp}{f}")
+    fields = []
+    for field in event_type.schema.fields:
+        c = F.lit(None).cast(field.dataType)
+        for f in formats:
+            c = F.when(is_in[f], F.col(f"{tmp}{f}.{field.name}")).otherwise(c)
+        fields.append(c.alias(field.name))
+    return observe_decoded(staged.select(*cols, F.struct(*fields).alias(out)), out, "decode")
+
+
 def decode_messages(df: DataFrame, formats: dict[str, str], event_type: EventType, out: str = "event") -> DataFrame:
     """Decode the value of every message under the rules of its topic's
     format, in one pass over the log.
 
     ``formats`` maps a topic name to ``json`` or ``avro``; messages of other
     topics get null fields."""
-    for fmt in formats.values():
-        check_format(fmt)
-    json_topics = [t for t, f in formats.items() if f == "json"]
-    avro_topics = [t for t, f in formats.items() if f == "avro"]
-    payload = strip_frame("value")
-    tmp = f"_dm{next(_counter)}"
-    staged = df
-    if avro_topics:
-        staged = avro_typed(staged, F.when(F.col("topic").isin(avro_topics), payload), event_type, f"{tmp}a")
-    if json_topics:
-        staged = json_typed(staged, F.when(F.col("topic").isin(json_topics), payload_text(payload)), event_type, f"{tmp}j")
-    cols = [F.col(f"`{c}`") for c in df.columns]
-    fields = []
-    for f in event_type.schema.fields:
-        c = F.lit(None).cast(f.dataType)
-        if avro_topics:
-            c = F.when(F.col("topic").isin(avro_topics), F.col(f"{tmp}a.{f.name}")).otherwise(c)
-        if json_topics:
-            c = F.when(F.col("topic").isin(json_topics), F.col(f"{tmp}j.{f.name}")).otherwise(c)
-        fields.append(c.alias(f.name))
-    return observe_decoded(staged.select(*cols, F.struct(*fields).alias(out)), out, "decode")
+    fmt = F.lit(None).cast("string")
+    for topic, name in formats.items():
+        fmt = F.when(F.col("topic") == topic, F.lit(check_format(name))).otherwise(fmt)
+    return decode_as(df, fmt, event_type, out, tuple(f for f in ("avro", "json") if f in formats.values()))
 
 
 def message_key_text(df: DataFrame, formats: dict[str, str], out: str = "key_text") -> DataFrame:
