@@ -34,6 +34,11 @@ PORTION_CHARS = 1 << 20
 #: Scored rows with a label that the two weights of the verdict are fitted on.
 FITTED_ROWS = 20_000
 TOXIC, ORDINARY, UNKNOWN = 1, 0, 2
+#: Labelled rows that the two models learn from, about; chosen by hash beyond.
+#: What they share is always counted in all texts.
+TAUGHT_ROWS = 200_000
+#: Counts held apart before they are added up.
+APART = 1 << 22
 FEATURES = "struct<evidence:double,letters:double>"
 
 
@@ -92,19 +97,31 @@ def word_grams(parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return grams, begins
 
 
+def _added(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """One sorted list of grams and counts from several."""
+    grams, counts = map(np.concatenate, zip(*parts))
+    order = np.argsort(grams, kind="stable")  # merges the sorted parts
+    grams = grams[order]
+    first = np.flatnonzero(np.concatenate([[True], grams[1:] != grams[:-1]]))
+    return grams[first], np.add.reduceat(counts[order], first)
+
+
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How often each gram occurs in the texts of each kind."""
-    counts = {}
+    counts: dict[int, list] = {}
     for batch in batches:
         kinds = batch["kind"].to_numpy(zero_copy_only=False)
         for kind in np.unique(kinds).tolist():
             texts = batch["text"].filter(pa.array(kinds == kind)).to_pylist()
-            for _, parts in portions([t or "" for t in texts]):
-                new = np.unique(word_grams(parts)[0], return_counts=True)
-                old = counts.get(kind, (new[0][:0], new[1][:0]))
-                grams, place = np.unique(np.concatenate([old[0], new[0]]), return_inverse=True)
-                counts[kind] = grams, np.bincount(place, np.concatenate([old[1], new[1]])).astype(np.int64)
-    for kind, (grams, n) in counts.items():
+            parts = counts.setdefault(kind, [])
+            for _, portion in portions([t or "" for t in texts]):
+                grams = word_grams(portion)[0]
+                if len(grams):
+                    parts.append(np.unique(grams, return_counts=True))
+                if sum(len(g) for g, _ in parts[1:]) > max(APART, len(parts[0][0]) if parts else 0):
+                    parts[:] = [_added(parts)]
+    for kind, parts in counts.items():
+        grams, n = _added(parts) if parts else (np.zeros(0, np.int64),) * 2
         for at in range(0, len(grams), 1 << 16):
             part = slice(at, at + (1 << 16))
             yield pa.RecordBatch.from_arrays(
@@ -200,16 +217,20 @@ def toxicity(df: DataFrame, key: Column, text: Column, labels: DataFrame) -> Dat
     higher for toxic texts.
 
     ``labels`` has columns key and toxic (true or false).  The models learn
-    from three quarters of the labelled rows, and from all texts what they
-    share; the verdict's weights are fitted on at most ``FITTED_ROWS`` of the
+    from three quarters of the labelled rows, ``TAUGHT_ROWS`` at most or
+    hardly more, and from all texts what they share; the verdict's weights are fitted on at most ``FITTED_ROWS`` of the
     others.  Without toxic or without ordinary rows among those the score is
     0.  A null text has no words, a null key no label, and of several labels
     for one key the toxic one counts."""
     checkpoint_root(df.sparkSession)
     known = labels.toDF("_key", "toxic").filter("_key is not null and toxic is not null").groupBy("_key").agg(F.max("toxic").alias("toxic"))
     teaches = F.pmod(F.xxhash64(F.lit("fit"), "_key"), F.lit(4)) > 0
-    kinds = known.filter(teaches).select("_key", F.col("toxic").cast("int").alias("kind"))
-    texts = df.select(key.alias("_key"), text.alias("text")).join(kinds, "_key", "left")
+    taught = known.filter(teaches)
+    share = TAUGHT_ROWS / max(taught.count(), TAUGHT_ROWS)
+    drawn = F.pmod(F.xxhash64(F.lit("teach"), "_key"), F.lit(1 << 20)) < share * (1 << 20)
+    kinds = taught.filter(drawn).select("_key", F.col("toxic").cast("int").alias("kind"))
+    # Few enough to go to every task, so that texts need not be shuffled.
+    texts = df.select(key.alias("_key"), text.alias("text")).join(F.broadcast(kinds), "_key", "left")
     evidence = evidence_of(texts.select(F.coalesce("kind", F.lit(UNKNOWN)).alias("kind"), "text"))
 
     def read(texts: pa.Array) -> pa.Array:
