@@ -21,11 +21,11 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from eventframes.jobs import codec_jobs, ingest_jobs, log_jobs, model_jobs, reading_jobs, repair_jobs, stream_jobs
+from eventframes.jobs import activity_jobs, codec_jobs, ingest_jobs, log_jobs, model_jobs, reading_jobs, repair_jobs, stream_jobs
 from eventframes.plans.follow import follow_topics
 from eventframes.sources.topics import TopicSource
 
-JOB_MODULES = (ingest_jobs, codec_jobs, log_jobs, reading_jobs, stream_jobs, model_jobs, repair_jobs)
+JOB_MODULES = (ingest_jobs, codec_jobs, log_jobs, reading_jobs, stream_jobs, model_jobs, repair_jobs, activity_jobs)
 
 
 def jobs() -> dict:
