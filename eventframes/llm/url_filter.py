@@ -1,17 +1,18 @@
 """Judge URLs by fixed rules and by the record of URLs built alike.
 
-The paths of a host form a tree.  Segments that few of a branch's URLs share
-are variable and become wildcards; branches whose labelled pages are about
-equally good are merged.  What remains are templates, and a template whose
-labelled pages are mostly bad is blocked.
+The paths of a host form a tree, as deep as its URLs.  Segments that few URLs
+share are variable and become wildcards; branches whose labelled pages are
+about equally good are merged.  What remains are templates, and a template
+whose labelled pages are mostly bad is blocked.
 """
 
 from __future__ import annotations
 
+from functools import reduce
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventframes.session import checkpoint_root
@@ -34,10 +35,8 @@ RULES = (
     Rule("block", "com", "/de/"),
 )
 
-#: Segments of a path that the tree tells apart; later ones are one segment.
-DEPTH = 4
-#: A segment is kept when this many URLs of its branch, and this share, have it.
-LEAST_URLS, LEAST_SHARE = 10, 0.02
+#: A segment is kept when this many URLs of its branch have it.
+LEAST_URLS = 10
 #: Labels that a template is taken to have before any is counted, and the share of good ones.
 PRIOR_LABELS, PRIOR_PURITY = 10, 0.8
 LEAST_PURITY = 0.5
@@ -71,70 +70,90 @@ def rule_for(rules: tuple[Rule, ...], host: Column, path: Column) -> Column:
 
 def with_templates(urls: DataFrame) -> DataFrame:
     """Add ``template`` to rows with ``host`` and ``path``: the path's
-    segments, wildcards for variable ones."""
+    segments, wildcards for variable ones.
+
+    The tree grows level by level.  In a branch with too few URLs to keep any
+    segment, one wildcard stands for the rest of the path, so a few very long
+    paths add no levels."""
     checkpoint_root(urls.sparkSession)
-    rows = urls.withColumns({"segments": F.split(F.substr("path", F.lit(2)), "/", DEPTH), "template": F.array().cast("array<string>")})
-    for level in range(DEPTH):
+    rows = urls.withColumns({"segments": F.split(F.substr("path", F.lit(2)), "/"), "template": F.array().cast("array<string>")})
+    level, finished = 0, []
+    while level == 0 or not rows.isEmpty():
         rows = rows.withColumn("segment", F.get("segments", F.lit(level)))
-        here = rows.filter("segment is not null").groupBy("host", "template", "segment").agg(F.count("*").alias("n"))
-        branch = here.groupBy("host", "template").agg(F.sum("n").alias("of"))
-        kept = here.join(branch, ["host", "template"]).filter((F.col("n") >= LEAST_URLS) & (F.col("n") >= LEAST_SHARE * F.col("of")))
-        rows = rows.join(kept.select("host", "template", "segment", F.lit(True).alias("kept")), ["host", "template", "segment"], "left")
-        step = F.when(F.col("kept"), F.col("segment")).otherwise(WILD)
-        longer = F.when(F.col("segment").isNull(), F.col("template")).otherwise(F.array_append("template", step))
+        here = rows.groupBy("host", "template", "segment").agg(F.count("*").alias("n"))
+        kept = here.filter(F.col("n") >= LEAST_URLS).select("host", "template", "segment", F.lit(True).alias("kept"))
+        wide = here.groupBy("host", "template").agg(F.sum("n").alias("of")).filter(F.col("of") >= LEAST_URLS)
+        rows = rows.join(kept, ["host", "template", "segment"], "left").join(wide, ["host", "template"], "left")
+        longer = F.array_append("template", F.when(F.col("kept"), F.col("segment")).otherwise(WILD))
+        further = F.col("of").isNotNull() & (F.size("segments") > level + 1)
         # Each level reads the last one twice; stored, the plan doesn't double.
-        rows = rows.withColumn("template", longer).drop("kept").checkpoint()
-    return rows.drop("segments", "segment")
+        stored = rows.withColumns({"template": longer, "further": further}).drop("kept", "of").checkpoint()
+        finished.append(stored.filter("not further").drop("further", "segments", "segment"))
+        rows, level = stored.filter("further").drop("further"), level + 1
+    return reduce(DataFrame.unionByName, finished)
 
 
-def alike(branches: dict[str, tuple[float, float]]) -> dict[str, int]:
-    """Number groups of branches, given as (purity, labels), in order of purity.
+def alike(branches: list[tuple[float, float, int]]) -> list[int]:
+    """Number groups of branches, in order of purity.
 
+    A branch is given as purity, labels, and how many such branches there are.
     The mean purity of a group lies within ``APART`` standard errors of each
     of its branches, so many small steps don't join good ones with bad ones."""
-    groups, group, total, weight, highest = {}, -1, 0.0, 0.0, -1.0
-    for name, (purity, seen) in sorted(branches.items(), key=lambda b: (b[1], b[0])):
+    groups, group, total, weight, highest = [0] * len(branches), -1, 0.0, 0.0, -1.0
+    for i in sorted(range(len(branches)), key=branches.__getitem__):
+        purity, seen, times = branches[i]
         error = APART * (purity * (1 - purity) / seen) ** 0.5
-        mean = (total + purity * seen) / (weight + seen)
+        mean = (total + purity * seen * times) / (weight + seen * times)
         if not purity - error <= mean <= min(highest, purity + error):
             group, total, weight, highest = group + 1, 0.0, 0.0, 2.0
-        total, weight, highest = total + purity * seen, weight + seen, min(highest, purity + error)
-        groups[name] = group
+        total, weight, highest = total + purity * seen * times, weight + seen * times, min(highest, purity + error)
+        groups[i] = group
     return groups
 
 
-def _parts(segments: pa.Array, purities: pa.Array, seen: pa.Array) -> pa.Array:
-    rows = []
-    for names, *numbers in zip(segments.to_pylist(), purities.to_pylist(), seen.to_pylist()):
-        groups = alike({name or "": pair for name, pair in zip(names, zip(*numbers))})
-        rows.append([groups[name or ""] for name in names])
-    return pa.array(rows, pa.list_(pa.int32()))
+def group_names(records: list[dict]) -> list[str]:
+    """Name the group of each record of sibling branches by the first and last
+    segment in it; a wildcard if all are in one."""
+    rated = [((r["good"] + PRIOR_LABELS * PRIOR_PURITY) / (r["labels"] + PRIOR_LABELS), r["labels"] + PRIOR_LABELS, r["times"]) for r in records]
+    groups, ends = alike(rated), {}
+    for group, r in zip(groups, records):
+        first, last = ends.get(group, (r["first"], r["last"]))
+        ends[group] = min(first, r["first"]), max(last, r["last"])
+    names = {group: first if first == last else f"{first}|{last}" for group, (first, last) in ends.items()}
+    return [names[group] if len(names) > 1 else WILD for group in groups]
+
+
+def _names(records: pa.Array) -> pa.Array:
+    return pa.array([group_names(siblings) for siblings in records.to_pylist()], pa.list_(pa.string()))
 
 
 def merged_templates(counts: DataFrame) -> DataFrame:
     """Merge similar branches of (host, template, labels, good).
 
     At each level, from the last segment to the first, the branches that
-    differ only there are grouped by their share of good labels.  Adds ``merged``, in which a segment may be
-    several, and the smoothed share of the merged template as ``purity``."""
-    rows = counts.withColumn("merged", F.col("template"))
-    seen = lambda over: F.sum("labels").over(over) + PRIOR_LABELS
-    purity = lambda over: (F.sum("good").over(over) + PRIOR_LABELS * PRIOR_PURITY) / seen(over)
-    own = Window.partitionBy("host", "merged")
-    for level in reversed(range(DEPTH)):
-        wider = F.transform("merged", lambda s, i: F.when(i == level, WILD).otherwise(s))
-        rows = rows.withColumns({"wider": wider, "segment": F.get("merged", F.lit(level)), "seen": seen(own), "purity": purity(own)})
-        near = Window.partitionBy("host", "wider")
-        fields = ["template", "labels", "good", "merged", "segment", "purity", "seen"]
-        listed = rows.groupBy("host", "wider").agg(F.collect_list(F.struct(*fields)).alias("rows"))
-        part = F.arrow_udf(_parts, "array<int>")("rows.segment", "rows.purity", "rows.seen")
-        numbered = listed.withColumn("parts", part).select("host", "wider", F.inline(F.arrays_zip("rows", "parts")).alias("row", "part"))
-        rows = numbered.select("host", "wider", "row.*", "part")
-        names = F.array_join(F.array_sort(F.collect_set("segment").over(Window.partitionBy("host", "wider", "part"))), "|")
-        rows = rows.withColumns({"name": names, "parts": F.max("part").over(near)})
-        named = F.transform("merged", lambda s, i: F.when(i == level, F.col("name")).otherwise(s))
-        rows = rows.withColumn("merged", F.when(F.col("parts") > 0, named).otherwise(F.col("wider")))
-    return rows.select("host", "template", "merged", purity(own).alias("purity"))
+    differ only there are grouped by their share of good labels.  Branches
+    with equal labels are alike, so only their distinct numbers of labels come
+    together, however many branches a host has.  Adds ``merged``, in which a
+    segment may be several, and the smoothed share of the merged template as
+    ``purity``."""
+    rows = counts.withColumn("merged", F.col("template")).checkpoint()
+    totals = [F.sum("labels").alias("labels"), F.sum("good").alias("good")]
+    for level in reversed(range(rows.agg(F.max(F.size("template"))).first()[0] or 0)):
+        at_level = lambda name: F.transform("merged", lambda s, i: F.when(i == level, name).otherwise(s))
+        branches = rows.filter(F.size("merged") > level).groupBy("host", "merged").agg(*totals)
+        branches = branches.withColumns({"wider": at_level(F.lit(WILD)), "segment": F.get("merged", F.lit(level))})
+        records = branches.groupBy("host", "wider", "labels", "good").agg(
+            F.count("*").alias("times"), F.min("segment").alias("first"), F.max("segment").alias("last"))
+        siblings = records.groupBy("host", "wider").agg(F.collect_list(F.struct("labels", "good", "times", "first", "last")).alias("records"))
+        named = siblings.withColumn("names", F.arrow_udf(_names, "array<string>")("records"))
+        named = named.select("host", "wider", F.inline(F.arrays_zip("records", "names")).alias("record", "name"))
+        named = named.select("host", "wider", "record.labels", "record.good", "name")
+        renamed = branches.join(named, ["host", "wider", "labels", "good"]).select("host", "merged", "name")
+        name = F.coalesce("name", F.get("merged", F.lit(level)))
+        rows = rows.join(renamed, ["host", "merged"], "left").withColumn("merged", at_level(name)).drop("name").checkpoint()
+    purity = (F.col("good") + PRIOR_LABELS * PRIOR_PURITY) / (F.col("labels") + PRIOR_LABELS)
+    rated = rows.groupBy("host", "merged").agg(*totals).select("host", "merged", purity.alias("purity"))
+    return rows.select("host", "template", "merged").join(rated, ["host", "merged"])
 
 
 def judged_urls(df: DataFrame, url: Column, good: Column, rules: tuple[Rule, ...] = RULES) -> DataFrame:

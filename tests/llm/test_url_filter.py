@@ -1,8 +1,10 @@
+import random
 import re
+from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 
-from eventframes.llm.url_filter import RULES, judged_urls, page_verdicts
+from eventframes.llm.url_filter import LEAST_PURITY, LEAST_URLS, PRIOR_LABELS, PRIOR_PURITY, RULES, alike, judged_urls, page_verdicts
 
 
 def plain_parts(url):
@@ -55,6 +57,71 @@ def test_many_small_steps_do_not_join_good_and_bad(spark):
     assert verdicts >= {("s1", "block"), ("s2", "block"), ("s3", "block"), ("s7", "allow"), ("s8", "allow"), ("s9", "allow")}
 
 
+def test_deep_and_small_sections_of_large_hosts_are_judged(spark):
+    # Made-up hosts: a bad folder at the sixth level, and one bad section among sixty.
+    rows = [(f"http://deep.net/a/b/c/d/e/{'bad' if i % 2 else 'good'}/{i}", i % 2 == 0) for i in range(400)]
+    rows += [(f"http://wide.net/s{k}/{i}", k != 7) for k in range(60) for i in range(100)]
+    rows += [("http://deep.net" + "/x" * 900, None)]
+    got = judged_urls(spark.createDataFrame(rows, "url string, good boolean"), F.col("url"), F.col("good")).collect()
+    assert len(got) == len(rows)
+    blocked = {r.path.rpartition("/")[0] for r in got if r.verdict == "block"}
+    assert blocked == {"/a/b/c/d/e/bad", "/s7"}
+    assert all(r.verdict == "block" for r in got if r.path.rpartition("/")[0] in blocked)
+
+
+def plain_verdicts(pages):
+    """Verdicts of one host's (path, good) pages by a tree held in memory."""
+    paths = [path[1:].split("/") for path, _ in pages]
+    templates, depth = [()] * len(pages), max(map(len, paths))
+    for level in range(depth):
+        going = [i for i, p in enumerate(paths) if len(p) > level]
+        n, of = Counter((templates[i], paths[i][level]) for i in going), Counter(templates[i] for i in going)
+        for i in going:
+            t, segment = templates[i], paths[i][level]
+            templates[i] = t + (segment if n[t, segment] >= LEAST_URLS else "*",)
+            paths[i] = paths[i] if of[t] >= LEAST_URLS else []
+
+    def purities(templates):
+        labels = defaultdict(list)
+        for template, (_, good) in zip(templates, pages):
+            labels[template] += [good] * (good is not None)
+        return {t: ((sum(v) + PRIOR_LABELS * PRIOR_PURITY) / (len(v) + PRIOR_LABELS), len(v) + PRIOR_LABELS) for t, v in labels.items()}
+
+    for level in reversed(range(depth)):
+        rated, siblings, names = purities(templates), defaultdict(list), {}
+        for t in rated:
+            if len(t) > level:
+                siblings[t[:level], t[level + 1:]].append(t)
+        for branches in siblings.values():
+            times = Counter(rated[t] for t in branches)
+            records = [(*record, n) for record, n in times.items()]
+            group, members = dict(zip(times, alike(records))), defaultdict(set)
+            for t in branches:
+                members[group[rated[t]]].add(t[level])
+            name = {g: "|".join(sorted({min(m), max(m)})) if len(members) > 1 else "*" for g, m in members.items()}
+            names |= {t: t[:level] + (name[group[rated[t]]],) + t[level + 1:] for t in branches}
+        templates = [names.get(t, t) for t in templates]
+    rated = purities(templates)
+    return Counter((path, "block" if rated[t][0] < LEAST_PURITY else "allow") for t, (path, _) in zip(templates, pages))
+
+
+def test_learned_verdicts_match_a_tree_in_memory(spark):
+    chance = random.Random(5)
+    rows = []
+    for host in range(6):
+        # Made-up paths of up to five segments; what the second one is decides how good a page is.
+        for _ in range(500):
+            parts = [chance.choice("abc") for _ in range(chance.randint(1, 4))] + [str(chance.randint(0, 80))]
+            good = chance.random() < {"a": 0.1, "b": 0.9}.get(parts[1], 0.5)
+            rows.append((f"http://h{host}.net/" + "/".join(parts), good if chance.random() < 0.7 else None))
+    got = judged_urls(spark.createDataFrame(rows, "url string, good boolean"), F.col("url"), F.col("good")).collect()
+    for host in range(6):
+        pages = [(plain_parts(url)[1], good) for url, good in rows if f"//h{host}." in url]
+        found = Counter((r.path, r.verdict) for r in got if r.host == f"h{host}.net")
+        assert found == plain_verdicts(pages)
+        assert len({verdict for _, verdict in found}) == 2
+
+
 def test_real_pages(spark, odd):
     pages = {r.page_id: r.url for r in spark.read.parquet(f"{odd}/pages.parquet").collect()}
     got = page_verdicts(spark, odd).collect()
