@@ -27,6 +27,16 @@ def test_first_copy_in_position_order_is_kept(spark, tmp_path):
     assert _kept(spark, tmp_path, batch) == [(None, 0, 1), (None, 0, 2), ("a", 3, 9), ("b", 1, 1)]
 
 
+def test_copies_of_one_batch_are_parted_by_time(spark, tmp_path):
+    batch = _rows(spark, [
+        ("far", 5, 1, 0), ("far", 1, 1, 180),
+        ("near", 5, 2, 0), ("near", 1, 2, 10),
+        # The one kept of the first ten minutes is two minutes before the next copy.
+        ("chain", 5, 3, 0), ("chain", 1, 3, 9), ("chain", 0, 3, 11), ("chain", 0, 4, 40),
+    ])
+    assert _kept(spark, tmp_path, batch) == [("chain", 0, 4), ("chain", 1, 3), ("far", 1, 1), ("far", 5, 1), ("near", 1, 2)]
+
+
 def test_copies_in_later_batches_are_dropped_within_the_horizon(spark, tmp_path):
     batches = [
         [("a", 0, 1, 0), ("b", 0, 2, 0), (None, 0, 3, 5), ("c", 0, 4, 100)],
@@ -59,7 +69,8 @@ def test_job_over_the_log(spark, data_root):
             continue
         kept_by_key[(r.topic, bytes(r.key))].append(r)
     for key, rows in by_key.items():
-        first = min(rows, key=lambda r: (r.partition, r.offset))
+        earliest = min(r.timestamp for r in rows)
+        first = min((r for r in rows if r.timestamp - earliest <= timedelta(minutes=10)), key=lambda r: (r.partition, r.offset))
         ks = kept_by_key[key]
         assert any((r.partition, r.offset) == (first.partition, first.offset) for r in ks), key
         times = sorted(r.timestamp for r in ks)
