@@ -6,21 +6,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventframes.functions.avro import decode_avro
-from eventframes.functions.frames import payload_text, strip_frame
+from eventframes.functions.avro import decode_avro, encode_avro
+from eventframes.functions.frames import add_frame, frame_schema_id, payload_text, strip_frame
 from eventframes.functions.keys import stable_key
 from eventframes.functions.text import TYPE_NORMALIZE_SQL, normalize_type
 from eventframes.functions.time import is_finite
-from eventframes.jobs.common import prepare, read_log, table, write_and_read
+from eventframes.jobs.common import prepare, read_log, stream_to_parquet, table, write_and_read
 from eventframes.model import (
-    AVRO_KEY_SCHEMA_ID, AVRO_TOPIC, AVRO_VALUE_SCHEMA_ID, FLOAT32_MAX, JSON_TOPIC, JSON_VALUE_SCHEMA_ID, SENSOR_READING,
+    AVRO_KEY_SCHEMA_ID, AVRO_TOPIC, AVRO_VALUE_SCHEMA_ID, FLOAT32_MAX, GATEWAY_RECEIPT, JSON_TOPIC, JSON_VALUE_SCHEMA_ID, READING_UPGRADE,
+    READING_VERSIONS, RECEIPT_SCHEMA_ID, RECEIPT_TOPIC, SENSOR_READING,
+)
+from eventframes.operators.codecs import (
+    avro_typed, decode_versions, encode_avro_key, encode_avro_value, encode_json_value, json_text_fields, json_typed,
 )
-from eventframes.operators.codecs import encode_avro_key, encode_avro_value, encode_json_value, json_text_fields, json_typed, avro_typed
 from eventframes.operators.contracts import check_avro, check_json, record_json_labels
 from eventframes.plans import publish as pub
 from eventframes.plans import transcode
 from eventframes.session import work_dir
-from eventframes.sources.topics import read_written_topic, write_topic
+from eventframes.sources.topics import WRITTEN_TOPIC_SCHEMA, read_written_topic, write_topic
 
 # The reader schema of the JSON consumer: three fields, all read as text.
 JSON_TEXT_READER = T.StructType(
@@ -226,3 +229,36 @@ SELECT {TYPE_NORMALIZE_SQL} AS type,
   max(abs(sensor_reading::FLOAT::DOUBLE - sensor_reading) / abs(sensor_reading)) FILTER (WHERE sensor_reading <> 0) AS max_rel_error
 FROM r GROUP BY 1
 """
+
+
+def avro_schema_upgrade(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish sensor records to one topic under both versions of their Avro
+    schema, and read all messages as the newer one.
+
+    A message's key is the record's id, so both versions of a record go to
+    one partition.  A record that a version can't hold is not sent under it."""
+    folder = f"{work_dir(spark, 'schema_upgrade')}/topic"
+    records = table(spark, data_dir, "sensor_readings").withColumn("revision", F.lit(2))
+    for schema_id, schema in READING_VERSIONS.items():
+        encoded = encode_avro(records, schema, "payload").filter("payload is not null")
+        write_topic(encoded.select(
+            F.lit(AVRO_TOPIC).alias("topic"), F.col("reading_id").cast("string").cast("binary").alias("key"),
+            add_frame("payload", schema_id).alias("value"),
+        ), folder)
+    read = decode_versions(read_written_topic(spark, folder), READING_VERSIONS, READING_UPGRADE)
+    return read.select(
+        F.col("key").cast("string").cast("bigint").alias("reading_id"), frame_schema_id("value").alias("schema_id"),
+        *[f"event.{name}" for name in (*RECORD_FIELDS, "revision")])
+
+
+def gateway_receipt_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish what gateways received as events of a type of their own, and
+    read the topic back as a stream of typed rows.
+
+    Receipts without a source or a body are written to a reject sink."""
+    run = work_dir(spark, "gateway_receipts")
+    received = table(spark, data_dir, "raw_payloads").withColumn("received_at", F.unix_millis("received_at"))
+    pub.publish(spark, received, "avro", RECEIPT_TOPIC, f"{run}/topics", f"{run}/rejects", GATEWAY_RECEIPT, RECEIPT_SCHEMA_ID)
+    stream = spark.readStream.schema(WRITTEN_TOPIC_SCHEMA).parquet(f"{run}/topics")
+    typed = avro_typed(stream, strip_frame("value"), GATEWAY_RECEIPT, "event").select("event.*", "topic", "key", "value")
+    return stream_to_parquet(spark, typed, "receipts").select("payload_id", "topic", "key", "value")

@@ -32,6 +32,7 @@ AVRO_TO_SPARK = {
     "int": T.IntegerType(),
     "long": T.LongType(),
     "float": T.DoubleType(),
+    "double": T.DoubleType(),
     "string": T.StringType(),
 }
 
@@ -41,25 +42,37 @@ class AvroField:
     name: str
     avro_type: str
     timestamp_millis: bool = False
+    #: Place of null in the field's union; None for a field that is never null.
+    null_branch: int | None = None
+    #: What a reader takes for the field where the writer has none.
+    has_default: bool = False
+    default: int | float | str | None = None
+    #: Earlier names of the field, under which a writer may have it.
+    aliases: tuple[str, ...] = ()
 
 
 def parse_avro_record(schema_text: str) -> list[AvroField]:
     """Read a flat Avro record schema into its fields, refusing what the codec
-    cannot handle (unions, nested records, arrays, maps, bytes, doubles)."""
+    cannot handle (nested records, arrays, maps, bytes, and unions other than
+    of null and one type)."""
     doc = json.loads(schema_text)
     if not isinstance(doc, dict) or doc.get("type") != "record":
         raise ValueError("Avro schema must be a record")
     fields = []
     for f in doc.get("fields", []):
         t = f.get("type")
-        millis = False
+        millis, null_branch = False, None
+        if isinstance(t, list) and len(t) == 2 and t.count("null") == 1:
+            null_branch = t.index("null")
+            t = t[1 - null_branch]
         if isinstance(t, dict):
             # A logical type only counts when it sits inside the type.
             millis = t.get("logicalType") == "timestamp-millis"
             t = t.get("type")
-        if t not in AVRO_TO_SPARK:
+        if not isinstance(t, str) or t not in AVRO_TO_SPARK:
             raise ValueError(f"unsupported Avro type for field {f.get('name')!r}: {t!r}")
-        fields.append(AvroField(f["name"], t, millis and t == "long"))
+        fields.append(AvroField(f["name"], t, millis and t == "long", null_branch,
+                                "default" in f, f.get("default"), tuple(f.get("aliases", ()))))
     if not fields:
         raise ValueError("Avro record has no fields")
     return fields
@@ -136,12 +149,71 @@ SENSOR_READING = EventType(
     time_field="event_timestamp",
 )
 
+# The second version of the reading schema: wider numbers, fields that may be
+# null, and the revision of the producer that wrote the record.
+READING_UPGRADE = json.dumps(
+    {
+        "type": "record",
+        "name": "Reading",
+        "fields": [
+            {"name": "event_timestamp", "type": ["null", "long"]},
+            {"name": "sensor_id", "type": ["null", "long"]},
+            {"name": "sensor_reading", "type": ["null", "double"]},
+            {"name": "sensor_type", "type": ["null", "string"]},
+            {"name": "revision", "type": "int", "default": 1},
+        ],
+    }
+)
+
+# What a gateway notes when a device's request body comes in.
+GATEWAY_RECEIPT = EventType(
+    name="gateway_receipt",
+    schema=T.StructType(
+        [
+            T.StructField("payload_id", T.LongType(), True),
+            T.StructField("source", T.StringType(), True),
+            T.StructField("received_at", T.TimestampType(), True),
+            T.StructField("body", T.StringType(), True),
+        ]
+    ),
+    avro_value_schema=json.dumps(
+        {
+            "type": "record",
+            "name": "GatewayReceipt",
+            "fields": [
+                {"name": "payload_id", "type": "long"},
+                {"name": "source", "type": "string"},
+                {"name": "received_at", "type": "long"},
+                {"name": "body", "type": "string"},
+            ],
+        }
+    ),
+    avro_key_schema=_READING_KEY_AVRO,
+    json_contract=json.dumps(
+        {
+            "type": "object",
+            "properties": {
+                "payload_id": {"type": "number"},
+                "source": {"type": "string"},
+                "received_at": {"type": "number"},
+                "body": {"type": "string"},
+            },
+            "required": ["payload_id", "source", "received_at", "body"],
+        }
+    ),
+    time_field="received_at",
+)
+
 # Default topic names and registry ids of the reading topics.
 JSON_TOPIC = "readings_json"
 AVRO_TOPIC = "readings_avro"
 AVRO_VALUE_SCHEMA_ID = 1
 AVRO_KEY_SCHEMA_ID = 2
 JSON_VALUE_SCHEMA_ID = 3
+RECEIPT_TOPIC = "gateway_receipts"
+RECEIPT_SCHEMA_ID = 5
+# The versions of the reading schema by the id that message headers carry.
+READING_VERSIONS = {AVRO_VALUE_SCHEMA_ID: _READING_AVRO, 6: READING_UPGRADE}
 VALUE_SCHEMA_ID = {JSON_TOPIC: JSON_VALUE_SCHEMA_ID, AVRO_TOPIC: AVRO_VALUE_SCHEMA_ID}
 
 # Largest finite 32-bit float, the bound of the Avro float type.

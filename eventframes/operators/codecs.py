@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventframes.functions import avro as avro_fn
-from eventframes.functions.frames import add_frame, payload_text, strip_frame
+from eventframes.functions.frames import add_frame, frame_schema_id, payload_text, strip_frame
 from eventframes.functions.json import decode_json, encode_json, single_object, text_to_double, text_to_int, whole_number
 from eventframes.functions.keys import random_key, stable_key
 from eventframes.functions.time import event_time, stamp
@@ -210,6 +210,24 @@ def decode_as(df: DataFrame, fmt: Column, event_type: EventType, out: str = "eve
     return observe_decoded(staged.select(*cols, F.struct(*fields).alias(out)), out, "decode")
 
 
+def decode_versions(df: DataFrame, schemas: dict[int, str], reader_schema: str, out: str = "event") -> DataFrame:
+    """Decode framed Avro messages as records of one schema, each by the
+    schema that its header names.
+
+    ``schemas`` holds the writers' schemas by id; messages with other ids, or
+    without a header, get null fields."""
+    tmp = f"_dv{next(_counter)}"
+    cols = [F.col(f"`{c}`") for c in df.columns]
+    staged = df.withColumn(f"{tmp}id", frame_schema_id("value"))
+    for schema_id, schema in schemas.items():
+        payload = F.when(F.col(f"{tmp}id") == schema_id, strip_frame("value"))
+        staged = avro_fn.decode_avro(staged, payload, schema, f"{tmp}{schema_id}", reader_schema)
+    event = F.lit(None)
+    for schema_id in schemas:
+        event = F.when(F.col(f"{tmp}id") == schema_id, F.col(f"{tmp}{schema_id}")).otherwise(event)
+    return observe_decoded(staged.select(*cols, event.alias(out)), out, "versions")
+
+
 def decode_messages(df: DataFrame, formats: dict[str, str], event_type: EventType, out: str = "event") -> DataFrame:
     """Decode the value of every message under the rules of its topic's
     format, in one pass over the log.

@@ -128,7 +128,8 @@ def check_avro(df: DataFrame, schema_text: str, out: str = "violations", sources
     labels = []
     for f in parse_avro_record(schema_text):
         c = sources.get(f.name, F.col(f.name))
-        labels.append(F.when(c.isNull(), F.lit(f"{f.name}:required")))
+        if f.null_branch is None:
+            labels.append(F.when(c.isNull(), F.lit(f"{f.name}:required")))
         if f.avro_type in ("int", "float"):
             labels.append(F.when(c.isNotNull() & ~avro_field_fits(f, c), F.lit(f"{f.name}:range")))
     return df.withColumn(out, _labels(labels)).withColumn("valid", F.size(out) == 0)
