@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventframes.llm import decontaminate, packing, quality, secret_scan, simhash
-from eventframes.session import work_dir
+from eventframes.session import checkpoint_root, work_dir
 from eventframes.sources.tables import load
 
 
@@ -22,10 +22,16 @@ def readable(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def unique(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates, the one with the
-    least id."""
-    groups = simhash.near_duplicates(docs, F.col("doc_id"), F.col("text"))
-    dropped = groups.filter("component < key").select(F.col("key").alias("doc_id")).distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    least id.
+
+    Rows are told apart by a number of their own: ids may be missing or
+    repeated.  A row without an id stays only if no other of its group has one."""
+    checkpoint_root(spark)
+    rows = docs.withColumn("_row", F.monotonically_increasing_id()).checkpoint()
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.col("_row").alias("row"))
+    groups = simhash.near_duplicates(rows, order, F.col("text"))
+    dropped = groups.filter("component < key").select(F.col("key.row").alias("_row"))
+    return rows.join(dropped, "_row", "left_anti").select(docs.columns)
 
 
 def uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
