@@ -7,6 +7,8 @@ bits; those that meet are near duplicates.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
 from itertools import accumulate, combinations
 
 import numpy as np
@@ -21,23 +23,44 @@ from eventframes.sources.tables import load
 
 #: Seed of the shingle hashes.
 SEED = 42
+#: Bytes of a text that are hashed at once, up to the end of the last word.
+STRETCH = 1 << 20
+SPACE = re.compile(rb"[\x20\x09-\x0D]")
 
 
-def fingerprint_of(text: bytes, shingle_words: int) -> int:
-    """The SimHash of UTF-8 text as an unsigned integer; 0 without words."""
-    words = text.lower().split()  # bytes: A-Z and ASCII white space only
-    if not words:
-        return 0
+def _stretches(text: bytes) -> Iterator[list[bytes]]:
+    """The lower-case words of a text, a stretch of it at a time."""
+    at = 0
+    while at < len(text):
+        space = SPACE.search(text, at + STRETCH)
+        end = space.start() if space else len(text)
+        yield text[at:end].lower().split()  # bytes: A-Z and ASCII white space only
+        at = end
+
+
+def _shingle_bits(words: list[bytes], size: int) -> np.ndarray:
+    """The hash bits of each shingle of ``size`` words, a row per shingle."""
     joined = b" ".join(words)
     ends = list(accumulate((len(w) + 1 for w in words), initial=0))
-    size = min(shingle_words, len(words))
     hashes = np.fromiter(
         (xxhash.xxh64_intdigest(joined[a : b - 1], SEED) for a, b in zip(ends, ends[size:])),
         np.dtype("<u8"), len(words) - size + 1,
     )
-    bits = np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
-    ones = 2 * bits.sum(axis=0, dtype=np.int64) > len(hashes)
-    return int(np.packbits(ones, bitorder="little").view("<u8")[0])
+    return np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
+
+
+def fingerprint_of(text: bytes, shingle_words: int) -> int:
+    """The SimHash of UTF-8 text as an unsigned integer; 0 without words."""
+    ones, shingles, words = np.zeros(64, np.int64), 0, []
+    for more in _stretches(text):
+        # The last words before a cut begin shingles that reach over it.
+        words = words[max(0, len(words) - shingle_words + 1) :] + more
+        if len(words) >= shingle_words:
+            bits = _shingle_bits(words, shingle_words)
+            ones, shingles = ones + bits.sum(axis=0, dtype=np.int64), shingles + len(bits)
+    if words and not shingles:
+        ones, shingles = _shingle_bits(words, len(words))[0].astype(np.int64), 1
+    return int(np.packbits(2 * ones > shingles, bitorder="little").view("<u8")[0])
 
 
 def _fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:

@@ -24,3 +24,12 @@ def test_run_equals_its_stages_and_takes_empty_tables(spark, odd, tmp_path):
     for table in ("documents", "benchmark"):
         spark.read.parquet(f"{odd}/{table}.parquet").limit(0).write.parquet(f"{tmp_path}/{table}.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    # Texts made up for the test; ids are missing or repeated.
+    one, other = "the heron waits by the weir until the water clears", "nobody had wound the station clock since the spring flood"
+    rows = [(None, one), (3, one), (3, one), (5, one), (3, other), (None, "a third text"), (None, "a third text"), (7, None), (8, "")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    left = corpus_pipeline.unique(spark, docs, "").collect()
+    assert sorted(map(tuple, left), key=str) == sorted([(3, one), (3, other), (None, "a third text"), (7, None)], key=str)
