@@ -75,8 +75,11 @@ def rescored(anchors: Rows, rows: Rows, overlaps: Callable) -> Iterator[tuple[in
         else:
             low = high = rows.vectors @ anchors.vectors[anchor]
         chosen = np.flatnonzero(overlaps(anchor, low, high))
-        part = rows.vectors if len(chosen) == len(norms) else rows.vectors[chosen]
-        exact = part @ anchors.vectors[anchor]
+        # Many rows are scored faster where they lie than copied first.
+        if 8 * len(chosen) > len(norms):
+            exact = (rows.vectors @ anchors.vectors[anchor])[chosen]
+        else:
+            exact = rows.vectors[chosen] @ anchors.vectors[anchor]
         low, high = low.copy(), high.copy()
         low[chosen] = high[chosen] = exact
         bounds[anchor] = low, high
@@ -131,7 +134,10 @@ def _packed(df: DataFrame, order: list[str], rows: int, name: str) -> DataFrame:
 
 
 def _compared(anchors: DataFrame, slices: DataFrame, search: Callable) -> DataFrame:
-    """What ``search`` finds for every tree of anchors in every slice."""
+    """What ``search`` finds for every tree of anchors in every slice.
+
+    Both sides grow with the table, and their sizes are easily underrated, so
+    neither may be sent whole through the driver to every task."""
     last = slices.agg(F.max("slice")).first()[0]
     every = anchors.select("tree_rows", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(last or 0).cast("bigint"))).alias("slice"))
 
@@ -145,7 +151,7 @@ def _compared(anchors: DataFrame, slices: DataFrame, search: Callable) -> DataFr
                 columns = np.array(list(search(anchors, rows)), np.int64).reshape(-1, 4).T
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["anchor", "positive", "id", "score"])
 
-    return every.join(slices, "slice").select("tree_rows", "slice_rows").mapInArrow(found, "anchor bigint, positive bigint, id bigint, score bigint")
+    return every.join(slices.hint("merge"), "slice").select("tree_rows", "slice_rows").mapInArrow(found, "anchor bigint, positive bigint, id bigint, score bigint")
 
 
 def _best(found: DataFrame, count: int) -> DataFrame:
@@ -174,8 +180,8 @@ def hard_negatives(df: DataFrame, key: Column, label: Column, vector: Column, an
     alike = _best(_compared(trees, slices, lambda a, r: nearest_alike(a, r, positives)), positives)
     alike = alike.select("anchor", (F.col("place") - 1).cast("bigint").alias("positive"), F.col("id").alias("positive_id"), F.col("score").alias("positive_score")).checkpoint()
     scores = alike.groupBy(F.col("anchor").alias("id")).agg(F.sort_array(F.collect_list(F.struct("positive", "positive_score")))["positive_score"].alias("scores"))
-    trees = _packed(asking.drop("scores").join(scores, "id"), ["label", "id"], TREE_ROWS, "tree")
+    trees = _packed(asking.drop("scores").join(scores.hint("merge"), "id"), ["label", "id"], TREE_ROWS, "tree")
     others = _best(_compared(trees, slices, lambda a, r: nearest_within(a, r, negatives, window)), negatives)
-    return others.join(alike, ["anchor", "positive"]).select(
+    return others.join(alike.hint("merge"), ["anchor", "positive"]).select(
         F.col("anchor").alias("anchor_id"), "positive_id", F.col("place").alias("rank"), F.col("id").alias("negative_id"),
         "positive_score", F.col("score").alias("negative_score"))

@@ -53,3 +53,12 @@ def test_odd_rows_and_empty_tables(spark):
     assert mined(spark, rows, 10) == all_pairs(rows, lambda i: i % 10 == 0) != Counter()
     assert mined(spark, [], 10) == Counter()
     assert mined(spark, [(1, 1, [1.0])], 10) == Counter()
+
+
+def test_vectors_are_not_sent_through_the_driver(spark):
+    rows = "array(struct(id, 1 as label, array(1) as vector, array(0L) as scores))"
+    trees = spark.range(3).selectExpr("id as tree", f"{rows} as tree_rows")
+    slices = spark.range(3).selectExpr("id as slice", f"{rows} as slice_rows")
+    found = mining._compared(trees, slices, lambda anchors, rows: [(anchors.ids[0], 0, rows.ids[0], 1)])
+    assert found.count() == 9
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
