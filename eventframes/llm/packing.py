@@ -27,6 +27,8 @@ from eventframes.sources.tables import load
 #: Sources are dealt to this many queues by hash.  Those that share a queue
 #: share its portion, in shuffled order.
 QUEUES = 4096
+#: Rounds looked at one by one before a token's round is searched for.
+NEAR = 16
 PIECE = ("start", "length", "ids_crc32", "sequence_id", "offset")
 
 
@@ -64,6 +66,11 @@ class Mixture:
             self.edges.append(self.edges[-1] + (1 << rest.bit_length() - 1))
             rest -= 1 << rest.bit_length() - 1
 
+    def portion(self, round_: int, first: int, last: int) -> int:
+        """How many tokens the queue between two ends sends in a round."""
+        turn = self.stride * round_ % self.rounds
+        return (last + turn) // self.rounds - (first + turn) // self.rounds
+
     def round_of(self, at: int, first: int, last: int) -> tuple[int, int]:
         """The round that sends token ``at`` of the queue between two ends,
         and how many tokens the queue has sent before."""
@@ -72,8 +79,18 @@ class Mixture:
         def sent(before: int) -> int:
             return _floor_sum(before, rounds, stride, last % rounds) - _floor_sum(before, rounds, stride, first % rounds) + before * (last // rounds - first // rounds)
 
-        # Portions hardly stray from the even share: look near it first.
-        near, reach = at * rounds // (last - first), 4 * rounds // (last - first) + 2
+        # Portions hardly stray from the even share: walk from there first.
+        near = at * rounds // (last - first)
+        found, before = near, sent(near)
+        for _ in range(NEAR):
+            if at < before:
+                found -= 1
+                before -= self.portion(found, first, last)
+            elif at >= before + (size := self.portion(found, first, last)):
+                found, before = found + 1, before + size
+            else:
+                return found, before
+        reach = 4 * rounds // (last - first) + 2
         low, high = max(0, near - reach), min(rounds, near + reach)
         while low and sent(low) > at:
             low = max(0, low - reach)

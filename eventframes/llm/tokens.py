@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import unicodedata
 from array import array
 from functools import cache
@@ -16,10 +17,12 @@ from tokenizers import Tokenizer
 
 #: Type in which ids are stored; the vocabularies have fewer than 65,536 entries.
 ID_TYPE = np.dtype("<u2")
-#: Words with later characters go through the tokenizer as they are.
-LAST_PLAIN = "\u2fff"
+#: Words with these characters go through the tokenizer as they are.
+LATER = re.compile(r"[\u3000-\U0010ffff]")
 #: Most words are letters only, or letters and one of these.
 MARKS = (".", ",", "!", "?")
+#: Such a mark between a word and white space.
+LAST_MARK = re.compile(r"[.,!?](?<=[^\W_\u3000-\U0010ffff].)(?=[ \n])")
 #: At most twice as many words are remembered by a worker, none of them longer than ``LONGEST``.
 REMEMBERED, LONGEST = 200_000, 48
 
@@ -57,10 +60,17 @@ class WordIds(dict):
             self[word] = ids
         return ids
 
+    @staticmethod
+    def plain(text: str) -> str:
+        """A text as the vocabulary spells it."""
+        return text.lower() if text.isascii() else unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
+
     def split(self, word: str) -> bytes:
-        if word and max(word) > LAST_PLAIN:
+        if word.isascii() and word.isalpha() and word.islower():
+            return self.run(word)
+        if LATER.search(word):
             return self.whole(word)
-        plain = unicodedata.normalize("NFC", word).replace("Σ", "σ").lower()
+        plain = self.plain(word)
         if plain.isalpha():
             runs = [plain]
         elif plain[-1:] in MARKS and plain[:-1].isalpha():
@@ -70,7 +80,7 @@ class WordIds(dict):
         return self.run(word) if runs == [word] else b"".join([self[r] for r in runs])
 
     def run(self, run: str) -> bytes:
-        shown = run.encode().decode("latin-1").translate(self.letters)
+        shown = run if run.isascii() and run.isalpha() else run.encode().decode("latin-1").translate(self.letters)
         return array("H", [t.id for t in self.model.tokenize(shown)]).tobytes()
 
     def whole(self, text: str) -> bytes:
@@ -79,6 +89,10 @@ class WordIds(dict):
     def encode(self, text: str) -> bytes:
         if "<|" in text:  # may hold the vocabulary's special tokens
             return self.whole(text)
+        # Fewer different words are met without capitals and marks.
+        if text.isascii() or not LATER.search(text):
+            text = self.plain(text)
+        text = LAST_MARK.sub(r" \g<0>", text)
         return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
 
 

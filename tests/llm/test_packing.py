@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from eventframes.llm import packing
 from eventframes.llm.packing import Mixture, document_sequences, packed
 from eventframes.llm.tokens import WordIds, vocabulary
 
@@ -101,3 +102,17 @@ def test_odd_rows_and_empty_tables(spark):
     got = packed(df, "ids", F.col("source"), F.col("id"), 4).groupBy("row.id").agg(F.sum("length").alias("n")).collect()
     assert {r.id: r.n for r in got} == {1: 10, None: 5}
     assert packed(df.limit(0), "ids", F.col("source"), F.col("id")).count() == 0
+
+
+def test_words_are_remembered_without_capitals_and_marks():
+    words = WordIds(vocabulary("word_bpe_49k.json"))
+    assert words.encode("Plain words, PLAIN words. plain\nWords!") == words.whole("Plain words, PLAIN words. plain\nWords!")
+    assert {"plain", "words"} <= set(words) and not {"Plain", "PLAIN", "words,", "words."} & set(words)
+
+
+def test_a_tokens_round_is_found_from_nearby(monkeypatch):
+    mixture, sums = Mixture({q: 1_000_000 + q for q in range(20)}, 2048), []
+    plain = packing._floor_sum
+    monkeypatch.setattr(packing, "_floor_sum", lambda *args: sums.append(args) or plain(*args))
+    assert sum(size for _, size, _, _ in mixture.pieces(7, 500_000, 501_000)) == 1000
+    assert len(sums) <= 4
