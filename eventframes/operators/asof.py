@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventframes.session import checkpoint_root
+
 HOUR_MS = 3_600_000
 
 
@@ -19,13 +21,16 @@ def last_before(df: DataFrame, key: Column, at: Column, history: DataFrame, key_
     Time is cut into blocks of ``block_ms``.  Rows are searched only in their
     own block; what was last before a block comes from a small table with one
     row for each key and block.  A key may so hold any share of all rows: its
-    blocks are spread over the tasks."""
+    blocks are spread over the tasks.
+
+    Both sides are read twice, so they are computed once and checkpointed."""
+    checkpoint_root(df.sparkSession)
     block = lambda time: F.floor(F.unix_millis(time) / block_ms)
     struct = F.struct(*order, *[c for c in history.columns if c not in order])
     known = history.filter(F.col(key_column).isNotNull() & F.col(order[0]).isNotNull()).select(
-        F.col(key_column).alias("_key"), block(F.col(order[0])).alias("_block"), F.col(order[0]).alias("_at"), struct.alias("_found"))
+        F.col(key_column).alias("_key"), block(F.col(order[0])).alias("_block"), F.col(order[0]).alias("_at"), struct.alias("_found")).checkpoint()
     row = F.struct(F.lit(0).alias("_"), *[F.col(f"`{c}`") for c in df.columns])
-    asked = df.select(row.alias("_row"), key.alias("_key"), at.alias("_at")).withColumn("_block", block(F.col("_at")))
+    asked = df.select(row.alias("_row"), key.alias("_key"), at.alias("_at")).withColumn("_block", block(F.col("_at"))).checkpoint()
 
     # The last of each block, seen from the blocks after it.
     ends = known.groupBy("_key", "_block").agg(F.max("_found").alias("_end"))

@@ -35,3 +35,11 @@ def test_one_key_is_spread_over_tasks(spark):
         spark.conf.unset(merges)
     assert len(found) == 24 * 60 and all(r.last.time == r.time for r in found)
     assert len({r.task for r in found}) > 4
+
+
+def test_both_sides_are_computed_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda i: computed.add(1) or i % 3, "long")
+    rows = spark.range(50).select(counted("id").alias("sensor"), F.timestamp_seconds(F.col("id") * 60).alias("time"))
+    assert len(last_before(rows, F.col("sensor"), F.col("time"), rows, "sensor", ["time"]).collect()) == 50
+    assert computed.value <= 150  # the history's filter may count its rows once more
